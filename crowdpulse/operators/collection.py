@@ -131,29 +131,26 @@ def _budget_input(pages: DataFrame, ledger: DataFrame, platform: str) -> DataFra
     )
 
 
-def youtube_budget(
-    pages: DataFrame,
-    ledger: DataFrame,
+def youtube_take(
+    videos: DataFrame,
     per_video: int = PER_VIDEO,
     minimum: int = MINIMUM,
     maximum: int = MAXIMUM,
     page_size: int = VIDEOS_PER_PAGE,
 ) -> DataFrame:
-    """Videos of each resolved video-site creator to collect, and comments each gives.
+    """Budget rule of the video site over (user_name, video_id, video_no, avail) rows.
 
-    Whole listing pages are taken until ``minimum`` comments are reached (tested
-    only between pages), never passing ``maximum``; a video gives at most
-    ``per_video`` comments. A finished video keeps its place but gives nothing.
+    Whole listing pages of ``page_size`` videos are taken until ``minimum``
+    comments are reached (tested only between pages), never passing ``maximum``;
+    a video gives at most ``per_video`` comments.
     """
-    resolved = landed.resolve_channels(pages).where("resolved").select("user_name")
-    videos = _budget_input(pages, ledger, "youtube").join(resolved, "user_name", "left_semi")
     n = F.least(F.col("avail"), F.lit(per_video))
-    by_video = Window.partitionBy("user_name").orderBy("video_no")
+    by_video = Window.partitionBy("user_name").orderBy("video_no").rowsBetween(_before, -1)
     by_page = Window.partitionBy("user_name").orderBy("_page").rangeBetween(_before, -1)
     staged = videos.withColumn("_n", n).withColumn("_page", F.floor((F.col("video_no") - 1) / page_size))
     staged = staged.select(
         "*",
-        F.coalesce(F.sum("_n").over(by_video.rowsBetween(_before, -1)), F.lit(0)).alias("_prior"),
+        F.coalesce(F.sum("_n").over(by_video), F.lit(0)).alias("_prior"),
         F.coalesce(F.sum("_n").over(by_page), F.lit(0)).alias("_prior_pages"),
     )
     return staged.where((F.col("_prior_pages") < minimum) & (F.col("_prior") < maximum)).select(
@@ -165,16 +162,14 @@ def youtube_budget(
     )
 
 
-def tiktok_budget(
-    pages: DataFrame,
-    ledger: DataFrame,
-    target_videos: int = TIKTOK_TARGET_VIDEOS,
-    minimum: int = MINIMUM,
-    maximum: int = MAXIMUM,
+def tiktok_take(
+    videos: DataFrame, target_videos: int = TIKTOK_TARGET_VIDEOS, minimum: int = MINIMUM, maximum: int = MAXIMUM
 ) -> DataFrame:
-    """Videos of each app creator to collect: until ``maximum`` comments, or until both
-    ``target_videos`` videos and ``minimum`` comments are reached. No per-video cap."""
-    videos = _budget_input(pages, ledger, "tiktok")
+    """Budget rule of the app over (user_name, video_id, video_no, avail) rows.
+
+    Videos are taken until ``maximum`` comments, or until both ``target_videos``
+    videos and ``minimum`` comments are reached; there is no per-video cap.
+    """
     w = Window.partitionBy("user_name").orderBy("video_no").rowsBetween(_before, -1)
     staged = videos.withColumn("_prior", F.coalesce(F.sum("avail").over(w), F.lit(0)))
     keep = (F.col("_prior") < maximum) & ~((F.col("video_no") > target_videos) & (F.col("_prior") >= minimum))
@@ -187,6 +182,21 @@ def tiktok_budget(
     )
 
 
+def youtube_budget(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
+    """Videos of each resolved video-site creator to collect, and the comments each gives.
+
+    A finished video keeps its place in the listing but gives nothing.
+    """
+    resolved = landed.resolve_channels(pages).where("resolved").select("user_name")
+    videos = _budget_input(pages, ledger, "youtube").join(resolved, "user_name", "left_semi")
+    return youtube_take(videos, **rule)
+
+
+def tiktok_budget(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
+    """Videos of each app creator to collect, and the comments each gives."""
+    return tiktok_take(_budget_input(pages, ledger, "tiktok"), **rule)
+
+
 def budgets(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     yt = youtube_budget(pages, ledger).withColumn("platform", F.lit("youtube"))
     tt = tiktok_budget(pages, ledger).withColumn("platform", F.lit("tiktok"))

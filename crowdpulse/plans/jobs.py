@@ -286,15 +286,15 @@ def approx_distinct_commenters(spark, base):
 
 
 def flag_emoji_only(spark, base):
-    return L.flag_emoji_only(raw_comments(spark, base)).select("platform", "user_name", "comment", "is_emoji_only")
+    return L.flag_emoji_only(comments(spark, base)).select("platform", "user_name", "comment", "is_emoji_only")
 
 
 def emoji_clusters(spark, base):
-    return L.emoji_clusters(raw_comments(spark, base)).select("platform", "user_name", "comment", "clusters")
+    return L.emoji_clusters(comments(spark, base)).select("platform", "user_name", "comment", "clusters")
 
 
 def classify_emoji(spark, base):
-    rows = raw_comments(spark, base).select("platform", "user_name", "comment")
+    rows = comments(spark, base).select("platform", "user_name", "comment")
     return L.classify_emoji(rows, lexicon(spark, base))
 
 
@@ -311,7 +311,7 @@ def emoji_boost(spark, base):
 
 
 def route_comments(spark, base):
-    return L.route_comments(raw_comments(spark, base).select("platform", "user_name", "comment"))
+    return L.route_comments(comments(spark, base).select("platform", "user_name", "comment"))
 
 
 def route_volume(spark, base):
@@ -319,14 +319,14 @@ def route_volume(spark, base):
 
 
 def glossary_sentiment(spark, base):
-    routed = L.route_comments(raw_comments(spark, base).select("platform", "user_name", "comment"))
+    routed = L.route_comments(comments(spark, base).select("platform", "user_name", "comment"))
     model_rows = routed.where(F.col("route") == "model").select("platform", "user_name", "comment")
     terms = glossary_map(read_table(spark, base, "glossary"))
     return L.glossary_sentiment(model_rows, terms)
 
 
 def top_emoji_per_creator(spark, base):
-    return P.top_emoji_per_creator(raw_comments(spark, base))
+    return P.top_emoji_per_creator(comments(spark, base))
 
 
 # ---------------------------------------------------------------- identity, batches, prompts

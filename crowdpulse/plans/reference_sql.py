@@ -1,3 +1,287 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what the jobs of ``jobs.py`` return.
 
-QUERIES: dict[str, str] = {}
+Each constant is run by the tests against the stored tables registered as views
+under their own names, and its rows are compared with the job's rows. The SQL
+is written from the definitions of the results, not from the Spark plans.
+"""
+
+# Text values read as missing, besides the empty string.
+MISSING = (
+    "('#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+)
+
+
+def _missing(col: str) -> str:
+    return f"({col} IS NULL OR {col} = '' OR {col} IN {MISSING})"
+
+
+RAW = """raw AS (
+    SELECT 'youtube' AS platform, username AS user_name, comment, CAST(NULL AS BIGINT) AS comment_likes
+    FROM youtube_comments
+    UNION ALL
+    SELECT 'tiktok', user_name, comment, comment_likes FROM tiktok_comments
+)"""
+
+TYPED = f"""typed AS (
+    SELECT platform, user_name, CASE WHEN {_missing('comment')} THEN NULL ELSE comment END AS comment, comment_likes
+    FROM raw
+)"""
+
+COMPLETE = f"""complete AS (
+    SELECT * FROM raw
+    WHERE NOT {_missing('user_name')} AND NOT {_missing('comment')}
+      AND NOT (platform = 'tiktok' AND comment_likes IS NULL)
+)"""
+
+ACTIVE = """counts AS (
+    SELECT platform, user_name, count(*) AS n FROM complete GROUP BY platform, user_name
+),
+active AS (
+    SELECT complete.* FROM complete JOIN counts USING (platform, user_name) WHERE counts.n >= 10
+)"""
+
+DROP_NULL_ROWS = f"WITH {RAW}, {COMPLETE} SELECT * FROM complete"
+
+KEEP_ACTIVE_CREATORS = f"WITH {RAW}, {COMPLETE}, {ACTIVE} SELECT * FROM active"
+
+LOW_VOLUME_AUDIT = f"""WITH {RAW}, {COMPLETE}, {ACTIVE}
+SELECT platform, user_name, n AS comment_count,
+       CAST(sum(n) OVER (PARTITION BY platform) AS BIGINT) AS group_total
+FROM counts WHERE n <= 8"""
+
+NULL_PROFILE = f"""
+SELECT 'youtube' AS platform, 'username' AS column_name, count(*) FILTER (WHERE {_missing('username')}) AS null_count, count(*) AS row_count FROM youtube_comments
+UNION ALL
+SELECT 'youtube', 'comment', count(*) FILTER (WHERE {_missing('comment')}), count(*) FROM youtube_comments
+UNION ALL
+SELECT 'tiktok', 'user_name', count(*) FILTER (WHERE {_missing('user_name')}), count(*) FROM tiktok_comments
+UNION ALL
+SELECT 'tiktok', 'comment', count(*) FILTER (WHERE {_missing('comment')}), count(*) FROM tiktok_comments
+UNION ALL
+SELECT 'tiktok', 'comment_likes', count(*) FILTER (WHERE comment_likes IS NULL), count(*) FROM tiktok_comments
+"""
+
+DISTINCT_CREATORS = f"""WITH {RAW}, names AS (SELECT DISTINCT platform, user_name FROM raw)
+SELECT platform, user_name, count(*) OVER (PARTITION BY platform) AS n_creators FROM names"""
+
+COMMENTS_PER_CREATOR = f"""WITH {RAW}
+SELECT platform, user_name, count(*) AS comment_count FROM raw
+WHERE user_name IS NOT NULL GROUP BY platform, user_name"""
+
+DUPLICATE_ROW_COUNT = """WITH groups AS (
+    SELECT platform, count(*) AS k FROM labelled_comments
+    GROUP BY user_name, platform, comment, comment_likes, predicted_sentiment, confidence, prediction_source
+)
+SELECT platform, CAST(sum(k - 1) AS BIGINT) AS duplicate_rows, CAST(sum(k) AS BIGINT) AS total_rows
+FROM groups GROUP BY platform"""
+
+READ_ROSTER = "SELECT username FROM roster"
+
+READ_COMMENT_EXPORTS = f"WITH {RAW}, {TYPED} SELECT * FROM typed"
+
+READ_LABELLED = f"""SELECT user_name, platform,
+    CASE WHEN {_missing('comment')} THEN NULL ELSE comment END AS comment,
+    comment_likes,
+    CASE WHEN {_missing('predicted_sentiment')} THEN NULL ELSE predicted_sentiment END AS predicted_sentiment,
+    confidence, prediction_source
+FROM labelled_comments"""
+
+SENTIMENT_VALUE = """SELECT *, CAST(CASE predicted_sentiment WHEN 'Positive' THEN 1 WHEN 'Neutral' THEN 0
+    WHEN 'Negative' THEN -1 END AS INTEGER) AS sentiment_value
+FROM labelled_comments"""
+
+LABEL_DISTRIBUTION = """WITH t AS (
+    SELECT platform, count(*) AS total,
+           count(*) FILTER (WHERE predicted_sentiment = 'Positive') AS p,
+           count(*) FILTER (WHERE predicted_sentiment = 'Negative') AS n,
+           count(*) FILTER (WHERE predicted_sentiment = 'Neutral') AS u
+    FROM labelled_comments GROUP BY platform
+), l AS (
+    SELECT platform, 'Positive' AS label, p AS c, total FROM t
+    UNION ALL SELECT platform, 'Negative', n, total FROM t
+    UNION ALL SELECT platform, 'Neutral', u, total FROM t
+)
+SELECT platform, label, CAST(c AS BIGINT) AS label_count, CAST(printf('%.1f', c / total * 100) AS DOUBLE) AS pct FROM l"""
+
+SOURCE_BREAKDOWN = """WITH c AS (
+    SELECT platform, prediction_source, count(*) AS n FROM labelled_comments GROUP BY platform, prediction_source
+)
+SELECT platform, prediction_source, CAST(n AS BIGINT) AS source_count,
+       CAST(printf('%.1f', n / sum(n) OVER (PARTITION BY platform) * 100) AS DOUBLE) AS pct
+FROM c"""
+
+LIKES_BY_SENTIMENT = """SELECT predicted_sentiment, count(*) AS comments,
+       CAST(coalesce(sum(comment_likes), 0) AS BIGINT) AS total_likes, avg(comment_likes) AS mean_likes
+FROM labelled_comments WHERE platform = 'tiktok' GROUP BY predicted_sentiment"""
+
+TEXT_PREVIEW = """SELECT user_name, predicted_sentiment, prediction_source,
+    CASE WHEN length(comment) > 70 THEN substring(replace(comment, chr(10), ' '), 1, 70) || '…'
+         ELSE replace(comment, chr(10), ' ') END AS preview
+FROM labelled_comments"""
+
+SUMMARY = """summary AS (
+    SELECT platform, user_name, total AS total_comments,
+           pc AS positive_count, round_even(pc / total * 100 * 100, 0) / 100 AS positive_pct,
+           nc AS negative_count, round_even(nc / total * 100 * 100, 0) / 100 AS negative_pct,
+           uc AS neutral_count, round_even(uc / total * 100 * 100, 0) / 100 AS neutral_pct,
+           round_even(CAST(w AS DOUBLE) / total * 100 * 100, 0) / 100 AS sentiment_score
+    FROM (
+        SELECT platform, user_name, count(*) AS total,
+               count(*) FILTER (WHERE predicted_sentiment = 'Positive') AS pc,
+               count(*) FILTER (WHERE predicted_sentiment = 'Negative') AS nc,
+               count(*) FILTER (WHERE predicted_sentiment = 'Neutral') AS uc,
+               coalesce(sum(CASE predicted_sentiment
+                   WHEN 'Positive' THEN CAST(confidence AS DECIMAL(18, 4))
+                   WHEN 'Negative' THEN -CAST(confidence AS DECIMAL(18, 4)) END), 0) AS w
+        FROM labelled_comments WHERE user_name IS NOT NULL GROUP BY platform, user_name
+    )
+)"""
+
+SUMMARISE_PLATFORM_SENTIMENT = f"WITH {SUMMARY} SELECT * FROM summary"
+
+_MEASURES = [
+    "total_comments", "positive_count", "positive_pct", "negative_count",
+    "negative_pct", "neutral_count", "neutral_pct", "sentiment_score",
+]
+_SIDES = ",\n        ".join(
+    f"coalesce({p[0]}.{m}, 0) AS {p}_{m}" for p in ("youtube", "tiktok") for m in _MEASURES
+)
+
+MERGED = f"""merged AS (
+    SELECT coalesce(y.user_name, t.user_name) AS user_name,
+        {_SIDES},
+        CASE WHEN coalesce(y.total_comments, 0) > 0 AND coalesce(t.total_comments, 0) > 0
+                 THEN CAST(printf('%.2f', (y.sentiment_score + t.sentiment_score) / 2) AS DOUBLE)
+             WHEN coalesce(y.total_comments, 0) > 0 THEN CAST(printf('%.2f', y.sentiment_score) AS DOUBLE)
+             WHEN coalesce(t.total_comments, 0) > 0 THEN CAST(printf('%.2f', t.sentiment_score) AS DOUBLE)
+             ELSE 0.0 END AS global_score
+    FROM (SELECT * FROM summary WHERE platform = 'youtube') AS y
+    FULL OUTER JOIN (SELECT * FROM summary WHERE platform = 'tiktok') AS t ON y.user_name = t.user_name
+)"""
+
+MERGE_GLOBAL_SENTIMENT = f"WITH {SUMMARY}, {MERGED} SELECT * FROM merged"
+
+RANK_CREATORS = f"""WITH {SUMMARY}, {MERGED}
+SELECT user_name, global_score, row_number() OVER (ORDER BY global_score DESC, user_name) AS rank FROM merged"""
+
+MOST_FREQUENT_COMMENTS = f"""WITH {RAW}, {TYPED}, g AS (
+    SELECT platform, comment, count(*) AS cc, count(DISTINCT user_name) AS nc
+    FROM typed WHERE comment IS NOT NULL GROUP BY platform, comment
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY platform ORDER BY cc DESC, comment) AS rank FROM g
+)
+SELECT platform, CAST(rank AS INTEGER) AS rank, comment, cc AS comment_count, nc AS n_creators FROM r WHERE rank <= 20"""
+
+CREATOR_PLATFORM_OVERLAP = f"""WITH {RAW}, {COMPLETE}, {ACTIVE},
+y AS (SELECT DISTINCT user_name FROM active WHERE platform = 'youtube'),
+t AS (SELECT DISTINCT user_name FROM active WHERE platform = 'tiktok'),
+p AS (
+    SELECT CASE WHEN y.user_name IS NOT NULL AND t.user_name IS NOT NULL THEN 'both'
+                WHEN y.user_name IS NOT NULL THEN 'youtube_only' ELSE 'tiktok_only' END AS presence
+    FROM y FULL OUTER JOIN t ON y.user_name = t.user_name
+),
+grid AS (SELECT * FROM (VALUES ('both'), ('youtube_only'), ('tiktok_only')) AS v(presence))
+SELECT grid.presence, count(p.presence) AS n_creators FROM grid LEFT JOIN p USING (presence) GROUP BY grid.presence"""
+
+# Emoji bases and joiners, as RE2 class bodies.
+BASE = (
+    r"\x{231A}\x{231B}\x{23E9}-\x{23F3}\x{23F8}-\x{23FA}\x{25AA}\x{25AB}\x{25B6}\x{25C0}"
+    r"\x{25FB}-\x{25FE}\x{2600}-\x{27BF}\x{2934}\x{2935}\x{2B05}-\x{2B07}\x{2B1B}\x{2B1C}"
+    r"\x{2B50}\x{2B55}\x{3030}\x{303D}\x{3297}\x{3299}\x{FE00}-\x{FE0D}"
+    r"\x{1F1E0}-\x{1F1FF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1FAFF}"
+)
+JOIN = r"\x{200D}\x{FE0E}\x{FE0F}"
+WS = (
+    r"\x{0009}-\x{000D}\x{001C}-\x{001F}\x{0020}\x{0085}\x{00A0}\x{1680}"
+    r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+EMOJI_ONLY = (
+    f"coalesce(regexp_matches(comment, '[{BASE}]') AND NOT regexp_matches(comment, "
+    f"'[^{BASE}{JOIN}\\x{{20E3}} \\t\\n\\r\\p{{Mn}}\\p{{Cf}}\\p{{So}}]'), false)"
+)
+CLUSTER = f"[{BASE}{JOIN}][\\x{{1F1E0}}-\\x{{1F1FF}}]?[{JOIN}\\x{{20E3}}\\x{{1F3FB}}-\\x{{1F3FF}}]*"
+ROUTE = f"""CASE WHEN {EMOJI_ONLY} THEN 'emoji'
+     WHEN comment IS NULL OR regexp_full_match(comment, '[{WS}]*') THEN 'blank'
+     ELSE 'model' END"""
+
+FLAG_EMOJI_ONLY = f"WITH {RAW}, {TYPED} SELECT platform, user_name, comment, {EMOJI_ONLY} AS is_emoji_only FROM typed"
+
+EMOJI_CLUSTERS = f"""WITH {RAW}, {TYPED}
+SELECT platform, user_name, comment, coalesce(regexp_extract_all(comment, '{CLUSTER}'), []) AS clusters FROM typed"""
+
+ROUTE_COMMENTS = f"""WITH {RAW}, {TYPED}, r AS (SELECT platform, user_name, comment, {ROUTE} AS route FROM typed)
+SELECT platform, user_name, comment, route,
+       CASE WHEN route = 'blank' THEN 'Neutral' END AS predicted_sentiment,
+       CASE WHEN route = 'blank' THEN 0.0 END AS confidence,
+       CASE WHEN route = 'blank' THEN 'empty' END AS prediction_source
+FROM r"""
+
+ROUTE_VOLUME = f"""WITH {RAW}, {COMPLETE}, {ACTIVE},
+r AS (SELECT platform, {ROUTE} AS route FROM active),
+grid AS (
+    SELECT p.platform, v.route FROM (SELECT DISTINCT platform FROM active) AS p,
+    (VALUES ('emoji'), ('blank'), ('model')) AS v(route)
+)
+SELECT grid.platform, grid.route, count(r.route) AS rows,
+       CASE WHEN grid.route = 'model' THEN CAST(ceil(count(r.route) / 20) AS BIGINT) ELSE 0 END AS prompts
+FROM grid LEFT JOIN r ON grid.platform = r.platform AND grid.route = r.route
+GROUP BY grid.platform, grid.route"""
+
+KEYWORD_FALLBACK = """SELECT reply_id, batch_id, n,
+    CASE WHEN contains(lower(response), 'positive') AND NOT contains(lower(response), 'negative') THEN 'Positive'
+         WHEN contains(lower(response), 'negative') AND NOT contains(lower(response), 'positive') THEN 'Negative'
+    END AS batch_label
+FROM model_replies"""
+
+BUILD_URLS = """SELECT DISTINCT username, 'https://www.tiktok.com/@' || username AS profile_url, username AS search_query
+FROM roster"""
+
+READ_LEDGER = """SELECT DISTINCT platform, kind, key FROM (
+    SELECT platform, 'creator' AS kind, unnest(completed_creators) AS key FROM crawl_ledger
+    UNION ALL
+    SELECT platform, 'video', unnest(completed_videos) FROM crawl_ledger
+) WHERE key IS NOT NULL"""
+
+CRAWL_ERROR_RATES = """WITH p AS (SELECT DISTINCT page_id, platform, kind, status FROM landed_pages)
+SELECT platform, kind, count(*) AS pages, count(*) FILTER (WHERE status <> 200) AS error_pages,
+       count(*) FILTER (WHERE status <> 200) / count(*) AS error_rate
+FROM p GROUP BY platform, kind"""
+
+EXTRACT_PAGE_FIELDS = """SELECT DISTINCT page_id, user_name, video_id,
+    coalesce(nullif(regexp_extract(body, '"aid":([0-9]+)', 1), ''), '1988') AS aid,
+    nullif(regexp_extract(body, '"msToken":"([^"]+)"', 1), '') AS ms_token,
+    nullif(regexp_extract(body, '"region":"([^"]+)"', 1), '') AS region
+FROM landed_pages WHERE platform = 'tiktok' AND kind = 'video_page'"""
+
+QUERIES: dict[str, str] = {
+    "drop_null_rows": DROP_NULL_ROWS,
+    "keep_active_creators": KEEP_ACTIVE_CREATORS,
+    "low_volume_audit": LOW_VOLUME_AUDIT,
+    "null_profile": NULL_PROFILE,
+    "distinct_creators": DISTINCT_CREATORS,
+    "comments_per_creator": COMMENTS_PER_CREATOR,
+    "duplicate_row_count": DUPLICATE_ROW_COUNT,
+    "read_roster": READ_ROSTER,
+    "read_comment_exports": READ_COMMENT_EXPORTS,
+    "read_labelled": READ_LABELLED,
+    "sentiment_value": SENTIMENT_VALUE,
+    "label_distribution": LABEL_DISTRIBUTION,
+    "source_breakdown": SOURCE_BREAKDOWN,
+    "likes_by_sentiment": LIKES_BY_SENTIMENT,
+    "text_preview": TEXT_PREVIEW,
+    "summarise_platform_sentiment": SUMMARISE_PLATFORM_SENTIMENT,
+    "merge_global_sentiment": MERGE_GLOBAL_SENTIMENT,
+    "rank_creators": RANK_CREATORS,
+    "most_frequent_comments": MOST_FREQUENT_COMMENTS,
+    "creator_platform_overlap": CREATOR_PLATFORM_OVERLAP,
+    "flag_emoji_only": FLAG_EMOJI_ONLY,
+    "emoji_clusters": EMOJI_CLUSTERS,
+    "route_comments": ROUTE_COMMENTS,
+    "route_volume": ROUTE_VOLUME,
+    "keyword_fallback": KEYWORD_FALLBACK,
+    "build_urls": BUILD_URLS,
+    "read_ledger": READ_LEDGER,
+    "crawl_error_rates": CRAWL_ERROR_RATES,
+    "extract_page_fields": EXTRACT_PAGE_FIELDS,
+}
