@@ -135,7 +135,7 @@ class TransformersBackend:
         try:
             import torch
             from transformers import AutoModelForCausalLM, AutoTokenizer
-        except ImportError as exc:  # pragma: no cover - optional dependency
+        except ImportError as exc:
             raise RuntimeError("TransformersBackend needs torch and transformers installed") from exc
 
         kwargs = {"device_map": "auto"}

@@ -21,7 +21,11 @@ from crowdpulse.plans.labeller import LABEL_COLUMNS
 from crowdpulse.streaming.common import batch_folders, committed
 
 COMMIT_ROWS = 100
-PROMPT_SCHEMA = "batch_id string, n int, prompt string, texts array<string>"
+PROMPT_SCHEMA = (
+    "batch_id string, n int, prompt string, texts array<string>, "
+    "rows array<struct<slot:int,comment_id:string,platform:string,user_name:string,"
+    "comment:string,comment_likes:bigint>>"
+)
 
 
 def stage(
@@ -31,22 +35,30 @@ def stage(
     commit_rows: int = COMMIT_ROWS,
     buckets: int = L.BUCKETS,
 ) -> None:
-    """Route, batch and stage the comments (with ``comment_id``) once per work folder."""
+    """Route, batch and stage the comments (with ``comment_id``) once per work folder.
+
+    Each staged prompt carries its own rows, so a micro-batch reads nothing but
+    its prompts: the work per commit does not grow with the size of the run.
+    """
     spark = comments.sparkSession
     if committed(spark, f"{work_dir}/stage/prompts"):
         return
     routed = L.route_comments(comments)
-    base = [c for c in comments.columns]
+    base = list(comments.columns)
     direct = L.classify_emoji(routed.where(F.col("route") == "emoji").select(*base), lexicon).unionByName(
         routed.where(F.col("route") == "blank").select(*base, *LABEL_COLUMNS)
     )
     direct.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id=-1")
     batched = L.assign_batches(routed.where(F.col("route") == "model").select(*base), buckets)
-    batched.write.mode("overwrite").parquet(f"{work_dir}/stage/rows")
-    prompts = L.prompt_batches(spark.read.parquet(f"{work_dir}/stage/rows"))
+    prompts = L.prompt_batches(batched)
+    rows = batched.groupBy("batch_id").agg(
+        F.sort_array(F.collect_list(F.struct("slot", *base))).alias("rows")
+    )
     per_file = max(1, commit_rows // L.PROMPT_SIZE)
     (
-        prompts.orderBy("batch_id")
+        prompts.join(rows, "batch_id")
+        .repartitionByRange("batch_id")
+        .sortWithinPartitions("batch_id")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", per_file)
         .parquet(f"{work_dir}/stage/prompts")
@@ -61,7 +73,6 @@ def start_labelling_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Label the staged prompts one file (about ``commit_rows`` comments) per micro-batch."""
-    rows_dir = f"{work_dir}/stage/rows"
     prompts = (
         spark.readStream.schema(PROMPT_SCHEMA)
         .option("maxFilesPerTrigger", 1)
@@ -72,11 +83,9 @@ def start_labelling_stream(
         s = batch.sparkSession
         replies_path = f"{work_dir}/replies/batch_id={batch_id}"
         infer_batches(batch, backend).write.mode("overwrite").parquet(replies_path)
-        replies = s.read.parquet(replies_path)
-        answers = L.parse_responses(replies.select("batch_id", "n", "response")).select("batch_id", "slot", "label")
-        # A micro-batch holds a bounded number of prompts, so its ids are broadcast.
-        ids = F.broadcast(replies.select("batch_id").distinct())
-        rows = s.read.parquet(rows_dir).join(ids, "batch_id", "left_semi")
+        replies = s.read.parquet(replies_path).select("batch_id", "n", "response")
+        answers = L.parse_responses(replies).select("batch_id", "slot", "label")
+        rows = batch.select("batch_id", F.inline("rows"))
         base = [c for c in rows.columns if c not in ("batch_id", "slot")]
         answered = rows.join(answers, ["batch_id", "slot"], "left").select(
             *base,
