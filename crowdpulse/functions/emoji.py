@@ -46,8 +46,10 @@ POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
 
 def is_emoji_only(text: Column) -> Column:
     """At least one base, and nothing but emoji parts, blanks, marks, format and symbols."""
+    # The disqualifying test runs first: it stops at the first letter, so ordinary
+    # text never pays for a scan of its whole length.
     return F.coalesce(
-        text.rlike(HAS_BASE_PATTERN) & ~text.rlike(NOT_EMOJI_PATTERN), F.lit(False)
+        ~text.rlike(NOT_EMOJI_PATTERN) & text.rlike(HAS_BASE_PATTERN), F.lit(False)
     )
 
 
@@ -139,8 +141,13 @@ def with_lexicon_class(df: DataFrame, text: Column, lex: Column, label: str, con
     step = step.withColumn("_w", F.transform("_cl", lambda c: F.coalesce(_lookup(lex, c), fallback)))
     step = step.select(*cols, F.size("_w").alias("_n"), _sum_in_order(F.col("_w")).alias("_s"))
     n = F.col("_n").cast("double")
+    some = F.col("_n") > 0
     step = step.select(
-        *cols, "_n", (F.col("_s.pos") / n).alias("_pos"), (F.col("_s.neg") / n).alias("_neg"), (F.col("_s.neu") / n).alias("_neu")
+        *cols,
+        "_n",
+        F.when(some, F.col("_s.pos") / n).alias("_pos"),
+        F.when(some, F.col("_s.neg") / n).alias("_neg"),
+        F.when(some, F.col("_s.neu") / n).alias("_neu"),
     )
     lab, value = _winner(F.col("_pos"), F.col("_neg"), F.col("_neu"))
     return step.select(
