@@ -254,6 +254,253 @@ EXTRACT_PAGE_FIELDS = """SELECT DISTINCT page_id, user_name, video_id,
     nullif(regexp_extract(body, '"region":"([^"]+)"', 1), '') AS region
 FROM landed_pages WHERE platform = 'tiktok' AND kind = 'video_page'"""
 
+
+def _items(kind_filter: str, path: str, cols: str) -> str:
+    """Elements of a JSON array in the bodies of the selected pages, with their index."""
+    return f"""SELECT {cols}, generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS it
+    FROM (
+        SELECT DISTINCT {cols}, body FROM landed_pages WHERE {kind_filter}
+    ) AS p, LATERAL (SELECT from_json(json_extract(body, '{path}'), '["JSON"]') AS arr) AS a"""
+
+
+YT_VIDEOS = f"""yt_videos AS (
+    SELECT page_id, user_name, page_no, CAST(pos AS INTEGER) AS pos,
+           json_extract_string(it, '$.id.videoId') AS video_id,
+           json_extract_string(it, '$.snippet.title') AS title,
+           'https://www.youtube.com/watch?v=' || json_extract_string(it, '$.id.videoId') AS url,
+           next_page_token
+    FROM (
+        SELECT page_id, user_name, page_no, json_extract_string(body, '$.nextPageToken') AS next_page_token,
+               generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS it
+        FROM (SELECT DISTINCT page_id, user_name, page_no, body FROM landed_pages
+              WHERE platform = 'youtube' AND kind = 'video_list' AND status = 200) AS p,
+        LATERAL (SELECT from_json(json_extract(body, '$.items'), '["JSON"]') AS arr) AS a
+    )
+    WHERE coalesce(json_extract_string(it, '$.id.videoId'), '') <> ''
+)"""
+
+YT_COMMENTS = f"""yt_comments AS (
+    SELECT page_id, user_name, video_id, page_no, CAST(pos AS INTEGER) AS pos,
+           json_extract_string(it, '$.snippet.topLevelComment.snippet.textDisplay') AS text
+    FROM ({_items("platform = 'youtube' AND kind = 'comment_threads' AND status = 200", '$.items',
+                  'page_id, user_name, video_id, page_no')})
+)"""
+
+TT_VIDEOS = f"""tt_videos AS (
+    SELECT page_id, user_name, CAST(pos AS INTEGER) AS pos,
+           coalesce(json_extract_string(it, '$.id'), '') AS video_id,
+           coalesce(nullif(json_extract_string(it, '$.url'), ''), nullif(json_extract_string(it, '$.webpage_url'), ''),
+                    'https://www.tiktok.com/@' || user_name || '/video/' || coalesce(json_extract_string(it, '$.id'), '')) AS url,
+           coalesce(json_extract_string(it, '$.title'), '') AS title,
+           coalesce(CAST(json_extract_string(it, '$.like_count') AS BIGINT), 0) AS likes,
+           coalesce(CAST(json_extract_string(it, '$.view_count') AS BIGINT), 0) AS views,
+           coalesce(json_extract_string(it, '$.upload_date'), 'N/A') AS date
+    FROM ({_items("platform = 'tiktok' AND kind = 'profile' AND status = 200", '$.entries', 'page_id, user_name')})
+    WHERE it IS NOT NULL AND json_type(it) <> 'NULL'
+)"""
+
+TT_COMMENTS = f"""tt_comments AS (
+    SELECT page_id, user_name, video_id, page_no, CAST(pos AS INTEGER) AS pos,
+           coalesce(json_extract_string(it, '$.text'), '') AS text,
+           coalesce(json_extract_string(it, '$.user.unique_id'), '') AS author_username,
+           coalesce(json_extract_string(it, '$.user.nickname'), '') AS author_nickname,
+           coalesce(CAST(json_extract_string(it, '$.digg_count') AS BIGINT), 0) AS likes,
+           coalesce(CAST(json_extract_string(it, '$.reply_comment_total') AS BIGINT), 0) AS replies,
+           CAST(json_extract_string(it, '$.create_time') AS BIGINT) AS timestamp,
+           json_extract_string(it, '$.cid') AS comment_id
+    FROM ({_items("platform = 'tiktok' AND kind = 'comment_list' AND status = 200", '$.comments',
+                  'page_id, user_name, video_id, page_no')})
+)"""
+
+CHANNELS = """channels AS (
+    SELECT user_name,
+           CASE WHEN coalesce(json_array_length(body, '$.items'), 0) > 0 THEN json_extract_string(body, '$.items[0].snippet.channelId') END AS channel_id,
+           CASE WHEN coalesce(json_array_length(body, '$.items'), 0) > 0 THEN json_extract_string(body, '$.items[0].snippet.channelTitle') END AS channel_title,
+           coalesce(json_array_length(body, '$.items'), 0) > 0 AS resolved
+    FROM (
+        SELECT user_name, body,
+               row_number() OVER (PARTITION BY user_name ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM landed_pages WHERE platform = 'youtube' AND kind = 'channel_search' AND status = 200
+    ) WHERE rn = 1
+)"""
+
+VALID = """states AS (
+    SELECT page_id, platform, user_name, video_id, page_no,
+           status <> 200 OR NOT json_valid(body) AS is_error,
+           CASE WHEN NOT json_valid(body) THEN true
+                WHEN platform = 'youtube' THEN coalesce(json_extract_string(body, '$.nextPageToken'), '') = ''
+                ELSE NOT coalesce(lower(json_extract_string(body, '$.has_more')) IN ('1', 'true'), false)
+                     OR coalesce(json_array_length(body, '$.comments'), 0) = 0 END AS is_last,
+           CASE WHEN NOT json_valid(body) THEN 0
+                WHEN platform = 'youtube' THEN coalesce(json_array_length(body, '$.items'), 0)
+                ELSE coalesce(json_array_length(body, '$.comments'), 0) END AS n_items
+    FROM (SELECT DISTINCT page_id, platform, user_name, video_id, page_no, status, body FROM landed_pages
+          WHERE (platform = 'youtube' AND kind = 'comment_threads') OR (platform = 'tiktok' AND kind = 'comment_list'))
+),
+valid AS (
+    SELECT page_id, platform, user_name, video_id, page_no, CAST(n_items AS INTEGER) AS n_items, CAST(cursor AS BIGINT) AS cursor
+    FROM (
+        SELECT *, row_number() OVER w - 1 AS expected,
+               max(CAST(is_error AS INTEGER)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS errs,
+               coalesce(max(CAST(is_last AS INTEGER)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ended,
+               coalesce(sum(n_items) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cursor
+        FROM states WINDOW w AS (PARTITION BY platform, video_id ORDER BY page_no, page_id)
+    ) WHERE errs = 0 AND page_no = expected AND ended = 0
+)"""
+
+ORDERED = f"""{YT_VIDEOS}, {TT_VIDEOS},
+listing AS (
+    SELECT DISTINCT page_id, user_name, page_no, coalesce(json_array_length(body, '$.items'), 0) AS n
+    FROM landed_pages WHERE platform = 'youtube' AND kind = 'video_list' AND status = 200
+),
+stops AS (
+    SELECT user_name, page_no AS s_no, page_id AS s_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY page_no, page_id) AS rn FROM listing WHERE n = 0
+    ) WHERE rn = 1
+),
+positions AS (
+    SELECT 'youtube' AS platform, v.user_name, video_id, page_no AS a, page_id AS b, pos AS c
+    FROM yt_videos AS v LEFT JOIN stops AS s USING (user_name)
+    WHERE s.s_no IS NULL OR v.page_no < s.s_no OR (v.page_no = s.s_no AND v.page_id < s.s_id)
+    UNION ALL
+    SELECT 'tiktok', user_name, video_id, page_id, 0, pos FROM tt_videos
+),
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY platform, user_name, video_id ORDER BY a, b, c) AS rn FROM positions
+    ) WHERE rn = 1
+),
+ordered AS (
+    SELECT platform, user_name, video_id,
+           CAST(row_number() OVER (PARTITION BY platform, user_name ORDER BY a, b, c, video_id) AS INTEGER) AS video_no
+    FROM firsts
+)"""
+
+LEDGER = """ledger AS (
+    SELECT DISTINCT platform, kind, key FROM (
+        SELECT platform, 'creator' AS kind, unnest(completed_creators) AS key FROM crawl_ledger
+        UNION ALL
+        SELECT platform, 'video', unnest(completed_videos) FROM crawl_ledger
+    ) WHERE key IS NOT NULL
+)"""
+
+BUDGET_INPUT = f"""{CHANNELS}, {VALID}, {ORDERED}, {LEDGER},
+avail AS (SELECT platform, video_id, sum(n_items) AS avail FROM valid GROUP BY platform, video_id),
+inputs AS (
+    SELECT o.platform, o.user_name, o.video_id, o.video_no,
+           CASE WHEN l.key IS NOT NULL THEN 0 ELSE coalesce(a.avail, 0) END AS avail
+    FROM ordered AS o
+    LEFT JOIN avail AS a ON a.platform = o.platform AND a.video_id = o.video_id
+    LEFT JOIN (SELECT platform, key FROM ledger WHERE kind = 'video') AS l ON l.platform = o.platform AND l.key = o.video_id
+),
+yt_budget AS (
+    SELECT user_name, video_id, video_no, CAST(avail AS BIGINT) AS avail, CAST(least(n, 1000 - prior) AS BIGINT) AS taken FROM (
+        SELECT *,
+               coalesce(sum(n) OVER (PARTITION BY user_name ORDER BY video_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior,
+               coalesce(sum(n) OVER (PARTITION BY user_name ORDER BY pg RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_pages
+        FROM (SELECT *, least(avail, 100) AS n, (video_no - 1) // 10 AS pg FROM inputs
+              WHERE platform = 'youtube' AND user_name IN (SELECT user_name FROM channels WHERE resolved))
+    ) WHERE prior_pages < 100 AND prior < 1000
+),
+tt_budget AS (
+    SELECT user_name, video_id, video_no, CAST(avail AS BIGINT) AS avail, CAST(least(avail, 1000 - prior) AS BIGINT) AS taken FROM (
+        SELECT *, coalesce(sum(avail) OVER (PARTITION BY user_name ORDER BY video_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+        FROM inputs WHERE platform = 'tiktok'
+    ) WHERE prior < 1000 AND NOT (video_no > 10 AND prior >= 100)
+),
+totals AS (
+    SELECT platform, user_name, count(*) AS videos, sum(taken) AS comments FROM (
+        SELECT 'youtube' AS platform, * FROM yt_budget UNION ALL SELECT 'tiktok', * FROM tt_budget
+    ) GROUP BY platform, user_name
+)"""
+
+RESOLVE_CHANNELS = f"WITH {CHANNELS} SELECT * FROM channels"
+YOUTUBE_VIDEOS = f"WITH {YT_VIDEOS} SELECT * FROM yt_videos"
+YOUTUBE_PAGE_COMMENTS = f"WITH {YT_COMMENTS} SELECT * FROM yt_comments"
+TIKTOK_VIDEOS = f"WITH {TT_VIDEOS} SELECT * FROM tt_videos"
+TIKTOK_COMMENT_DETAILS = f"WITH {TT_COMMENTS} SELECT * FROM tt_comments"
+NORMALIZE_TEXT = f"""WITH {YT_COMMENTS}
+SELECT page_id, pos, text,
+       regexp_replace(replace(replace(text, chr(10), ' '), chr(13), ' '), '^[{WS}]+|[{WS}]+$', '', 'g') AS normalized
+FROM yt_comments"""
+EXTRACT_VIDEO_ID = f"""WITH {TT_VIDEOS}
+SELECT page_id, pos, url, nullif(regexp_extract(url, '/video/([0-9]+)', 1), '') AS url_video_id FROM tt_videos"""
+CLASSIFY_FETCH_ERRORS = """SELECT page_id, platform, kind, user_name, status, reason,
+       platform = 'youtube' AND status = 403 AND reason IN ('quotaExceeded', 'dailyLimitExceeded') AS retryable
+FROM (
+    SELECT DISTINCT page_id, platform, kind, user_name, status,
+           coalesce(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error.errors[0].reason') END, '') AS reason
+    FROM landed_pages WHERE status <> 200
+)"""
+TITLE_HANDLE_MISMATCH = f"""WITH {CHANNELS}
+SELECT user_name, channel_title,
+       CASE WHEN lower(channel_title) = lower(user_name) THEN 'case_only' ELSE 'different' END AS mismatch
+FROM channels WHERE resolved AND channel_title IS DISTINCT FROM user_name"""
+VALID_PAGES = f"WITH {VALID} SELECT * FROM valid"
+ORDER_VIDEOS = f"WITH {ORDERED} SELECT * FROM ordered"
+YOUTUBE_BUDGET = f"WITH {BUDGET_INPUT} SELECT * FROM yt_budget"
+TIKTOK_BUDGET = f"WITH {BUDGET_INPUT} SELECT * FROM tt_budget"
+COLLECTION_TOTALS = f"""WITH {BUDGET_INPUT}
+SELECT platform, user_name, CAST(videos AS BIGINT) AS videos, CAST(comments AS BIGINT) AS comments,
+       CAST(sum(comments) OVER (PARTITION BY platform) AS BIGINT) AS platform_comments
+FROM totals"""
+SHORTFALL_CREATORS = f"""WITH {BUDGET_INPUT},
+crawled AS (
+    SELECT DISTINCT platform, user_name AS username FROM landed_pages
+    WHERE user_name IN (SELECT username FROM roster)
+)
+SELECT c.platform, c.username, CAST(coalesce(t.comments, 0) AS BIGINT) AS collected
+FROM crawled AS c LEFT JOIN totals AS t ON t.platform = c.platform AND t.user_name = c.username
+WHERE coalesce(t.comments, 0) < 100"""
+PENDING_CREATORS = f"""WITH {CHANNELS}, {LEDGER}, names AS (SELECT DISTINCT username FROM roster)
+SELECT 'youtube' AS platform, n.username FROM names AS n LEFT JOIN channels AS c ON c.user_name = n.username
+WHERE c.channel_id IS NULL OR c.channel_id NOT IN (SELECT key FROM ledger WHERE platform = 'youtube' AND kind = 'creator')
+UNION ALL
+SELECT 'tiktok', username FROM names
+WHERE username NOT IN (SELECT key FROM ledger WHERE platform = 'tiktok' AND kind = 'creator')"""
+PENDING_VIDEOS = f"""WITH {ORDERED}, {LEDGER}
+SELECT o.platform, o.user_name, o.video_id, o.video_no FROM ordered AS o
+WHERE NOT EXISTS (SELECT 1 FROM ledger AS l WHERE l.kind = 'video' AND l.platform = o.platform AND l.key = o.video_id)"""
+UNRESOLVED_CREATORS = f"""WITH {CHANNELS}, {TT_VIDEOS}, names AS (SELECT DISTINCT username FROM roster)
+SELECT 'youtube' AS platform, username, '[ERROR] channel not found: ' || username AS message FROM names
+WHERE username NOT IN (SELECT user_name FROM channels WHERE resolved)
+UNION ALL
+SELECT 'tiktok', username, '[WARN] no videos: ' || username FROM names
+WHERE username IN (SELECT user_name FROM landed_pages WHERE platform = 'tiktok' AND kind = 'profile')
+  AND username NOT IN (SELECT user_name FROM tt_videos)"""
+PAGE_COMMENTS = f"""{YT_COMMENTS}, {TT_COMMENTS}, {VALID},
+page_comments AS (
+    SELECT 'youtube' AS platform, page_id, user_name, video_id, page_no, pos, text FROM yt_comments
+    UNION ALL
+    SELECT 'tiktok', page_id, user_name, video_id, page_no, pos, text FROM tt_comments
+),
+valid_comments AS (SELECT * FROM page_comments WHERE page_id IN (SELECT page_id FROM valid))"""
+CAP_PER_VIDEO = f"""WITH {PAGE_COMMENTS}
+SELECT platform, user_name, video_id, page_no, pos, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform, video_id ORDER BY page_no, pos) AS r FROM valid_comments
+) WHERE r <= 100"""
+EXPAND_ROSTER = f"""WITH {PAGE_COMMENTS}, {ORDERED}
+SELECT o.platform, o.user_name AS username, o.video_id, o.video_no, c.page_no, c.pos, c.text
+FROM ordered AS o JOIN valid_comments AS c ON c.platform = o.platform AND c.video_id = o.video_id
+WHERE o.user_name IN (SELECT username FROM roster)"""
+COMMENT_ROWS = f"""WITH {PAGE_COMMENTS}, {CHANNELS}
+SELECT 'youtube' AS platform, y.user_name, ch.channel_title, y.video_id,
+       regexp_replace(replace(replace(y.text, chr(10), ' '), chr(13), ' '), '^[{WS}]+|[{WS}]+$', '', 'g') AS comment,
+       CAST(NULL AS BIGINT) AS comment_likes, CAST(NULL AS VARCHAR) AS source_id
+FROM yt_comments AS y LEFT JOIN channels AS ch USING (user_name)
+WHERE y.page_id IN (SELECT page_id FROM valid)
+UNION ALL
+SELECT 'tiktok', user_name, NULL, video_id, text, likes, comment_id FROM tt_comments
+WHERE page_id IN (SELECT page_id FROM valid)"""
+TOP_COMMENTERS = f"""WITH {TT_COMMENTS}, {VALID},
+a AS (
+    SELECT author_username, count(*) AS comments, count(DISTINCT user_name) AS creators FROM tt_comments
+    WHERE page_id IN (SELECT page_id FROM valid) AND author_username <> '' GROUP BY author_username
+)
+SELECT CAST(rank AS INTEGER) AS rank, author_username, comments, creators FROM (
+    SELECT *, row_number() OVER (ORDER BY comments DESC, author_username) AS rank FROM a
+) WHERE rank <= 20"""
+
 QUERIES: dict[str, str] = {
     "drop_null_rows": DROP_NULL_ROWS,
     "keep_active_creators": KEEP_ACTIVE_CREATORS,
@@ -284,4 +531,26 @@ QUERIES: dict[str, str] = {
     "read_ledger": READ_LEDGER,
     "crawl_error_rates": CRAWL_ERROR_RATES,
     "extract_page_fields": EXTRACT_PAGE_FIELDS,
+    "resolve_channels": RESOLVE_CHANNELS,
+    "youtube_videos": YOUTUBE_VIDEOS,
+    "youtube_page_comments": YOUTUBE_PAGE_COMMENTS,
+    "tiktok_videos": TIKTOK_VIDEOS,
+    "tiktok_comment_details": TIKTOK_COMMENT_DETAILS,
+    "normalize_text": NORMALIZE_TEXT,
+    "extract_video_id": EXTRACT_VIDEO_ID,
+    "classify_fetch_errors": CLASSIFY_FETCH_ERRORS,
+    "title_handle_mismatch": TITLE_HANDLE_MISMATCH,
+    "valid_pages": VALID_PAGES,
+    "order_videos": ORDER_VIDEOS,
+    "youtube_budget": YOUTUBE_BUDGET,
+    "tiktok_budget": TIKTOK_BUDGET,
+    "collection_totals": COLLECTION_TOTALS,
+    "shortfall_creators": SHORTFALL_CREATORS,
+    "pending_creators": PENDING_CREATORS,
+    "pending_videos": PENDING_VIDEOS,
+    "unresolved_creators": UNRESOLVED_CREATORS,
+    "cap_per_video": CAP_PER_VIDEO,
+    "expand_roster": EXPAND_ROSTER,
+    "comment_rows": COMMENT_ROWS,
+    "top_commenters": TOP_COMMENTERS,
 }
