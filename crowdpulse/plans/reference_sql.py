@@ -501,6 +501,118 @@ SELECT CAST(rank AS INTEGER) AS rank, author_username, comments, creators FROM (
     SELECT *, row_number() OVER (ORDER BY comments DESC, author_username) AS rank FROM a
 ) WHERE rank <= 20"""
 
+
+# Emoji clusters of each row with their position, weighed by the lexicon: the whole
+# cluster, else its first code point; ``fallback`` weighs unknown clusters (or drops them).
+def _emoji_weights(rows: str, fallback: bool) -> str:
+    default = ("0.33", "0.33", "0.34") if fallback else ("NULL", "NULL", "NULL")
+    return f"""clusters AS (
+    SELECT rid, generate_subscripts(c, 1) AS idx, unnest(c) AS cluster
+    FROM (SELECT rid, regexp_extract_all(comment, '{CLUSTER}') AS c FROM {rows})
+),
+weights AS (
+    SELECT cl.rid, cl.idx,
+           coalesce(a.pos, b.pos, {default[0]}) AS pos, coalesce(a.neg, b.neg, {default[1]}) AS neg,
+           coalesce(a.neu, b.neu, {default[2]}) AS neu
+    FROM clusters AS cl
+    LEFT JOIN emoji_lexicon AS a ON a.emoji = cl.cluster
+    LEFT JOIN emoji_lexicon AS b ON b.emoji = substring(cl.cluster, 1, 1)
+),
+sums AS (
+    SELECT rid, count(*) AS n,
+           list_reduce(list({{'pos': pos, 'neg': neg, 'neu': neu}} ORDER BY idx),
+                       lambda x, y: {{'pos': x.pos + y.pos, 'neg': x.neg + y.neg, 'neu': x.neu + y.neu}}) AS s
+    FROM weights WHERE pos IS NOT NULL GROUP BY rid
+),
+means AS (SELECT rid, n, s.pos / n AS pos, s.neg / n AS neg, s.neu / n AS neu FROM sums)"""
+
+
+WINNER = """CASE WHEN pos >= neg AND pos >= neu THEN 'Positive' WHEN neg >= neu THEN 'Negative' ELSE 'Neutral' END"""
+WINNER_VALUE = """CASE WHEN pos >= neg AND pos >= neu THEN pos WHEN neg >= neu THEN neg ELSE neu END"""
+
+CLASSIFY_EMOJI = f"""WITH {RAW}, {TYPED},
+emoji_rows AS (SELECT row_number() OVER () AS rid, platform, user_name, comment FROM typed WHERE {EMOJI_ONLY}),
+{_emoji_weights('emoji_rows', True)}
+SELECT r.platform, r.user_name, r.comment,
+       coalesce({WINNER.replace('pos', 'm.pos').replace('neg', 'm.neg').replace('neu', 'm.neu')}, 'Neutral') AS predicted_sentiment,
+       coalesce(CAST(printf('%.4f', {WINNER_VALUE.replace('pos', 'm.pos').replace('neg', 'm.neg').replace('neu', 'm.neu')}) AS DOUBLE), 0.0) AS confidence,
+       'emoji_lexicon' AS prediction_source
+FROM emoji_rows AS r LEFT JOIN means AS m USING (rid)"""
+
+SCORED = f"""scored_rows AS (
+    SELECT row_number() OVER () AS rid, * FROM labelled_comments
+),
+{_emoji_weights('scored_rows', False)},
+scored AS (
+    SELECT r.*, CAST(coalesce(m.n, 0) AS INTEGER) AS n_known, m.pos, m.neg, m.neu,
+           CASE WHEN m.n > 0 THEN {WINNER.replace('pos', 'm.pos').replace('neg', 'm.neg').replace('neu', 'm.neu')} END AS emoji_label,
+           CASE WHEN m.n > 0 THEN {WINNER_VALUE.replace('pos', 'm.pos').replace('neg', 'm.neg').replace('neu', 'm.neu')} END AS emoji_conf
+    FROM scored_rows AS r LEFT JOIN means AS m USING (rid)
+)"""
+
+EMOJI_SCORES = f"""WITH {SCORED}
+SELECT user_name, platform, comment, n_known, pos, neg, neu, emoji_label, emoji_conf FROM scored"""
+
+EMOJI_BOOST = f"""WITH {SCORED}
+SELECT user_name, platform, comment,
+       CASE WHEN emoji_label IS NULL THEN predicted_sentiment
+            WHEN predicted_sentiment = 'Neutral' AND emoji_label <> 'Neutral' AND emoji_conf >= 0.65 THEN emoji_label
+            ELSE predicted_sentiment END AS predicted_sentiment,
+       CASE WHEN emoji_label IS NULL THEN confidence
+            WHEN predicted_sentiment = 'Neutral' AND emoji_label <> 'Neutral' AND emoji_conf >= 0.65
+                 THEN CAST(printf('%.4f', emoji_conf) AS DOUBLE)
+            WHEN predicted_sentiment = emoji_label
+                 THEN CAST(printf('%.4f', least(1.0, 0.5 * confidence + 0.5 * emoji_conf)) AS DOUBLE)
+            ELSE confidence END AS confidence,
+       CASE WHEN emoji_label IS NOT NULL AND predicted_sentiment = 'Neutral' AND emoji_label <> 'Neutral' AND emoji_conf >= 0.65
+            THEN 'hf_llm_batch+emoji_override' ELSE prediction_source END AS prediction_source
+FROM scored WHERE prediction_source = 'hf_llm_batch'"""
+
+TOP_EMOJI_PER_CREATOR = f"""WITH {RAW}, {TYPED},
+uses AS (
+    SELECT platform, user_name, cluster, count(*) AS uses FROM (
+        SELECT platform, user_name, unnest(regexp_extract_all(comment, '{CLUSTER}')) AS cluster FROM typed
+    ) GROUP BY platform, user_name, cluster
+)
+SELECT platform, user_name, CAST(rank AS INTEGER) AS rank, cluster, uses FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform, user_name ORDER BY uses DESC, cluster) AS rank FROM uses
+) WHERE rank <= 3"""
+
+CLEANING_FUNNEL = f"""WITH {RAW}, {COMPLETE}, {ACTIVE},
+capped AS (SELECT platform, user_name, least(n, 300) AS n FROM counts WHERE n >= 10),
+stages AS (
+    SELECT platform, 'raw' AS stage, 0 AS o, count(*) AS rows, count(DISTINCT user_name) + max(CAST(user_name IS NULL AS INTEGER)) AS creators FROM raw GROUP BY platform
+    UNION ALL SELECT platform, 'no_nulls', 1, count(*), count(DISTINCT user_name) FROM complete GROUP BY platform
+    UNION ALL SELECT platform, 'active', 2, count(*), count(DISTINCT user_name) FROM active GROUP BY platform
+    UNION ALL SELECT platform, 'capped', 3, sum(n), count(*) FROM capped GROUP BY platform
+),
+grid AS (
+    SELECT p.platform, s.stage, s.o FROM (VALUES ('youtube'), ('tiktok')) AS p(platform),
+    (VALUES ('raw', 0), ('no_nulls', 1), ('active', 2), ('capped', 3)) AS s(stage, o)
+),
+full_stages AS (
+    SELECT g.platform, g.stage, g.o, coalesce(s.rows, 0) AS rows, coalesce(s.creators, 0) AS creators
+    FROM grid AS g LEFT JOIN stages AS s USING (platform, stage)
+)
+SELECT platform, stage, CAST(rows AS BIGINT) AS rows,
+       CAST(CASE WHEN platform = 'youtube' THEN 2 ELSE 3 END AS INTEGER) AS columns, CAST(creators AS BIGINT) AS creators,
+       CAST(coalesce(lag(rows) OVER (PARTITION BY platform ORDER BY o) - rows, 0) AS BIGINT) AS rows_removed
+FROM full_stages"""
+
+UPDATE_LEDGER = f"""WITH {BUDGET_INPUT},
+finished AS (
+    SELECT platform, 'video' AS kind, video_id AS key FROM valid
+    UNION ALL
+    SELECT 'youtube', 'creator', c.channel_id FROM (SELECT DISTINCT user_name FROM yt_budget) AS b
+        JOIN channels AS c ON c.user_name = b.user_name AND c.resolved
+    UNION ALL
+    SELECT 'tiktok', 'creator', user_name FROM (SELECT DISTINCT user_name FROM tt_budget)
+)
+SELECT DISTINCT platform, kind, key FROM (SELECT * FROM ledger UNION ALL SELECT * FROM finished) WHERE key IS NOT NULL"""
+
+EXPORT_COMMENT_DETAILS = f"""WITH {TT_COMMENTS}
+SELECT video_id, text, author_username, author_nickname, likes, replies, timestamp, comment_id FROM tt_comments"""
+
 QUERIES: dict[str, str] = {
     "drop_null_rows": DROP_NULL_ROWS,
     "keep_active_creators": KEEP_ACTIVE_CREATORS,
@@ -553,4 +665,12 @@ QUERIES: dict[str, str] = {
     "expand_roster": EXPAND_ROSTER,
     "comment_rows": COMMENT_ROWS,
     "top_commenters": TOP_COMMENTERS,
+    "classify_emoji": CLASSIFY_EMOJI,
+    "emoji_scores": EMOJI_SCORES,
+    "emoji_boost": EMOJI_BOOST,
+    "top_emoji_per_creator": TOP_EMOJI_PER_CREATOR,
+    "cleaning_funnel": CLEANING_FUNNEL,
+    "update_ledger": UPDATE_LEDGER,
+    "export_comment_details": EXPORT_COMMENT_DETAILS,
+    "stream_platform_sentiment": SUMMARISE_PLATFORM_SENTIMENT,
 }

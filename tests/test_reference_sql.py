@@ -4,6 +4,7 @@ import pytest
 
 from crowdpulse.plans import jobs
 from crowdpulse.plans.reference_sql import QUERIES
+from crowdpulse.streaming import jobs as streaming_jobs
 from tests.conftest import bag, data_dir, duck
 
 DATASETS = ["sf0.01", "odd"]
@@ -13,7 +14,8 @@ DATASETS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_reference_sql(spark, name, dataset):
     base = data_dir(dataset)
-    got = getattr(jobs, name)(spark, base).collect()
+    job = getattr(jobs, name, None) or getattr(streaming_jobs, name)
+    got = job(spark, base).collect()
     want = duck(base, QUERIES[name])
     assert len(got) == len(want)
     assert bag(got) == bag(want)
