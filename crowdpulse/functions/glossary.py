@@ -19,24 +19,51 @@ NEGATOR = -2
 MAX_GLOSSARY_ENTRIES = 200_000
 
 
-def glossary_map(glossary: DataFrame, max_entries: int = MAX_GLOSSARY_ENTRIES) -> Column:
-    """Compile the glossary into a literal ``map<string,int>`` after a size check."""
+class Glossary:
+    """The glossary compiled into expressions: a term map plus hash-set guards.
+
+    Most tokens are not glossary terms. An ``isin`` over literal terms is planned
+    as a hash-set test, so only tokens that are terms reach the (linear) map lookup.
+    """
+
+    def __init__(self, rows: list[tuple[str, int]]):
+        self.terms = dict(rows)
+        singles = sorted(t for t in self.terms if " " not in t)
+        pairs = sorted(t for t in self.terms if " " in t)
+        self.singles = singles
+        self.pairs = pairs
+        self.pair_heads = sorted({t.split(" ", 1)[0] for t in pairs})
+
+    def lookup(self, key: Column, candidates: list[str]) -> Column:
+        if not candidates:
+            return F.lit(None).cast("int")
+        m = F.map_from_arrays(
+            F.array(*[F.lit(t) for t in candidates]), F.array(*[F.lit(int(self.terms[t])) for t in candidates])
+        )
+        return F.when(key.isin(*candidates), F.try_element_at(m, key))
+
+    def single(self, token: Column) -> Column:
+        return self.lookup(token, self.singles)
+
+    def pair(self, first: Column, second: Column) -> Column:
+        if not self.pairs:
+            return F.lit(None).cast("int")
+        return F.when(first.isin(*self.pair_heads), self.lookup(F.concat(first, F.lit(" "), second), self.pairs))
+
+
+def glossary_map(glossary: DataFrame, max_entries: int = MAX_GLOSSARY_ENTRIES) -> Glossary:
+    """Compile the glossary table after a size check (it is shipped inside every task)."""
     rows = glossary.select("term", "polarity").limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         raise ValueError(f"glossary holds more than {max_entries} terms")
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(r["term"]) for r in rows]),
-        F.array(*[F.lit(int(r["polarity"])) for r in rows]),
-    )
+    return Glossary([(r["term"], int(r["polarity"])) for r in rows])
 
 
 def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def with_glossary_label(df: DataFrame, text: Column, terms: Column, label: str, confidence: str) -> DataFrame:
+def with_glossary_label(df: DataFrame, text: Column, terms: Glossary, label: str, confidence: str) -> DataFrame:
     """Add the glossary label and confidence of ``text``.
 
     Term lookups are done once per token (one- and two-word) as arrays; the scan
@@ -50,13 +77,10 @@ def with_glossary_label(df: DataFrame, text: Column, terms: Column, label: str,
     step = step.select(
         *cols,
         "_idx",
-        F.transform("_tok", lambda t: F.try_element_at(terms, t)).alias("_one"),
+        F.transform("_tok", lambda t: terms.single(t)).alias("_one"),
         F.transform(
             "_idx",
-            lambda i: F.when(
-                i + 1 < F.size("_tok"),
-                F.try_element_at(terms, F.concat(F.get(F.col("_tok"), i), F.lit(" "), F.get(F.col("_tok"), i + 1))),
-            ),
+            lambda i: F.when(i + 1 < F.size("_tok"), terms.pair(F.get(F.col("_tok"), i), F.get(F.col("_tok"), i + 1))),
         ).alias("_two"),
     )
     init = F.struct(
