@@ -24,17 +24,24 @@ from crowdpulse.functions.text import (
 
 OK = 200
 
-CHANNEL_ITEMS = "array<struct<snippet:struct<channelId:string,channelTitle:string>>>"
-VIDEO_ITEMS = "array<struct<id:struct<videoId:string>,snippet:struct<title:string>>>"
-THREAD_ITEMS = "array<struct<snippet:struct<topLevelComment:struct<snippet:struct<textDisplay:string>>>>>"
-PROFILE_ENTRIES = (
-    "array<struct<id:string,url:string,webpage_url:string,title:string,"
-    "like_count:bigint,view_count:bigint,upload_date:string>>"
-)
-APP_COMMENTS = (
-    "array<struct<cid:string,text:string,digg_count:bigint,reply_comment_total:bigint,"
-    "create_time:bigint,user:struct<unique_id:string,nickname:string>>>"
-)
+PROFILE_FIELDS = [
+    ("id", "$.id", "string"),
+    ("url", "$.url", "string"),
+    ("webpage_url", "$.webpage_url", "string"),
+    ("title", "$.title", "string"),
+    ("like_count", "$.like_count", "bigint"),
+    ("view_count", "$.view_count", "bigint"),
+    ("upload_date", "$.upload_date", "string"),
+]
+APP_COMMENT_FIELDS = [
+    ("cid", "$.cid", "string"),
+    ("text", "$.text", "string"),
+    ("digg_count", "$.digg_count", "bigint"),
+    ("reply_comment_total", "$.reply_comment_total", "bigint"),
+    ("create_time", "$.create_time", "bigint"),
+    ("unique_id", "$.user.unique_id", "string"),
+    ("nickname", "$.user.nickname", "string"),
+]
 # Truthy values of the app's has_more flag, compared as text.
 HAS_MORE_TRUE = ["1", "true"]
 
@@ -56,6 +63,22 @@ def field(v: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
+def records(v: Column, path: str, fields: list[tuple[str, str, str]]) -> Column:
+    """Elements of the JSON array at ``path`` as flat structs, each field cast on its own.
+
+    A malformed field becomes null without losing its element (or the page's
+    other elements); a JSON null element stays a null element.
+    """
+    items = F.try_variant_get(v, path, "array<variant>")
+    empty = F.array().cast("array<variant>")
+
+    def one(x: Column) -> Column:
+        record = F.struct(*[F.try_variant_get(x, fpath, ftype).alias(name) for name, fpath, ftype in fields])
+        return F.when(F.is_variant_null(x), F.lit(None)).otherwise(record)
+
+    return F.transform(F.coalesce(items, empty), one)
+
+
 def pages_of(pages: DataFrame, platform: str, kind: str, ok_only: bool = True) -> DataFrame:
     cond = (F.col("platform") == platform) & (F.col("kind") == kind)
     if ok_only:
@@ -74,13 +97,18 @@ def resolve_channels(pages: DataFrame) -> DataFrame:
         .groupBy("user_name")
         .agg(F.max_by("body", F.struct("fetched_at", "page_id")).alias("body"))
     )
-    latest = latest.select("user_name", field(parsed_body(F.col("body")), "$.items", CHANNEL_ITEMS).alias("_items"))
-    first = F.try_element_at(F.col("_items"), F.lit(1))
-    resolved = F.coalesce(F.size("_items") > 0, F.lit(False))
+    latest = latest.select("user_name", parsed_body(F.col("body")).alias("_v"))
+    latest = latest.select(
+        "user_name",
+        F.size(field(F.col("_v"), "$.items", "array<variant>")).alias("_n"),
+        field(F.col("_v"), "$.items[0].snippet.channelId", "string").alias("_id"),
+        field(F.col("_v"), "$.items[0].snippet.channelTitle", "string").alias("_title"),
+    )
+    resolved = F.coalesce(F.col("_n") > 0, F.lit(False))
     return latest.select(
         "user_name",
-        F.when(resolved, first["snippet"]["channelId"]).alias("channel_id"),
-        F.when(resolved, first["snippet"]["channelTitle"]).alias("channel_title"),
+        F.when(resolved, F.col("_id")).alias("channel_id"),
+        F.when(resolved, F.col("_title")).alias("channel_title"),
         resolved.alias("resolved"),
     )
 
@@ -93,9 +121,11 @@ def youtube_videos(pages: DataFrame) -> DataFrame:
         "user_name",
         "page_no",
         field(v, "$.nextPageToken", "string").alias("next_page_token"),
-        F.posexplode(F.coalesce(field(v, "$.items", VIDEO_ITEMS), F.array().cast(VIDEO_ITEMS))).alias("pos", "item"),
+        F.posexplode(records(v, "$.items", [("video_id", "$.id.videoId", "string"), ("title", "$.snippet.title", "string")])).alias(
+            "pos", "item"
+        ),
     )
-    video_id = F.col("item")["id"]["videoId"]
+    video_id = F.col("item")["video_id"]
     return (
         flat.where(video_id.isNotNull() & (video_id != ""))
         .select(
@@ -104,7 +134,7 @@ def youtube_videos(pages: DataFrame) -> DataFrame:
             "page_no",
             F.col("pos").cast("int").alias("pos"),
             video_id.alias("video_id"),
-            F.col("item")["snippet"]["title"].alias("title"),
+            F.col("item")["title"].alias("title"),
             youtube_watch_url(video_id).alias("url"),
             "next_page_token",
         )
@@ -137,7 +167,7 @@ def youtube_page_comments(pages: DataFrame) -> DataFrame:
             "user_name",
             "video_id",
             "page_no",
-            F.posexplode(F.coalesce(field(v, "$.items", THREAD_ITEMS), F.array().cast(THREAD_ITEMS))).alias(
+            F.posexplode(records(v, "$.items", [("text", "$.snippet.topLevelComment.snippet.textDisplay", "string")])).alias(
                 "pos", "item"
             ),
         )
@@ -147,7 +177,7 @@ def youtube_page_comments(pages: DataFrame) -> DataFrame:
             "video_id",
             "page_no",
             F.col("pos").cast("int").alias("pos"),
-            F.col("item")["snippet"]["topLevelComment"]["snippet"]["textDisplay"].alias("text"),
+            F.col("item")["text"].alias("text"),
         )
         .dropDuplicates(["page_id", "pos"])
     )
@@ -159,9 +189,7 @@ def tiktok_videos(pages: DataFrame) -> DataFrame:
     flat = with_body(pages_of(pages, "tiktok", "profile")).select(
         "page_id",
         "user_name",
-        F.posexplode(F.coalesce(field(v, "$.entries", PROFILE_ENTRIES), F.array().cast(PROFILE_ENTRIES))).alias(
-            "pos", "e"
-        ),
+        F.posexplode(records(v, "$.entries", PROFILE_FIELDS)).alias("pos", "e"),
     )
     e = F.col("e")
     video_id = F.coalesce(e["id"], F.lit(""))
@@ -195,9 +223,7 @@ def tiktok_comment_details(pages: DataFrame) -> DataFrame:
         "user_name",
         "video_id",
         "page_no",
-        F.posexplode(F.coalesce(field(v, "$.comments", APP_COMMENTS), F.array().cast(APP_COMMENTS))).alias(
-            "pos", "c"
-        ),
+        F.posexplode(records(v, "$.comments", APP_COMMENT_FIELDS)).alias("pos", "c"),
     )
     c = F.col("c")
     return flat.select(
@@ -207,8 +233,8 @@ def tiktok_comment_details(pages: DataFrame) -> DataFrame:
         "page_no",
         F.col("pos").cast("int").alias("pos"),
         F.coalesce(c["text"], F.lit("")).alias("text"),
-        F.coalesce(c["user"]["unique_id"], F.lit("")).alias("author_username"),
-        F.coalesce(c["user"]["nickname"], F.lit("")).alias("author_nickname"),
+        F.coalesce(c["unique_id"], F.lit("")).alias("author_username"),
+        F.coalesce(c["nickname"], F.lit("")).alias("author_nickname"),
         F.coalesce(c["digg_count"], F.lit(0)).cast("bigint").alias("likes"),
         F.coalesce(c["reply_comment_total"], F.lit(0)).cast("bigint").alias("replies"),
         c["create_time"].cast("bigint").alias("timestamp"),

@@ -50,3 +50,22 @@ def test_valid_pages(spark):
     df = spark.createDataFrame(pages, SCHEMA)
     got = sorted((r["page_id"], r["cursor"]) for r in K.valid_pages(df).collect())
     assert got == [(1, 0), (2, 1), (5, 0), (7, 0)]
+
+
+def test_malformed_field_keeps_its_page(spark):
+    from crowdpulse.sources import landed
+
+    body = (
+        '{"entries": [{"id": "1", "url": "", "like_count": "lots", "title": null},'
+        ' null, {"id": 2, "webpage_url": "w", "view_count": 7}, {"url": "u"}]}'
+    )
+    pages = spark.createDataFrame(
+        [(1, "tiktok", "profile", "me", None, 0, 200, body, None), (1, "tiktok", "profile", "me", None, 0, 200, body, None)],
+        SCHEMA,
+    )
+    rows = sorted(tuple(r) for r in landed.tiktok_videos(pages).collect())
+    assert rows == [
+        (1, "me", 0, "1", "https://www.tiktok.com/@me/video/1", "", 0, 0, "N/A"),
+        (1, "me", 2, "2", "w", "", 0, 7, "N/A"),
+        (1, "me", 3, "", "u", "", 0, 0, "N/A"),
+    ]
