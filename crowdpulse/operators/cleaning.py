@@ -102,22 +102,36 @@ def stage_profile(df: DataFrame, stage: str) -> DataFrame:
     ).withColumn("stage", F.lit(stage))
 
 
-def cleaning_funnel(comments: DataFrame, min_comments: int = MIN_COMMENTS, n: int = CAP, seed: int = SEED) -> DataFrame:
-    """Rows, columns and creators at each cleaning stage, with the rows each stage removed."""
+def cleaning_funnel(comments: DataFrame, min_comments: int = MIN_COMMENTS, n: int = CAP) -> DataFrame:
+    """Rows, columns and creators at each cleaning stage, with the rows each stage removed.
+
+    The capped stage holds exactly ``min(m, n)`` rows of each active creator, so it is
+    counted from the per-creator counts without drawing the sample.
+    """
     no_nulls = drop_null_rows(comments)
-    active = keep_active_creators(no_nulls, min_comments)
-    capped = cap_per_creator(active, n, seed)
-    stages = [("raw", comments), ("no_nulls", no_nulls), ("active", active), ("capped", capped)]
-    profiles = None
-    for order, (name, frame) in enumerate(stages):
-        p = stage_profile(frame, name).withColumn("_order", F.lit(order))
-        profiles = p if profiles is None else profiles.unionByName(p)
+    counts = creator_counts(no_nulls)
+    active_counts = counts.where(F.col("comment_count") >= min_comments)
+    profiles = (
+        stage_profile(comments, "raw")
+        .unionByName(stage_profile(no_nulls, "no_nulls"))
+        .unionByName(
+            active_counts.groupBy("platform").agg(
+                F.sum("comment_count").alias("rows"), F.count(F.lit(1)).alias("creators")
+            ).withColumn("stage", F.lit("active"))
+        )
+        .unionByName(
+            active_counts.groupBy("platform").agg(
+                F.sum(F.least(F.col("comment_count"), F.lit(n))).alias("rows"), F.count(F.lit(1)).alias("creators")
+            ).withColumn("stage", F.lit("capped"))
+        )
+    )
+    stages = ["raw", "no_nulls", "active", "capped"]
     # Every stage gets a row for both exports even when it holds nothing.
     grid = comments.sparkSession.createDataFrame(
-        [(p, s, i) for p in ("youtube", "tiktok") for i, (s, _) in enumerate(stages)],
+        [(p, s, i) for p in ("youtube", "tiktok") for i, s in enumerate(stages)],
         "platform string, stage string, _order int",
     )
-    full = grid.join(profiles, ["platform", "stage", "_order"], "left").select(
+    full = grid.join(profiles, ["platform", "stage"], "left").select(
         "platform",
         "stage",
         "_order",

@@ -462,9 +462,9 @@ def audience_leaderboard(spark, base):
     backend = GlossaryBackend(glossary_terms(spark, base))
     labels = hybrid_labels(with_ids, lexicon(spark, base), backend, store_replies=lambda r: _stored(spark, r, "replies"))
     labels = _stored(spark, labels, "labels")
-    merged = S.merge_global_sentiment(S.summarise_platform_sentiment(labels))
-    ranked = S.rank_creators(merged)
-    return ranked.join(merged, ["user_name", "global_score"]).select(
+    merged = _stored(spark, S.merge_global_sentiment(S.summarise_platform_sentiment(labels)), "global-summary")
+    ranked = S.rank_creators(merged).drop("global_score")
+    return ranked.join(merged, "user_name").select(
         "rank",
         "user_name",
         "global_score",

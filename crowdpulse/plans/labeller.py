@@ -21,8 +21,10 @@ def label_routed(
 ) -> DataFrame:
     """Label rows that carry ``comment_id`` and ``route`` (from ``route_comments``).
 
-    ``store_replies`` receives the reply table and returns it stored (for example
-    ``DataFrame.checkpoint``), so the model is never called twice for a prompt.
+    ``store_replies`` receives a table and returns it stored (for example
+    ``DataFrame.checkpoint``). It is applied to the batch assignment and to the
+    replies, so the model is never called twice for a prompt and the rows are
+    numbered once.
     Returns the input columns (without ``route``) plus the three label columns,
     one row per input row.
     """
@@ -32,6 +34,8 @@ def label_routed(
 
     model_rows = routed.where(F.col("route") == "model").select(*base)
     batched = L.assign_batches(model_rows, buckets)
+    if store_replies is not None:
+        batched = store_replies(batched)
     prompts = L.prompt_batches(batched)
     replies = infer_batches(prompts, backend, partitions)
     if store_replies is not None:

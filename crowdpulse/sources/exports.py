@@ -98,3 +98,20 @@ __all__ = [
     "read_comment_csv",
     "write_comment_csv",
 ]
+
+
+def append_comments(df: DataFrame, path: str) -> None:
+    """Append comment rows to a CSV export folder (each part file carries the header)."""
+    (
+        df.write.mode("append")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def preview_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stable order (a per-task top-n, then one small merge)."""
+    return df.orderBy(*order).limit(n)

@@ -40,3 +40,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_saved_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_KEYS).parquet(path).distinct()
+
+
+# Key names of the saved progress files written by the collectors: creators are
+# channel ids on the video site and handles on the app.
+LEDGER_FILE_KEYS = {
+    "youtube": ("completed_channels", "completed_videos"),
+    "tiktok": ("completed_users", "completed_videos"),
+}
+
+
+def read_ledger_files(spark: SparkSession, path: str, platform: str) -> DataFrame:
+    """Read saved progress files (one JSON object per file, or JSON Lines) as snapshots.
+
+    A missing folder or an unreadable (corrupt) file contributes nothing; the rows
+    have the snapshot layout that ``read_ledger`` turns into keys.
+    """
+    creators_key, videos_key = LEDGER_FILE_KEYS[platform]
+    schema = f"{creators_key} array<string>, {videos_key} array<string>, _corrupt_record string"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "platform string, completed_creators array<string>, completed_videos array<string>")
+    raw = (
+        spark.read.schema(schema)
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    return raw.where(F.col("_corrupt_record").isNull()).select(
+        F.lit(platform).alias("platform"),
+        F.col(creators_key).alias("completed_creators"),
+        F.col(videos_key).alias("completed_videos"),
+    )
