@@ -347,7 +347,9 @@ def collected_comments(roster: DataFrame, pages: DataFrame, ledger: DataFrame, p
         .where(F.col("platform") == platform)
         .join(plan, "video_id")
         .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= F.col("taken"))
+        # taken never exceeds the maximum; the literal bound lets Spark cut each
+        # task's rows per video before the shuffle (a partial window group limit).
+        .where((F.col("_r") <= F.lit(MAXIMUM)) & (F.col("_r") <= F.col("taken")))
         .select(*COMMENT_ROW_COLUMNS)
     )
 

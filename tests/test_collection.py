@@ -69,3 +69,26 @@ def test_malformed_field_keeps_its_page(spark):
         (1, "me", 2, "2", "w", "", 0, 7, "N/A"),
         (1, "me", 3, "", "u", "", 0, 0, "N/A"),
     ]
+
+
+def test_collection_follows_budgets_with_nothing_saved(spark):
+    from pyspark.sql import functions as F
+
+    from crowdpulse.schemas import LEDGER_KEYS
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.01")
+    pages = spark.read.parquet(f"{base}/landed_pages.parquet")
+    roster = spark.read.parquet(f"{base}/roster.parquet")
+    nothing = spark.createDataFrame([], LEDGER_KEYS)
+    totals = {
+        (r["platform"], r["user_name"]): r["comments"]
+        for r in K.collection_totals(pages, nothing).collect()
+    }
+    names = {r["username"] for r in roster.collect()}
+    for platform in ("youtube", "tiktok"):
+        rows = K.collected_comments(roster, pages, nothing, platform)
+        got = {(platform, r["user_name"]): r["n"] for r in rows.groupBy("user_name").agg(F.count("*").alias("n")).collect()}
+        want = {k: v for k, v in totals.items() if k[0] == platform and k[1] in names and v > 0}
+        assert got == want
+        assert got
