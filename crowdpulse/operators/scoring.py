@@ -161,3 +161,20 @@ def likes_by_sentiment(labelled: DataFrame) -> DataFrame:
             F.avg("comment_likes").alias("mean_likes"),
         )
     )
+
+
+def platform_score_gap(merged: DataFrame) -> DataFrame:
+    """Creators present on both platforms and how differently the two audiences score them.
+
+    ``gap`` is the app score minus the video-site score (2 places, exact halves to
+    even); ``warmer_on`` names the platform with the higher score, or 'equal'.
+    """
+    both = merged.where((F.col("youtube_total_comments") > 0) & (F.col("tiktok_total_comments") > 0))
+    gap = round_exact(F.col("tiktok_sentiment_score") - F.col("youtube_sentiment_score"), 2)
+    return both.select(
+        "user_name",
+        "youtube_sentiment_score",
+        "tiktok_sentiment_score",
+        gap.alias("gap"),
+        F.when(gap > 0, F.lit("tiktok")).when(gap < 0, F.lit("youtube")).otherwise(F.lit("equal")).alias("warmer_on"),
+    )

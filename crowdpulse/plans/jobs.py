@@ -432,6 +432,10 @@ def rank_creators(spark, base):
     return S.rank_creators(S.merge_global_sentiment(S.summarise_platform_sentiment(labelled(spark, base))))
 
 
+def platform_score_gap(spark, base):
+    return S.platform_score_gap(S.merge_global_sentiment(S.summarise_platform_sentiment(labelled(spark, base))))
+
+
 def most_frequent_comments(spark, base):
     return P.most_frequent_comments(comments(spark, base))
 

@@ -613,6 +613,14 @@ SELECT DISTINCT platform, kind, key FROM (SELECT * FROM ledger UNION ALL SELECT
 EXPORT_COMMENT_DETAILS = f"""WITH {TT_COMMENTS}
 SELECT video_id, text, author_username, author_nickname, likes, replies, timestamp, comment_id FROM tt_comments"""
 
+PLATFORM_SCORE_GAP = f"""WITH {SUMMARY}, {MERGED}
+SELECT user_name, youtube_sentiment_score, tiktok_sentiment_score,
+       CAST(printf('%.2f', tiktok_sentiment_score - youtube_sentiment_score) AS DOUBLE) AS gap,
+       CASE WHEN CAST(printf('%.2f', tiktok_sentiment_score - youtube_sentiment_score) AS DOUBLE) > 0 THEN 'tiktok'
+            WHEN CAST(printf('%.2f', tiktok_sentiment_score - youtube_sentiment_score) AS DOUBLE) < 0 THEN 'youtube'
+            ELSE 'equal' END AS warmer_on
+FROM merged WHERE youtube_total_comments > 0 AND tiktok_total_comments > 0"""
+
 QUERIES: dict[str, str] = {
     "drop_null_rows": DROP_NULL_ROWS,
     "keep_active_creators": KEEP_ACTIVE_CREATORS,
@@ -673,4 +681,5 @@ QUERIES: dict[str, str] = {
     "update_ledger": UPDATE_LEDGER,
     "export_comment_details": EXPORT_COMMENT_DETAILS,
     "stream_platform_sentiment": SUMMARISE_PLATFORM_SENTIMENT,
+    "platform_score_gap": PLATFORM_SCORE_GAP,
 }
