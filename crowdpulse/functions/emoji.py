@@ -9,6 +9,8 @@ clusters that are each scored; this is deliberately not a Unicode grapheme.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ HAS_BASE_PATTERN = f"[{EMOJI_BASE}]"
 # Anything that is not an emoji part, blank (space, tab, LF, CR), mark, format or symbol.
 NOT_EMOJI_PATTERN = rf"[^{EMOJI_BASE}{EMOJI_JOIN}{KEYCAP} \t\n\r\p{{Mn}}\p{{Cf}}\p{{So}}]"
 
+LEXICON_TYPE = "map<string,struct<pos:double,neg:double,neu:double>>"
 # Weights of a cluster the lexicon does not know, when every cluster must count.
 UNKNOWN_WEIGHTS = (0.33, 0.33, 0.34)
 # Smallest emoji mean that may override a Neutral model answer.
@@ -62,29 +65,18 @@ def clusters(text: Column) -> Column:
 
 
 def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Column:
-    """Compile the lexicon table into a literal ``map<string, struct<pos,neg,neu>>``.
+    """Compile the lexicon table into one literal ``map<string, struct<pos,neg,neu>>``.
 
     The lexicon is a small reference table; its size is checked before it is
     pulled to the driver so that a wrong input fails loudly instead of shipping a
-    huge literal to every task.
+    huge literal to every task. The map is written as a single JSON text literal
+    that Catalyst folds once, which keeps plans small and planning fast.
     """
     rows = lexicon.select("emoji", "pos", "neg", "neu").limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         raise ValueError(f"emoji lexicon holds more than {max_entries} entries")
-    if not rows:
-        return F.create_map().cast("map<string,struct<pos:double,neg:double,neu:double>>")
-    keys = F.array(*[F.lit(r["emoji"]) for r in rows])
-    values = F.array(
-        *[
-            F.struct(
-                F.lit(r["pos"]).cast("double").alias("pos"),
-                F.lit(r["neg"]).cast("double").alias("neg"),
-                F.lit(r["neu"]).cast("double").alias("neu"),
-            )
-            for r in rows
-        ]
-    )
-    return F.map_from_arrays(keys, values)
+    entries = {r["emoji"]: {"pos": float(r["pos"]), "neg": float(r["neg"]), "neu": float(r["neu"])} for r in rows}
+    return F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), LEXICON_TYPE)
 
 
 def _lookup(lex: Column, cluster: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdpulse.functions.replies import with_parsed_reply
 from crowdpulse.operators import labelling as L
 from crowdpulse.operators.inference import infer_batches
 from crowdpulse.plans.labeller import LABEL_COLUMNS
@@ -84,10 +85,17 @@ def start_labelling_stream(
         replies_path = f"{work_dir}/replies/batch_id={batch_id}"
         infer_batches(batch, backend).write.mode("overwrite").parquet(replies_path)
         replies = s.read.parquet(replies_path).select("batch_id", "n", "response")
-        answers = L.parse_responses(replies).select("batch_id", "slot", "label")
-        rows = batch.select("batch_id", F.inline("rows"))
-        base = [c for c in rows.columns if c not in ("batch_id", "slot")]
-        answered = rows.join(answers, ["batch_id", "slot"], "left").select(
+        labels = with_parsed_reply(replies, F.col("response"), F.col("n"), "_labels", "_status").select(
+            "batch_id", "_labels"
+        )
+        # A micro-batch holds at most commit_rows / 20 prompts, so its labels are broadcast
+        # and each row reads its label by slot: no shuffle.
+        joined = batch.select("batch_id", "rows").join(F.broadcast(labels), "batch_id", "left")
+        rows = joined.select(
+            F.inline(F.transform("rows", lambda r: r.withField("label", F.get(F.col("_labels"), r["slot"]))))
+        )
+        base = [c for c in rows.columns if c not in ("slot", "label")]
+        answered = rows.select(
             *base,
             F.coalesce(F.col("label"), F.lit("Neutral")).alias("predicted_sentiment"),
             F.lit(1.0).alias("confidence"),
