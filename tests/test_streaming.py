@@ -102,3 +102,20 @@ def test_labelling_resumes_after_first_commit(spark, work):
     assert again.count() == 250
     positives = labels.where(F.col("predicted_sentiment") == "Positive").count()
     assert positives == sum(1 for i in range(250) if i % 3)
+
+
+def test_stream_labels_equal_batch_labels(spark, work):
+    from crowdpulse.plans.labeller import label_comments
+
+    base = data_dir("sf0.001")
+    comments = read_comment_exports(
+        spark.read.parquet(f"{base}/youtube_comments.parquet"), spark.read.parquet(f"{base}/tiktok_comments.parquet")
+    )
+    with_ids = assign_ids(comments)
+    lex = lexicon_map(spark.read.parquet(f"{base}/emoji_lexicon.parquet"))
+    terms = {r["term"]: r["polarity"] for r in spark.read.parquet(f"{base}/glossary.parquet").collect()}
+    backend = GlossaryBackend(terms)
+    batch = label_comments(with_ids, lex, backend)
+    streamed = labelling.label_incrementally(with_ids, lex, backend, work, commit_rows=400)
+    cols = batch.columns
+    assert bag(streamed.select(*cols).collect()) == bag(batch.collect())
