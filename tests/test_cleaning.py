@@ -81,3 +81,14 @@ def test_ids_split_huge_groups(spark):
     df = spark.range(2500).select(F.lit("same").alias("v"))
     got = sorted(r["occurrence"] for r in with_occurrence(df, chunk_rows=1000).collect())
     assert got == list(range(1, 2501))
+
+
+def test_cap_is_uniform_over_subsets(spark):
+    # 1200 creators with the same four texts: each creator's draw is independent,
+    # so each of the six 2-subsets should be picked by about 200 creators.
+    rows = [(f"creator{c}", t) for c in range(1200) for t in ("a", "b", "c", "d")]
+    df = _comments(spark, rows)
+    picks = C.cap_per_creator(df, n=2).groupBy("user_name").agg(F.sort_array(F.collect_list("comment")).alias("s"))
+    counts = Counter(tuple(r["s"]) for r in picks.collect())
+    assert len(counts) == 6
+    assert all(140 <= v <= 260 for v in counts.values()), counts
