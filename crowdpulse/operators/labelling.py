@@ -18,6 +18,7 @@ from crowdpulse.functions import emoji as E
 from crowdpulse.functions.glossary import with_glossary_label
 from crowdpulse.functions.replies import keyword_label, with_parsed_reply
 from crowdpulse.functions.text import is_blank
+from crowdpulse.operators.ranking import row_number_by_digest
 
 EMOJI_SOURCE = "emoji_lexicon"
 BLANK_SOURCE = "empty"
@@ -26,8 +27,7 @@ BOOST_SOURCE = "hf_llm_batch+emoji_override"
 GLOSSARY_SOURCE = "glossary"
 PROMPT_SIZE = 20
 # Hash buckets that model-route comments are spread over before being cut into
-# prompts. Each bucket is numbered by one task, so size it to the data: about one
-# bucket per million model-route rows. At most one prompt per bucket is short.
+# prompts; at most one prompt per bucket is short.
 BUCKETS = 64
 
 
@@ -99,10 +99,12 @@ def assign_batches(model_rows: DataFrame, buckets: int = BUCKETS, size: int = PR
     Rows are spread over ``buckets`` hash buckets of their id per platform and
     numbered by id inside a bucket, so batches and slots depend only on the ids
     and the bucket count: a rerun builds the same prompts whatever the layout.
+    The numbering is distributed (see ``ranking.row_number_by_digest``), so a
+    bucket may hold any number of rows; the bucket count only bounds the short prompts.
     """
-    bucket = F.pmod(F.xxhash64("comment_id"), F.lit(buckets))
-    w = Window.partitionBy("platform", "_bucket").orderBy("comment_id")
-    numbered = model_rows.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(w) - 1)
+    bucketed = model_rows.withColumn("_bucket", F.pmod(F.xxhash64("comment_id"), F.lit(buckets)))
+    numbered = row_number_by_digest(bucketed, ["platform", "_bucket"], "comment_id", "_r")
+    numbered = numbered.withColumn("_r", F.col("_r") - 1)
     batch_no = F.floor(F.col("_r") / size)
     return numbered.select(
         *model_rows.columns,

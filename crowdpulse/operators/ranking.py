@@ -1,9 +1,12 @@
-"""Global ranking without gathering a whole table in one task.
+"""Row numbers over large ordered groups without gathering a group in one task.
 
-A ``row_number()`` over an unpartitioned window moves every row to one task.
-Instead the rows are range-partitioned on the sort key, numbered inside each
-range, and shifted by the row counts of the ranges before them; only the
-per-range counts (one row per partition) are combined on one task.
+``row_number()`` over a window moves each whole group (or, without a partition,
+the whole table) to one task. Instead a group is cut into ordered slices by a
+deterministic expression of the order key, each slice is numbered by a window
+partitioned by (group, slice), and every slice is shifted by the sizes of the
+group's earlier slices. The slice sizes are one small aggregate that is
+broadcast back. The slicing is a pure function of the row, so the two uses of
+the input (sizes and numbering) always agree on it.
 """
 
 from __future__ import annotations
@@ -11,30 +14,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Slices per group for keys that are uniform hex digests: the first two hex digits.
+HEX_SLICES = 256
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """``df`` with a 1-based position ``name`` in the total order ``order`` (no ties)."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+
+def _number_slices(df: DataFrame, group: list[str], slice_col: str, order: list[Column], name: str) -> DataFrame:
+    local = df.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group, slice_col).orderBy(*order))
     )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
+    sizes = local.groupBy(*group, slice_col).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, slice_col, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_part")
+        local.join(F.broadcast(offsets), [*group, slice_col])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+        .drop("_local", "_offset", slice_col)
     )
 
 
+def row_number_by_digest(df: DataFrame, group: list[str], digest: str, name: str) -> DataFrame:
+    """1-based position of each row in its group ordered by ``digest`` (a unique hex string).
+
+    Hex digests are uniform, so slicing by their first two digits splits every
+    group into up to 256 ordered slices of similar size. The size table has at most
+    256 rows per group.
+    """
+    sliced = df.withColumn("_slice", F.substring(F.col(digest), 1, 2))
+    return _number_slices(sliced, group, "_slice", [F.col(digest)], name)
+
+
+def global_rank(
+    df: DataFrame, score: str, tie: str, name: str = "rank", descending: bool = True, slices: int = 64
+) -> DataFrame:
+    """1-based position of each row ordered by ``score`` (descending by default), then ``tie``.
+
+    Slice bounds are approximate quantiles of the score, computed once and used
+    as literals, so the slicing is the same in both uses of the input. Rows with
+    an equal score always share a slice.
+    """
+    key = -F.col(score) if descending else F.col(score)
+    keyed = df.withColumn("_key", key)
+    probs = [i / slices for i in range(1, slices)]
+    bounds = sorted(set(b for b in keyed.approxQuantile("_key", probs, 0.001) if b is not None))
+    slice_of = F.lit(0)
+    for b in bounds:
+        slice_of = slice_of + F.when(F.col("_key") > F.lit(b), 1).otherwise(0)
+    sliced = keyed.withColumn("_slice", F.when(F.col("_key").isNull(), F.lit(len(bounds) + 1)).otherwise(slice_of))
+    order = [F.col("_key").asc_nulls_last(), F.col(tie).asc()]
+    return _number_slices(sliced, [], "_slice", order, name).drop("_key")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.numeric import round_exact, round_rint
-from crowdpulse.operators.ranking import global_rank
+from crowdpulse.operators.ranking import global_rank, top_k
 from crowdpulse.schemas import SUMMARY_MEASURES
 
 LABEL_VALUES = {"Positive": 1, "Neutral": 0, "Negative": -1}
@@ -106,12 +106,11 @@ def merge_global_sentiment(summary: DataFrame) -> DataFrame:
 
 def rank_creators(merged: DataFrame, k: int | None = None) -> DataFrame:
     """Creators by global score, best first, ties by name; optionally only the top ``k``."""
-    order = [F.desc("global_score"), F.asc("user_name")]
     scores = merged.select("user_name", "global_score")
     if k is not None:
-        head = scores.orderBy(*order).limit(k)
-        return global_rank(head, order, partitions=1).orderBy("rank")
-    return global_rank(scores, order).orderBy("rank")
+        head = top_k(scores, [F.desc("global_score"), F.asc("user_name")], k)
+        return head.withColumn("rank", F.col("rank").cast("bigint")).orderBy("rank")
+    return global_rank(scores, "global_score", "user_name").orderBy("rank")
 
 
 def label_distribution(labelled: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def test_no_python_and_no_global_window(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
     for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line) and "_part" not in line:
+        # The only unpartitioned window allowed runs over the slice-size table (one row per slice).
+        if re.search(r"\bWindow \[", line) and "_size" not in line:
             # Window [functions], [partition spec], [order spec]: the partition spec is never empty.
             assert not re.search(r"\], \[\], \[", line), line
 
