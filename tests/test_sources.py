@@ -62,3 +62,18 @@ def test_ledger_files(spark):
     keys = sorted(tuple(r) for r in read_ledger(snapshots).collect())
     assert keys == [("youtube", "creator", "UC1"), ("youtube", "creator", "UC2"), ("youtube", "video", "v1")]
     assert read_ledger_files(spark, os.path.join(folder, "missing"), "tiktok").count() == 0
+
+
+def test_json_export_keeps_non_ascii(spark):
+    from crowdpulse.plans import jobs
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    back = jobs.export_comment_details(spark, base)
+    assert back.count() == jobs.tiktok_comment_details(spark, base).count()
+    root = spark.conf.get("spark.checkpoint.dir")
+    folders = [os.path.join(root, d) for d in os.listdir(root) if d.startswith("comment-details-json-")]
+    newest = max(folders, key=os.path.getmtime)
+    text = "".join(open(os.path.join(newest, f), encoding="utf-8").read() for f in os.listdir(newest) if f.endswith(".json"))
+    assert "\\u" not in text
+    assert any(ord(ch) > 0x7F for ch in text)

@@ -119,3 +119,30 @@ def test_stream_labels_equal_batch_labels(spark, work):
     streamed = labelling.label_incrementally(with_ids, lex, backend, work, commit_rows=400)
     cols = batch.columns
     assert bag(streamed.select(*cols).collect()) == bag(batch.collect())
+
+
+def test_ingest_resumes_by_whole_creators(spark, work):
+    from crowdpulse.operators import collection as K
+    from crowdpulse.schemas import LEDGER_KEYS
+    from crowdpulse.streaming import ingest
+
+    base = data_dir("sf0.001")
+    pages = spark.read.parquet(f"{base}/landed_pages.parquet")
+    roster = spark.read.parquet(f"{base}/roster.parquet")
+    nothing = spark.createDataFrame([], LEDGER_KEYS)
+    ingest.stage_work(roster, pages, work, creators_per_batch=3)
+    query = ingest.start_ingest_stream(spark, roster, pages, nothing, work, available_now=False)
+    try:
+        deadline = time.time() + 180
+        while not any(p["numInputRows"] > 0 for p in query.recentProgress) and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    resumed = ingest.ingest_incrementally(roster, pages, nothing, work, creators_per_batch=3)
+    want = K.collected_comments(roster, pages, nothing, "youtube").unionByName(
+        K.collected_comments(roster, pages, nothing, "tiktok")
+    )
+    assert want.count() > 0
+    assert bag(resumed.collect()) == bag(want.collect())
+    saved = spark.read.schema(LEDGER_KEYS).parquet(f"{work}/ledger")
+    assert saved.count() == saved.distinct().count()
