@@ -8,10 +8,11 @@ number). The stop rules are monotone, so prefix sums reproduce them exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.text import one_line
+from crowdpulse.operators.ranking import row_number_in_slices
 from crowdpulse.sources import landed
 
 PER_VIDEO = 100
@@ -104,8 +105,12 @@ def order_videos(pages: DataFrame) -> DataFrame:
         F.struct(F.col("page_id").alias("a"), F.lit(0).cast("long").alias("b"), F.col("pos").cast("long").alias("c")).alias("_at"),
     )
     first = yt.unionByName(tt).groupBy("platform", "user_name", "video_id").agg(F.min("_at").alias("_at"))
-    w = Window.partitionBy("platform", "user_name").orderBy("_at", "video_id")
-    return first.select("platform", "user_name", "video_id", F.row_number().over(w).cast("int").alias("video_no"))
+    # Numbered per listing page (the leading order key), so a creator with a huge
+    # listing is spread over many tasks; pages are shifted by earlier pages' sizes.
+    numbered = row_number_in_slices(
+        first.withColumn("_page", F.col("_at.a")), ["platform", "user_name"], "_page", [F.col("_at"), F.col("video_id")], "_no"
+    )
+    return numbered.select("platform", "user_name", "video_id", F.col("_no").cast("int").alias("video_no"))
 
 
 def video_availability(pages: DataFrame) -> DataFrame:
@@ -131,6 +136,25 @@ def _budget_input(pages: DataFrame, ledger: DataFrame, platform: str) -> DataFra
     )
 
 
+def _with_priors(videos: DataFrame, amount: Column, page_size: int) -> DataFrame:
+    """Add ``_n`` (= amount), ``_prior`` (sum of ``_n`` over the creator's earlier videos)
+    and ``_prior_pages`` (sum over videos of earlier listing pages of ``page_size``).
+
+    Prefix sums run inside each listing page (at most ``page_size`` videos per
+    window) and are shifted by the page totals of earlier pages, so a creator with
+    a long listing is never summed by one task over all its videos.
+    """
+    staged = videos.withColumn("_n", amount).withColumn(
+        "_page", F.floor((F.col("video_no") - 1) / page_size).cast("bigint")
+    )
+    in_page = Window.partitionBy("user_name", "_page").orderBy("video_no").rowsBetween(_before, -1)
+    local = staged.withColumn("_local", F.coalesce(F.sum("_n").over(in_page), F.lit(0)))
+    pages = staged.groupBy("user_name", "_page").agg(F.sum("_n").alias("_page_total"))
+    earlier = Window.partitionBy("user_name").orderBy("_page").rowsBetween(_before, -1)
+    offsets = pages.select("user_name", "_page", F.coalesce(F.sum("_page_total").over(earlier), F.lit(0)).alias("_prior_pages"))
+    return local.join(offsets, ["user_name", "_page"]).withColumn("_prior", F.col("_prior_pages") + F.col("_local"))
+
+
 def youtube_take(
     videos: DataFrame,
     per_video: int = PER_VIDEO,
@@ -144,15 +168,7 @@ def youtube_take(
     comments are reached (tested only between pages), never passing ``maximum``;
     a video gives at most ``per_video`` comments.
     """
-    n = F.least(F.col("avail"), F.lit(per_video))
-    by_video = Window.partitionBy("user_name").orderBy("video_no").rowsBetween(_before, -1)
-    by_page = Window.partitionBy("user_name").orderBy("_page").rangeBetween(_before, -1)
-    staged = videos.withColumn("_n", n).withColumn("_page", F.floor((F.col("video_no") - 1) / page_size))
-    staged = staged.select(
-        "*",
-        F.coalesce(F.sum("_n").over(by_video), F.lit(0)).alias("_prior"),
-        F.coalesce(F.sum("_n").over(by_page), F.lit(0)).alias("_prior_pages"),
-    )
+    staged = _with_priors(videos, F.least(F.col("avail"), F.lit(per_video)), page_size)
     return staged.where((F.col("_prior_pages") < minimum) & (F.col("_prior") < maximum)).select(
         "user_name",
         "video_id",
@@ -170,8 +186,7 @@ def tiktok_take(
     Videos are taken until ``maximum`` comments, or until both ``target_videos``
     videos and ``minimum`` comments are reached; there is no per-video cap.
     """
-    w = Window.partitionBy("user_name").orderBy("video_no").rowsBetween(_before, -1)
-    staged = videos.withColumn("_prior", F.coalesce(F.sum("avail").over(w), F.lit(0)))
+    staged = _with_priors(videos, F.col("avail"), VIDEOS_PER_PAGE)
     keep = (F.col("_prior") < maximum) & ~((F.col("video_no") > target_videos) & (F.col("_prior") >= minimum))
     return staged.where(keep).select(
         "user_name",

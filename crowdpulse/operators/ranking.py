@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 HEX_SLICES = 256
 
 
-def _number_slices(df: DataFrame, group: list[str], slice_col: str, order: list[Column], name: str) -> DataFrame:
+def _number_slices(
+    df: DataFrame, group: list[str], slice_col: str, order: list[Column], name: str, broadcast: bool = True
+) -> DataFrame:
     local = df.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, slice_col).orderBy(*order))
     )
     sizes = local.groupBy(*group, slice_col).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*group).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, slice_col, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = F.broadcast(offsets) if broadcast else offsets
     return (
-        local.join(F.broadcast(offsets), [*group, slice_col])
+        local.join(offsets, [*group, slice_col])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_local", "_offset", slice_col)
     )
@@ -64,6 +67,15 @@ def global_rank(
     return _number_slices(sliced, [], "_slice", order, name).drop("_key")
 
 
+def row_number_in_slices(df: DataFrame, group: list[str], slice_col: str, order: list[Column], name: str) -> DataFrame:
+    """1-based position in ``group`` by ``order``, where ``slice_col`` is the leading order key.
+
+    Each slice is numbered on its own; the slice-size table (one row per group and
+    slice) is joined back without forcing a broadcast, as its size follows the data.
+    """
+    return _number_slices(df, group, slice_col, order, name, broadcast=False)
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

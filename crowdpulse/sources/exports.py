@@ -97,6 +97,8 @@ __all__ = [
     "read_labelled",
     "read_comment_csv",
     "write_comment_csv",
+    "append_comments",
+    "preview_rows",
 ]
 
 
