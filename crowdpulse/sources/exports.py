@@ -117,3 +117,23 @@ def append_comments(df: DataFrame, path: str) -> None:
 def preview_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in a stable order (a per-task top-n, then one small merge)."""
     return df.orderBy(*order).limit(n)
+
+
+SUMMARY_CSV_SCHEMA = (
+    "user_name string, total_comments bigint, positive_count bigint, positive_pct double, "
+    "negative_count bigint, negative_pct double, neutral_count bigint, neutral_pct double, "
+    "sentiment_score double"
+)
+
+
+def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored per-platform summary (CSV with a header) with its typed schema.
+
+    Older summaries name the creator column ``username``; it is read as ``user_name``
+    so that the two platforms join by the same key.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    key = "username" if "username" in header and "user_name" not in header else "user_name"
+    schema = SUMMARY_CSV_SCHEMA.replace("user_name string", f"{key} string", 1)
+    df = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return df.withColumnRenamed(key, "user_name")

@@ -77,3 +77,14 @@ def test_json_export_keeps_non_ascii(spark):
     text = "".join(open(os.path.join(newest, f), encoding="utf-8").read() for f in os.listdir(newest) if f.endswith(".json"))
     assert "\\u" not in text
     assert any(ord(ch) > 0x7F for ch in text)
+
+
+def test_summary_csv_with_old_key(spark):
+    folder = tempfile.mkdtemp(prefix="crowdpulse-summary-")
+    # A made-up summary row for the test.
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write("username,total_comments,positive_count,positive_pct,negative_count,negative_pct,"
+                "neutral_count,neutral_pct,sentiment_score\n")
+        f.write("karim,4,2,50.0,1,25.0,1,25.0,28.75\n")
+    row = exports.read_summary_csv(spark, folder).first()
+    assert row["user_name"] == "karim" and row["total_comments"] == 4 and row["sentiment_score"] == 28.75
