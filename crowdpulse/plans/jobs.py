@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crowdpulse.functions.emoji import lexicon_map
 from crowdpulse.functions.glossary import glossary_map
-from crowdpulse.functions.text import one_line, preview, tiktok_profile_url, video_id_from_url
+from crowdpulse.functions.text import null_if_missing, one_line, preview, tiktok_profile_url, video_id_from_url
 from crowdpulse.operators import cleaning as C
 from crowdpulse.operators import collection as K
 from crowdpulse.operators import labelling as L
@@ -461,7 +461,7 @@ def label_comments(spark, base):
 def audience_leaderboard(spark, base):
     """Clean both exports, label them, summarise per platform, merge and rank creators."""
     cleaned = _stored(spark, C.clean_comment_export(raw_comments(spark, base)), "cleaned")
-    cleaned = cleaned.withColumn("comment", exports.null_if_missing(F.col("comment")))
+    cleaned = cleaned.withColumn("comment", null_if_missing(F.col("comment")))
     with_ids = assign_ids(cleaned)
     backend = GlossaryBackend(glossary_terms(spark, base))
     labels = hybrid_labels(with_ids, lexicon(spark, base), backend, store_replies=lambda r: _stored(spark, r, "replies"))
