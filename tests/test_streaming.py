@@ -60,15 +60,18 @@ def test_intake_stream_resumes(spark, work):
     os.makedirs(source)
     os.makedirs(staging)
     base = data_dir("odd")
-    yt = _split(os.path.join(base, "youtube_comments.parquet"), staging, "youtube_comments", 2)
-    tt = _split(os.path.join(base, "tiktok_comments.parquet"), staging, "tiktok_comments", 2)
+    yt = _split(os.path.join(base, "youtube_comments.parquet"), staging, "youtube_comments", 3)
+    tt = _split(os.path.join(base, "tiktok_comments.parquet"), staging, "tiktok_comments", 3)
     shutil.copy(yt[0], source)
     shutil.copy(tt[0], source)
     args = (spark, source, f"{work}/table", f"{work}/ckpt")
-    intake.start_intake_stream(*args).awaitTermination()
-    shutil.copy(yt[1], source)
-    shutil.copy(tt[1], source)
-    intake.start_intake_stream(*args).awaitTermination()
+    # One file per micro-batch and a cumulative count table after every second batch.
+    options = {"max_files_per_trigger": 1, "compact_every": 2}
+    intake.start_intake_stream(*args, **options).awaitTermination()
+    for f in yt[1:] + tt[1:]:
+        shutil.copy(f, source)
+    intake.start_intake_stream(*args, **options).awaitTermination()
+    assert os.path.isdir(f"{work}/table/totals/batch_id=1")
     got = intake.read_intake(spark, f"{work}/table")
     whole = read_comment_exports(
         spark.read.parquet(os.path.join(base, "youtube_comments.parquet")),
