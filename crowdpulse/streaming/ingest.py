@@ -4,9 +4,10 @@ The work items are (platform, creator) pairs, staged once as small files of
 ``creators_per_batch`` items. A file stream feeds one file per micro-batch; the
 micro-batch collects exactly those creators from the stored pages (a batch job
 over the full page table, filtered by a broadcast of the bounded item list),
-writes their comment rows under its batch id with overwrite, then appends the
-finished creators and videos to the ledger. A stop loses at most the running
-micro-batch, which the rerun repeats idempotently.
+writes their comment rows under its batch id with overwrite, then writes the
+creators and videos it finished as that batch's ledger addition. A batch reads
+the ledger as of the batches before it, so a retried batch sees the same
+progress, recomputes the same rows and overwrites its own output and addition.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.operators import collection as K
 from crowdpulse.schemas import LEDGER_KEYS
-from crowdpulse.sources.ledger import append_new_keys
-from crowdpulse.streaming.common import batch_folders, committed, exists
+from crowdpulse.streaming.common import batch_folders, committed
 
 CREATORS_PER_BATCH = 64
 ITEM_SCHEMA = "platform string, user_name string"
@@ -47,8 +47,10 @@ def start_ingest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     ledger_dir = f"{work_dir}/ledger"
-    if not exists(spark, ledger_dir):
-        append_new_keys(spark, saved_ledger, ledger_dir)
+    if not committed(spark, f"{ledger_dir}/batch_id=-1"):
+        saved_ledger.select("platform", "kind", "key").distinct().write.mode("overwrite").parquet(
+            f"{ledger_dir}/batch_id=-1"
+        )
     items = spark.readStream.schema(ITEM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/items")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -59,20 +61,33 @@ def start_ingest_stream(
         their_roster = roster.join(
             F.broadcast(batch.select(F.col("user_name").alias("username")).distinct()), "username", "left_semi"
         )
-        ledger = s.read.schema(LEDGER_KEYS).parquet(ledger_dir)
+        ledger = ledger_before(s, ledger_dir, batch_id)
         parts = []
         for platform in ("youtube", "tiktok"):
             mine = their_pages.where(F.col("platform") == platform)
             parts.append(K.collected_comments(their_roster, mine, ledger, platform))
         out = parts[0].unionByName(parts[1])
         out.write.mode("overwrite").parquet(f"{work_dir}/comments/batch_id={batch_id}")
-        append_new_keys(s, K.finished_keys(their_pages, ledger), ledger_dir)
+        added = K.finished_keys(their_pages, ledger).join(ledger, ["platform", "kind", "key"], "left_anti")
+        added.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
 
     writer = items.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def ledger_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
+    """Saved progress plus the additions of every committed batch before ``batch_id``."""
+    ids = [b for b in batch_folders(spark, ledger_dir) if b < batch_id]
+    paths = [f"{ledger_dir}/batch_id={b}" for b in ids]
+    return spark.read.schema(LEDGER_KEYS).parquet(*paths).distinct()
+
+
+def read_ledger_keys(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The ledger after every committed batch."""
+    return ledger_before(spark, f"{work_dir}/ledger", 1 << 62)
+
+
 def read_collected(spark: SparkSession, work_dir: str) -> DataFrame:
     ids = batch_folders(spark, f"{work_dir}/comments")
     return spark.read.parquet(*[f"{work_dir}/comments/batch_id={b}" for b in ids])

@@ -142,10 +142,24 @@ def test_ingest_resumes_by_whole_creators(spark, work):
     finally:
         query.stop()
     resumed = ingest.ingest_incrementally(roster, pages, nothing, work, creators_per_batch=3)
+    # A retry of batch 0 reads the ledger as of the batches before it (nothing yet) and
+    # recomputes exactly the rows batch 0 committed, although its keys are now saved.
+    first = spark.read.parquet(f"{work}/comments/batch_id=0")
+    items = spark.read.parquet(f"{work}/items").collect()
+    done = spark.read.parquet(f"{work}/comments/batch_id=0").select("platform", "user_name").distinct().collect()
+    before = ingest.ledger_before(spark, f"{work}/ledger", 0)
+    assert before.count() == 0
+    redo = K.collected_comments(roster, pages, before, "youtube").unionByName(
+        K.collected_comments(roster, pages, before, "tiktok")
+    )
+    batch0 = {(r["platform"], r["user_name"]) for r in done}
+    assert batch0 <= {(r["platform"], r["user_name"]) for r in items}
+    redone = [r for r in redo.collect() if (r["platform"], r["user_name"]) in batch0]
+    assert bag(redone) == bag(first.collect())
     want = K.collected_comments(roster, pages, nothing, "youtube").unionByName(
         K.collected_comments(roster, pages, nothing, "tiktok")
     )
     assert want.count() > 0
     assert bag(resumed.collect()) == bag(want.collect())
-    saved = spark.read.schema(LEDGER_KEYS).parquet(f"{work}/ledger")
-    assert saved.count() == saved.distinct().count()
+    saved = ingest.read_ledger_keys(spark, work)
+    assert saved.count() == saved.distinct().count() > 0
