@@ -36,14 +36,16 @@ def _loaded(backend) -> Callable:
     return fn
 
 
-def infer_batches(prompts: DataFrame, backend, partitions: int | None = None) -> DataFrame:
-    """One raw reply per prompt: (batch_id, n, prompt, response).
+def infer_batches(prompts: DataFrame, backend, partitions: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One raw reply per prompt: (batch_id, n, prompt, response) plus the ``carry`` columns.
 
     ``partitions`` spreads prompts over that many tasks (for instance the number of
-    GPUs); by default the input's partitioning is kept.
+    GPUs); by default the input's partitioning is kept. ``carry`` columns pass
+    through unchanged, so the rows a prompt labels can travel with its reply.
     """
     ship_package(prompts.sparkSession)
-    source = prompts.select("batch_id", "n", "prompt", "texts")
+    source = prompts.select("batch_id", "n", "prompt", "texts", *carry)
+    extra = "".join(f", {f.name} {f.dataType.simpleString()}" for f in source.schema.fields if f.name in carry)
     if partitions:
         source = source.repartition(partitions, "batch_id")
 
@@ -54,11 +56,12 @@ def infer_batches(prompts: DataFrame, backend, partitions: int | None = None) ->
                 continue
             texts = [list(t) if t is not None else [] for t in pdf["texts"]]
             replies = generate(list(pdf["prompt"]), texts)
-            yield pd.DataFrame(
-                {"batch_id": pdf["batch_id"], "n": pdf["n"], "prompt": pdf["prompt"], "response": replies}
-            )
+            out = {"batch_id": pdf["batch_id"], "n": pdf["n"], "prompt": pdf["prompt"], "response": replies}
+            for name in carry:
+                out[name] = pdf[name]
+            yield pd.DataFrame(out)
 
-    return source.mapInPandas(run, REPLY_SCHEMA)
+    return source.mapInPandas(run, REPLY_SCHEMA + extra)
 
 
 class GlossaryBackend:

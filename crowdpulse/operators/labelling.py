@@ -116,28 +116,51 @@ def assign_batches(model_rows: DataFrame, buckets: int = BUCKETS, size: int = PR
 
 
 def prompt_batches(batched: DataFrame, text_col: str = "comment") -> DataFrame:
-    """One row per batch: batch_id, n, the user message and the texts in slot order.
+    """One row per batch: batch_id, n, the user message, the texts in slot order and the rows.
 
     The message is ``Comments:`` then one ``<slot>: "<text>"`` line per slot; texts
-    go in as stored, without escaping. A batch holds at most 20 rows, so gathering
-    it is bounded.
+    go in as stored, without escaping. ``rows`` holds each slot's full row, so the
+    answers can be attached by slot later without a join. A batch holds at most 20
+    rows, so gathering it is bounded.
     """
+    fields = [c for c in batched.columns if c not in ("batch_id", "slot")]
     grouped = batched.groupBy("batch_id").agg(
         F.count(F.lit(1)).cast("int").alias("n"),
-        F.sort_array(F.collect_list(F.struct(F.col("slot"), F.col(text_col).alias("text")))).alias("_items"),
+        F.sort_array(F.collect_list(F.struct("slot", *fields))).alias("rows"),
     )
     lines = F.transform(
-        "_items",
-        lambda x: F.concat(F.lit("\n"), x["slot"].cast("string"), F.lit(': "'), x["text"], F.lit('"')),
+        "rows",
+        lambda x: F.concat(F.lit("\n"), x["slot"].cast("string"), F.lit(': "'), x[text_col], F.lit('"')),
     )
     return grouped.select(
         "batch_id",
         "n",
         F.concat(F.lit("Comments:"), F.array_join(lines, "")).alias("prompt"),
-        F.transform("_items", lambda x: x["text"]).alias("texts"),
+        F.transform("rows", lambda x: x[text_col]).alias("texts"),
+        "rows",
     )
 
 
+def labels_from_replies(replies: DataFrame, lexicon: Column) -> DataFrame:
+    """Label the rows carried with each reply: parse it, attach labels by slot, apply the boost.
+
+    Every model answer starts at confidence 1.0 with source ``hf_llm_batch``; a slot
+    the reply does not label stays Neutral.
+    """
+    parsed = with_parsed_reply(replies.select("n", "response", "rows"), F.col("response"), F.col("n"), "_labels", "_status")
+    rows = parsed.select(
+        F.inline(F.transform("rows", lambda r: r.withField("_label", F.get(F.col("_labels"), r["slot"]))))
+    )
+    fields = [c for c in rows.columns if c not in ("slot", "_label")]
+    answered = rows.select(
+        *fields,
+        F.coalesce(F.col("_label"), F.lit("Neutral")).alias("predicted_sentiment"),
+        F.lit(1.0).alias("confidence"),
+        F.lit(MODEL_SOURCE).alias("prediction_source"),
+    )
+    return emoji_boost(answered, lexicon)
+
+
 def build_prompts(batched: DataFrame, text_col: str = "comment") -> DataFrame:
     return prompt_batches(batched, text_col).select("batch_id", "n", "prompt")
 

@@ -22,9 +22,9 @@ def label_routed(
     """Label rows that carry ``comment_id`` and ``route`` (from ``route_comments``).
 
     ``store_replies`` receives a table and returns it stored (for example
-    ``DataFrame.checkpoint``). It is applied to the batch assignment and to the
-    replies, so the model is never called twice for a prompt and the rows are
-    numbered once.
+    ``DataFrame.checkpoint``). It is applied to the prompts and to the replies, so
+    the rows are numbered once and the model is never called twice for a prompt.
+    Each reply carries the rows of its prompt, so labels attach by slot without a join.
     Returns the input columns (without ``route``) plus the three label columns,
     one row per input row.
     """
@@ -34,20 +34,13 @@ def label_routed(
 
     model_rows = routed.where(F.col("route") == "model").select(*base)
     batched = L.assign_batches(model_rows, buckets)
-    if store_replies is not None:
-        batched = store_replies(batched)
     prompts = L.prompt_batches(batched)
-    replies = infer_batches(prompts, backend, partitions)
+    if store_replies is not None:
+        prompts = store_replies(prompts)
+    replies = infer_batches(prompts, backend, partitions, carry=("rows",))
     if store_replies is not None:
         replies = store_replies(replies)
-    answers = L.parse_responses(replies.select("batch_id", "n", "response"))
-    answered = batched.join(answers.select("batch_id", "slot", "label"), ["batch_id", "slot"], "left").select(
-        *base,
-        F.coalesce(F.col("label"), F.lit("Neutral")).alias("predicted_sentiment"),
-        F.lit(1.0).alias("confidence"),
-        F.lit(L.MODEL_SOURCE).alias("prediction_source"),
-    )
-    model = L.emoji_boost(answered, lexicon)
+    model = L.labels_from_replies(replies, lexicon)
     return emoji.unionByName(blank).unionByName(model)
 
 

@@ -15,18 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdpulse.functions.replies import with_parsed_reply
 from crowdpulse.operators import labelling as L
 from crowdpulse.operators.inference import infer_batches
 from crowdpulse.plans.labeller import LABEL_COLUMNS
 from crowdpulse.streaming.common import batch_folders, committed
 
 COMMIT_ROWS = 100
-PROMPT_SCHEMA = (
-    "batch_id string, n int, prompt string, texts array<string>, "
-    "rows array<struct<slot:int,comment_id:string,platform:string,user_name:string,"
-    "comment:string,comment_likes:bigint>>"
-)
 
 
 def stage(
@@ -52,13 +46,9 @@ def stage(
     direct.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id=-1")
     batched = L.assign_batches(routed.where(F.col("route") == "model").select(*base), buckets)
     prompts = L.prompt_batches(batched)
-    rows = batched.groupBy("batch_id").agg(
-        F.sort_array(F.collect_list(F.struct("slot", *base))).alias("rows")
-    )
     per_file = max(1, commit_rows // L.PROMPT_SIZE)
     (
-        prompts.join(rows, "batch_id")
-        .repartitionByRange("batch_id")
+        prompts.repartitionByRange("batch_id")
         .sortWithinPartitions("batch_id")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", per_file)
@@ -74,8 +64,10 @@ def start_labelling_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Label the staged prompts one file (about ``commit_rows`` comments) per micro-batch."""
+    # The staged prompts carry the input's own row layout; their schema is read from the stage.
+    schema = spark.read.parquet(f"{work_dir}/stage/prompts").schema
     prompts = (
-        spark.readStream.schema(PROMPT_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
         .parquet(f"{work_dir}/stage/prompts")
     )
@@ -83,25 +75,9 @@ def start_labelling_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         replies_path = f"{work_dir}/replies/batch_id={batch_id}"
-        infer_batches(batch, backend).write.mode("overwrite").parquet(replies_path)
-        replies = s.read.parquet(replies_path).select("batch_id", "n", "response")
-        labels = with_parsed_reply(replies, F.col("response"), F.col("n"), "_labels", "_status").select(
-            "batch_id", "_labels"
-        )
-        # A micro-batch holds at most commit_rows / 20 prompts, so its labels are broadcast
-        # and each row reads its label by slot: no shuffle.
-        joined = batch.select("batch_id", "rows").join(F.broadcast(labels), "batch_id", "left")
-        rows = joined.select(
-            F.inline(F.transform("rows", lambda r: r.withField("label", F.get(F.col("_labels"), r["slot"]))))
-        )
-        base = [c for c in rows.columns if c not in ("slot", "label")]
-        answered = rows.select(
-            *base,
-            F.coalesce(F.col("label"), F.lit("Neutral")).alias("predicted_sentiment"),
-            F.lit(1.0).alias("confidence"),
-            F.lit(L.MODEL_SOURCE).alias("prediction_source"),
-        )
-        L.emoji_boost(answered, lexicon).write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id={batch_id}")
+        infer_batches(batch, backend, carry=("rows",)).write.mode("overwrite").parquet(replies_path)
+        labels = L.labels_from_replies(s.read.parquet(replies_path), lexicon)
+        labels.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id={batch_id}")
 
     writer = prompts.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
