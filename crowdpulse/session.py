@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process on this machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session for development and tests, with AQE on and the UI off."""
     return (
@@ -37,8 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder that every executor can reach"
             )
@@ -52,7 +57,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if is_local(spark) and ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path
 
@@ -68,14 +73,14 @@ def ship_package(spark: SparkSession) -> None:
     a local session gets a zip of the package added with ``addPyFile``, once.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+    if sc.applicationId in _SHIPPED or not is_local(spark):
         return
     import zipfile
 
     import crowdpulse
 
     package_dir = os.path.dirname(os.path.abspath(crowdpulse.__file__))
-    target = os.path.join(scratch_dir(spark, "pyfiles"), "crowdpulse.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="crowdpulse-pyfiles-"), "crowdpulse.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
