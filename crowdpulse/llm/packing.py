@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +31,53 @@ SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens big
 class WordTokenizer:
     """Token ids of texts, for a tokenizer whose tokens never cross white space.
 
-    Words repeat, so each distinct word is tokenised once and remembered.
+    Words repeat, so the first ``WORDS_KEPT`` distinct words are tokenised once and
+    remembered. New words are tokenised together, with a mark between them that is
+    always a token of its own.
     """
 
+    MARK = "|"
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self._ids([self.MARK])[0]
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        marked = [w for w in words if self.MARK in w]
+        self.known.update(zip(marked, (ids.tobytes() for ids in self._ids(marked)), strict=True))
+        plain = [w for w in words if self.MARK not in w]
+        for at in range(0, len(plain), 1000):
+            some = plain[at : at + 1000]
+            ids = self._ids([f" {self.MARK} ".join([*some, ""])])[0]
+            ends = (np.flatnonzero(ids == self.mark) * 4).tolist()
+            starts = [0, *(e + 4 for e in ends)]
+            packed = ids.tobytes()
+            self.known.update((w, packed[a:b]) for w, a, b in zip(some, starts, ends, strict=False))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        self._learn(new)
         known = self.known
-        new = list({w for ws in words for w in ws if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in ws]) for ws in words]
+        found = [b"".join([known[w] for w in ws]) for ws in words]
+        if len(known) > WORDS_KEPT:
+            for word in new:
+                del known[word]
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process."""
+    return WordTokenizer(path)
 
 
 class OpenSequences:
@@ -142,7 +170,7 @@ def pack(
         return pa.RecordBatch.from_arrays(columns, names=names), first + max((s for s, _ in places), default=-1) + 1
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         end = np.array([DOCUMENT_END], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         ids: list[int | None] = []
