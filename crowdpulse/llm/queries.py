@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm import exact_dedup, language_id, mixing, packing, simhash
+from crowdpulse.llm import exact_dedup, language_id, main_text, mixing, packing, simhash
 from crowdpulse.llm.common import table
 
 
@@ -58,3 +58,9 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    pages = main_text.extract_main_text(table(spark, base, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
