@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdpulse.llm import exact_dedup, language_id, main_text, mixing, packing, simhash
+from crowdpulse.llm import personal_data as pii
 from crowdpulse.llm.common import table
 
 
@@ -64,3 +65,13 @@ def main_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page."""
     pages = main_text.extract_main_text(table(spark, base, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Spans of personal data in each document: those of the strict patterns, and all."""
+    found = pii.find_personal_data(table(spark, base, "documents"), pii.train(spark))
+    counts = [pii.count_of(F.col("strict"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(pii.spans_text(F.col("strict")), 256).alias("base_sha256"),
+        pii.spans_text(F.array_sort(F.concat("strict", "added"))).alias("spans"),
+    )
