@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm import exact_dedup, language_id, main_text, mixing, packing, simhash
+from crowdpulse.llm import class_ngrams, exact_dedup, language_id, main_text, mixing, packing, simhash
 from crowdpulse.llm import personal_data as pii
 from crowdpulse.llm.common import table
 
@@ -75,3 +75,14 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", *counts, F.sha2(pii.spans_text(F.col("strict")), 256).alias("base_sha256"),
         pii.spans_text(F.array_sort(F.concat("strict", "added"))).alias("spans"),
     )
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of each document under class bigrams and under unigrams, learnt from four fifths of them."""
+    docs = table(spark, base, "documents")
+    held_out = fold(5) == 1
+    model = class_ngrams.train(docs.where(~held_out))
+    return class_ngrams.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score",
+    )
