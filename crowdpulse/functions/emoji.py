@@ -202,7 +202,11 @@ def boost(
     )
     blended = F.struct(
         label.alias("label"),
-        round_exact(F.least(F.lit(1.0), F.lit(0.5) * confidence + F.lit(0.5) * emoji_conf), 4).alias("confidence"),
+        # least() skips nulls, so a null confidence has to be kept by hand
+        F.when(
+            confidence.isNotNull(),
+            round_exact(F.least(F.lit(1.0), F.lit(0.5) * confidence + F.lit(0.5) * emoji_conf), 4),
+        ).alias("confidence"),
         source.alias("source"),
     )
     return (

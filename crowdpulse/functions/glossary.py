@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 NEGATOR = -2
 MAX_GLOSSARY_ENTRIES = 200_000
 

@@ -17,6 +17,8 @@ the parse is tolerant but strict about what it accepts:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdpulse.functions.text import strict_json
+
 LABELS = ("Positive", "Negative", "Neutral")
 
 
@@ -56,8 +58,8 @@ def with_parsed_reply(df: DataFrame, response: Column, n: Column, labels: str =
     cols = df.columns
     stripped = F.regexp_replace(response, "```(json)?", "")
     body = F.regexp_extract(stripped, r"(?s)\[.*\]", 0)
-    parsed = F.when(body != "", F.try_parse_json(F.concat(F.lit('{"a":'), body, F.lit("}"))))
-    step = df.select(*cols, F.variant_get(parsed, "$.a", "array<variant>").alias("_items"), n.cast("int").alias("_n"))
+    parsed = F.when(body != "", strict_json(body))
+    step = df.select(*cols, F.try_variant_get(parsed, "$", "array<variant>").alias("_items"), n.cast("int").alias("_n"))
     step = step.select(
         *cols,
         "_items",

@@ -84,3 +84,14 @@ def first_match(text: Column, pattern: str) -> Column:
 AID_PATTERN = r'"aid":([0-9]+)'
 MS_TOKEN_PATTERN = r'"msToken":"([^"]+)"'
 REGION_PATTERN = r'"region":"([^"]+)"'
+
+
+def strict_json(text: Column) -> Column:
+    """``text`` as a VARIANT, or null unless it is exactly one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the only field of
+    an object: trailing text then breaks the object, or adds a field to it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    alone = F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 1
+    return F.when(alone, F.variant_get(wrapped, "$.a", "variant"))

@@ -77,7 +77,12 @@ def cap_per_video(pages: DataFrame, limit: int = PER_VIDEO) -> DataFrame:
 
 
 def order_videos(pages: DataFrame) -> DataFrame:
-    """Each creator's videos numbered from 1 in listing order; a repeat keeps its first place.
+    """Each creator's videos numbered from 1 in listing order (see ``listed_videos``)."""
+    return listed_videos(pages).drop("title")
+
+
+def listed_videos(pages: DataFrame) -> DataFrame:
+    """Each creator's videos with title, numbered from 1 in listing order; a repeat keeps its first place.
 
     A video-site listing stops at its first page without items.
     """
@@ -95,6 +100,7 @@ def order_videos(pages: DataFrame) -> DataFrame:
             F.lit("youtube").alias("platform"),
             "user_name",
             "video_id",
+            "title",
             F.struct(F.col("page_no").cast("long").alias("a"), F.col("page_id").alias("b"), F.col("pos").cast("long").alias("c")).alias("_at"),
         )
     )
@@ -102,15 +108,18 @@ def order_videos(pages: DataFrame) -> DataFrame:
         F.lit("tiktok").alias("platform"),
         "user_name",
         "video_id",
+        "title",
         F.struct(F.col("page_id").alias("a"), F.lit(0).cast("long").alias("b"), F.col("pos").cast("long").alias("c")).alias("_at"),
     )
-    first = yt.unionByName(tt).groupBy("platform", "user_name", "video_id").agg(F.min("_at").alias("_at"))
+    first = yt.unionByName(tt).groupBy("platform", "user_name", "video_id").agg(
+        F.min("_at").alias("_at"), F.min(F.struct("_at", "title"))["title"].alias("title")
+    )
     # Numbered per listing page (the leading order key), so a creator with a huge
     # listing is spread over many tasks; pages are shifted by earlier pages' sizes.
     numbered = row_number_in_slices(
         first.withColumn("_page", F.col("_at.a")), ["platform", "user_name"], "_page", [F.col("_at"), F.col("video_id")], "_no"
     )
-    return numbered.select("platform", "user_name", "video_id", F.col("_no").cast("int").alias("video_no"))
+    return numbered.select("platform", "user_name", "video_id", "title", F.col("_no").cast("int").alias("video_no"))
 
 
 def video_availability(pages: DataFrame) -> DataFrame:
@@ -212,9 +221,9 @@ def tiktok_budget(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
     return tiktok_take(_budget_input(pages, ledger, "tiktok"), **rule)
 
 
-def budgets(pages: DataFrame, ledger: DataFrame) -> DataFrame:
-    yt = youtube_budget(pages, ledger).withColumn("platform", F.lit("youtube"))
-    tt = tiktok_budget(pages, ledger).withColumn("platform", F.lit("tiktok"))
+def budgets(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
+    yt = youtube_budget(pages, ledger, **rule).withColumn("platform", F.lit("youtube"))
+    tt = tiktok_budget(pages, ledger, **rule).withColumn("platform", F.lit("tiktok"))
     return yt.unionByName(tt)
 
 
@@ -299,7 +308,7 @@ def expand_roster(roster: DataFrame, pages: DataFrame) -> DataFrame:
 COMMENT_ROW_COLUMNS = ["platform", "user_name", "channel_title", "video_id", "comment", "comment_likes", "source_id"]
 
 
-def _comment_records(pages: DataFrame) -> DataFrame:
+def comment_records(pages: DataFrame) -> DataFrame:
     valid = valid_pages(pages).select("page_id")
     titles = landed.resolve_channels(pages).select("user_name", F.col("channel_title"))
     yt = (
@@ -308,6 +317,7 @@ def _comment_records(pages: DataFrame) -> DataFrame:
         .join(titles, "user_name", "left")
         .select(
             F.lit("youtube").alias("platform"),
+            "page_id",
             "user_name",
             "channel_title",
             "video_id",
@@ -320,6 +330,7 @@ def _comment_records(pages: DataFrame) -> DataFrame:
     )
     tt = landed.tiktok_comment_details(pages).join(valid, "page_id", "left_semi").select(
         F.lit("tiktok").alias("platform"),
+        "page_id",
         "user_name",
         F.lit(None).cast("string").alias("channel_title"),
         "video_id",
@@ -338,33 +349,37 @@ def comment_rows(pages: DataFrame) -> DataFrame:
     On the video site the text is made one line and the channel title is kept;
     on the app the raw text, its likes and the platform's comment id are kept.
     """
-    return _comment_records(pages).select(*COMMENT_ROW_COLUMNS)
+    return comment_records(pages).select(*COMMENT_ROW_COLUMNS)
 
 
-def collected_comments(roster: DataFrame, pages: DataFrame, ledger: DataFrame, platform: str) -> DataFrame:
+def collected_comments(
+    roster: DataFrame, pages: DataFrame, ledger: DataFrame, platform: str, maximum: int = MAXIMUM
+) -> DataFrame:
     """The comment export of one platform under the budgets, skipping finished work.
 
     Pending roster creators are walked to their videos; each kept video gives its
-    first ``taken`` comments in page order, and finished videos give none.
+    first ``taken`` comments in page order, and finished videos give none. A video that
+    several roster names list, because they share a channel, is taken once.
     """
     pending = pending_creators(roster, pages, ledger).where(F.col("platform") == platform).select(
         F.col("username").alias("user_name")
     )
     plan = (
-        budgets(pages, ledger)
+        budgets(pages, ledger, maximum=maximum)
         .where((F.col("platform") == platform) & (F.col("taken") > 0))
         .join(pending, "user_name", "left_semi")
-        .select("video_id", "taken")
+        .groupBy("video_id")
+        .agg(F.max("taken").alias("taken"))
     )
     w = Window.partitionBy("video_id").orderBy("page_no", "pos")
     return (
-        _comment_records(pages)
+        comment_records(pages)
         .where(F.col("platform") == platform)
         .join(plan, "video_id")
         .withColumn("_r", F.row_number().over(w))
         # taken never exceeds the maximum; the literal bound lets Spark cut each
         # task's rows per video before the shuffle (a partial window group limit).
-        .where((F.col("_r") <= F.lit(MAXIMUM)) & (F.col("_r") <= F.col("taken")))
+        .where((F.col("_r") <= F.lit(maximum)) & (F.col("_r") <= F.col("taken")))
         .select(*COMMENT_ROW_COLUMNS)
     )
 

@@ -95,7 +95,7 @@ def glossary_label_text(text: str | None, terms: dict[str, int]) -> str:
     """Label of one text under the glossary rules (see ``functions.glossary``)."""
     import regex
 
-    tokens = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    tokens = regex.findall(r"[\p{L}\p{M}\p{Nd}]+", (text or "").lower())
     score, i, negate_at = 0, 0, -1
     while i < len(tokens):
         pair = terms.get(tokens[i] + " " + tokens[i + 1]) if i + 1 < len(tokens) else None

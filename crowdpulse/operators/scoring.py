@@ -12,9 +12,9 @@ from crowdpulse.schemas import SUMMARY_MEASURES
 LABEL_VALUES = {"Positive": 1, "Neutral": 0, "Negative": -1}
 MEASURES = [name for name, _ in SUMMARY_MEASURES]
 PLATFORMS = ("youtube", "tiktok")
-# Confidences carry at most four decimals, so their weighted sum is exact in this type
-# and does not depend on the order in which partitions are added.
-EXACT_SUM = "decimal(18,4)"
+# Confidences are summed as decimals with all their digits, so that the sum is exact and
+# does not depend on the order in which partitions are added.
+EXACT_SUM = "decimal(28,18)"
 
 
 def sentiment_value(label: Column) -> Column:
@@ -27,6 +27,25 @@ def sentiment_value(label: Column) -> Column:
     )
 
 
+def signed_confidence() -> Column:
+    """A row's exact contribution to a score: its confidence, negated for Negative and 0 for Neutral."""
+    confidence = F.col("confidence").cast(EXACT_SUM)
+    value = sentiment_value(F.col("predicted_sentiment"))
+    return F.when(value == 1, confidence).when(value == -1, -confidence).when(value == 0, F.lit(0).cast(EXACT_SUM))
+
+
+def sentiment_sums(labelled: DataFrame, *keys: str) -> DataFrame:
+    """Comments, label counts and the exact weighted sum per group; sums of parts can be added up."""
+    label = F.col("predicted_sentiment")
+    return labelled.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_comments"),
+        F.count_if(label == "Positive").alias("positive_count"),
+        F.count_if(label == "Negative").alias("negative_count"),
+        F.count_if(label == "Neutral").alias("neutral_count"),
+        F.coalesce(F.sum(signed_confidence()), F.lit(0).cast(EXACT_SUM)).alias("_weighted"),
+    )
+
+
 def summarise_platform_sentiment(labelled: DataFrame) -> DataFrame:
     """One row per (platform, creator): label counts, shares and the weighted score.
 
@@ -34,20 +53,7 @@ def summarise_platform_sentiment(labelled: DataFrame) -> DataFrame:
     The score is the sum of confidence x value over the creator's rows divided by
     all its rows, so rows with an unknown label or a null confidence dilute it.
     """
-    label = F.col("predicted_sentiment")
-    weight = F.col("confidence").cast(EXACT_SUM) * sentiment_value(label).cast(EXACT_SUM)
-    sums = (
-        labelled.where(F.col("user_name").isNotNull())
-        .groupBy("platform", "user_name")
-        .agg(
-            F.count(F.lit(1)).alias("total_comments"),
-            F.count_if(label == "Positive").alias("positive_count"),
-            F.count_if(label == "Negative").alias("negative_count"),
-            F.count_if(label == "Neutral").alias("neutral_count"),
-            F.coalesce(F.sum(weight), F.lit(0).cast(EXACT_SUM)).alias("_weighted"),
-        )
-    )
-    return summary_from_sums(sums)
+    return summary_from_sums(sentiment_sums(labelled.where(F.col("user_name").isNotNull()), "platform", "user_name"))
 
 
 def summary_from_sums(sums: DataFrame) -> DataFrame:

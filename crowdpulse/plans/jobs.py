@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.emoji import lexicon_map
 from crowdpulse.functions.glossary import glossary_map
 from crowdpulse.functions.text import null_if_missing, one_line, preview, tiktok_profile_url, video_id_from_url
+from crowdpulse.operators import audience as A
 from crowdpulse.operators import cleaning as C
 from crowdpulse.operators import collection as K
 from crowdpulse.operators import labelling as L
@@ -23,8 +24,10 @@ from crowdpulse.operators.inference import GlossaryBackend, infer_batches
 from crowdpulse.plans.labeller import label_comments as hybrid_labels
 from crowdpulse.session import scratch_dir
 from crowdpulse.sources import exports, landed
-from crowdpulse.sources.ledger import append_new_keys, read_ledger as ledger_keys
-from crowdpulse.sources.tables import read_table
+from crowdpulse.schemas import TABLES
+from crowdpulse.sources.ledger import append_new_keys, read_saved_ledger
+from crowdpulse.sources.ledger import read_ledger as ledger_keys
+from crowdpulse.sources.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- inputs
@@ -50,6 +53,11 @@ def pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_pages")
 
 
+def parsed_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Landed JSON pages, parsed and stored once, for jobs that read them more than once."""
+    return _stored(spark, landed.parsed_pages(pages(spark, base)), "parsed-pages")
+
+
 def ledger(spark: SparkSession, base: str) -> DataFrame:
     return ledger_keys(read_table(spark, base, "crawl_ledger"))
 
@@ -63,9 +71,7 @@ def lexicon(spark: SparkSession, base: str):
 
 
 def glossary_terms(spark: SparkSession, base: str) -> dict[str, int]:
-    rows = read_table(spark, base, "glossary").limit(200_001).collect()
-    if len(rows) > 200_000:
-        raise ValueError("glossary is too large to ship to every worker")
+    rows = read_table(spark, base, "glossary").collect()
     return {r["term"]: int(r["polarity"]) for r in rows}
 
 
@@ -91,8 +97,10 @@ def cap_per_creator(spark, base):
 
 
 def clean_comment_export(spark, base):
-    """Clean both exports, storing the active table and the capped sample."""
-    active = _stored(spark, C.keep_active_creators(C.drop_null_rows(raw_comments(spark, base))), "active-comments")
+    """Clean both exports: store the active table, the capped sample, and a report of rows and creators at each stage."""
+    raw = raw_comments(spark, base)
+    active = _stored(spark, C.keep_active_creators(C.drop_null_rows(raw)), "active-comments")
+    _stored(spark, C.cleaning_funnel(raw), "cleaning-report")
     return _stored(spark, C.cap_per_creator(active), "capped-comments")
 
 
@@ -206,35 +214,35 @@ def valid_pages(spark, base):
 
 
 def order_videos(spark, base):
-    return K.order_videos(pages(spark, base))
+    return K.order_videos(parsed_pages(spark, base))
 
 
 def cap_per_video(spark, base):
-    return K.cap_per_video(pages(spark, base))
+    return K.cap_per_video(parsed_pages(spark, base))
 
 
 def youtube_budget(spark, base):
-    return K.youtube_budget(pages(spark, base), ledger(spark, base))
+    return K.youtube_budget(parsed_pages(spark, base), ledger(spark, base))
 
 
 def tiktok_budget(spark, base):
-    return K.tiktok_budget(pages(spark, base), ledger(spark, base))
+    return K.tiktok_budget(parsed_pages(spark, base), ledger(spark, base))
 
 
 def collection_totals(spark, base):
-    return K.collection_totals(pages(spark, base), ledger(spark, base))
+    return K.collection_totals(parsed_pages(spark, base), ledger(spark, base))
 
 
 def shortfall_creators(spark, base):
-    return K.shortfall_creators(roster(spark, base), pages(spark, base), ledger(spark, base))
+    return K.shortfall_creators(roster(spark, base), parsed_pages(spark, base), ledger(spark, base))
 
 
 def pending_creators(spark, base):
-    return K.pending_creators(roster(spark, base), pages(spark, base), ledger(spark, base))
+    return K.pending_creators(roster(spark, base), parsed_pages(spark, base), ledger(spark, base))
 
 
 def pending_videos(spark, base):
-    return K.pending_videos(pages(spark, base), ledger(spark, base))
+    return K.pending_videos(parsed_pages(spark, base), ledger(spark, base))
 
 
 def update_ledger(spark, base):
@@ -242,20 +250,20 @@ def update_ledger(spark, base):
     path = scratch_dir(spark, "ledger") + "/keys"
     saved = ledger(spark, base)
     append_new_keys(spark, saved, path)
-    append_new_keys(spark, K.finished_keys(pages(spark, base), saved), path)
+    append_new_keys(spark, K.finished_keys(parsed_pages(spark, base), saved), path)
     return spark.read.parquet(path).distinct()
 
 
 def expand_roster(spark, base):
-    return K.expand_roster(roster(spark, base), pages(spark, base))
+    return K.expand_roster(roster(spark, base), parsed_pages(spark, base))
 
 
 def comment_rows(spark, base):
-    return K.comment_rows(pages(spark, base))
+    return K.comment_rows(parsed_pages(spark, base))
 
 
 def unresolved_creators(spark, base):
-    return _stored(spark, K.unresolved_creators(roster(spark, base), pages(spark, base)), "rejects")
+    return _stored(spark, K.unresolved_creators(roster(spark, base), parsed_pages(spark, base)), "rejects")
 
 
 def crawl_error_rates(spark, base):
@@ -266,31 +274,88 @@ def title_handle_mismatch(spark, base):
     return K.title_handle_mismatch(pages(spark, base))
 
 
+def collect(spark: SparkSession, base: str, platform: str, snapshots: str, ledger_path: str | None = None) -> DataFrame:
+    """Collect one platform's comments, store them, then record the finished work.
+
+    Progress is read from the ``snapshots`` table and from ``ledger_path``, where this
+    run's finished creators and videos are appended: a second run with the same
+    ``ledger_path`` collects nothing again. The comments are stored first, so a run that
+    stops between the two steps repeats work instead of losing it.
+    """
+    landed_pages, path = parsed_pages(spark, base), ledger_path or scratch_dir(spark, "ledger") + "/keys"
+    append_new_keys(spark, ledger_keys(read_table(spark, base, snapshots)), path)
+    saved = _stored(spark, read_saved_ledger(spark, path), "ledger-before")
+    rows = _stored(spark, K.collected_comments(roster(spark, base), landed_pages, saved, platform), f"{platform}-collected")
+    append_new_keys(spark, K.finished_keys(landed_pages, saved).where(F.col("platform") == platform), path)
+    return rows
+
+
 def collect_youtube_comments(spark, base):
-    return K.collected_comments(roster(spark, base), pages(spark, base), ledger(spark, base), "youtube")
+    return collect(spark, base, "youtube", "crawl_ledger")
 
 
 def collect_tiktok_comments(spark, base):
-    return K.collected_comments(roster(spark, base), pages(spark, base), ledger(spark, base), "tiktok")
+    return collect(spark, base, "tiktok", "crawl_ledger")
+
+
+def append_comments(spark: SparkSession, base: str, ledger_path: str | None = None) -> DataFrame:
+    """Both comment exports after this run's new comments were appended.
+
+    New comments are written as further files of an export, beside the stored ones,
+    which are not touched; an export is then read from both folders.
+    """
+    path = ledger_path or scratch_dir(spark, "ledger") + "/keys"
+    new = {p: collect(spark, base, p, "stopped_crawl_ledger", path) for p in ("youtube", "tiktok")}
+    added = {
+        "youtube_comments": new["youtube"].select(F.col("channel_title").alias("username"), "comment"),
+        "tiktok_comments": new["tiktok"].select("user_name", "comment", "comment_likes"),
+    }
+    whole = {}
+    for name, rows in added.items():
+        folder = scratch_dir(spark, f"{name}-appended") + "/rows"
+        rows.write.parquet(folder)
+        whole[name] = spark.read.schema(TABLES[name]).parquet(table_path(base, name), folder)
+    return exports.comment_table(whole["youtube_comments"], whole["tiktok_comments"])
+
+
+def _json_lines(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as JSON Lines, with nulls and non-ASCII characters as they are, and read it back."""
+    path = f"{scratch_dir(spark, purpose)}/lines"
+    df.write.option("ignoreNullFields", False).json(path)
+    return spark.read.schema(df.schema).json(path)
+
+
+def export_video_details(spark, base):
+    """Write the app's video records as JSON Lines and read them back."""
+    records = landed.tiktok_videos(pages(spark, base)).select("video_id", "url", "title", "likes", "views", "date")
+    return _json_lines(spark, records, "video-details-json")
+
+
+def preview_comments(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The first ``n`` comments of each export, in a fixed order."""
+    table = comments(spark, base)
+    order = ["user_name", "comment", "comment_likes"]
+    shown = [exports.preview_rows(table.where(F.col("platform") == p), order, n) for p in ("youtube", "tiktok")]
+    return shown[0].unionByName(shown[1])
 
 
 def top_commenters(spark, base):
-    return P.top_commenters(K.valid_app_comments(pages(spark, base)))
+    return P.top_commenters(K.valid_app_comments(parsed_pages(spark, base)))
 
 
 def approx_distinct_commenters(spark, base):
-    return P.approx_distinct_commenters(K.valid_app_comments(pages(spark, base)))
+    return P.approx_distinct_commenters(K.valid_app_comments(parsed_pages(spark, base)))
 
 
 # ---------------------------------------------------------------- emoji and routing
 
 
 def flag_emoji_only(spark, base):
-    return L.flag_emoji_only(comments(spark, base)).select("platform", "user_name", "comment", "is_emoji_only")
+    return L.flag_emoji_only(raw_comments(spark, base)).select("platform", "user_name", "comment", "is_emoji_only")
 
 
 def emoji_clusters(spark, base):
-    return L.emoji_clusters(comments(spark, base)).select("platform", "user_name", "comment", "clusters")
+    return L.emoji_clusters(raw_comments(spark, base)).select("platform", "user_name", "comment", "clusters")
 
 
 def classify_emoji(spark, base):
@@ -477,3 +542,45 @@ def audience_leaderboard(spark, base):
         "youtube_total_comments",
         "tiktok_total_comments",
     ).orderBy("rank")
+
+
+def _label_landed(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Label landed comments (``page_id``, ``pos``, ``comment``) as exported comments of the same text are."""
+    comment_id = F.sha2(F.concat_ws("-", "platform", "page_id", "pos"), 256)
+    typed = rows.withColumn("comment", null_if_missing(F.col("comment"))).withColumn("comment_id", comment_id)
+    backend = GlossaryBackend(glossary_terms(spark, base))
+    return hybrid_labels(_stored(spark, typed, "landed-comments"), lexicon(spark, base), backend, store_replies=lambda r: _stored(spark, r, "replies"))
+
+
+def monthly_sentiment_trend(spark, base):
+    """Comments and score of each app creator per month, beside the month before."""
+    records = K.valid_app_comments(parsed_pages(spark, base)).where("timestamp is not null")
+    rows = records.select(F.lit("tiktok").alias("platform"), "page_id", "pos", "user_name", "timestamp", F.col("text").alias("comment"))
+    return A.monthly_sentiment_trend(_label_landed(spark, base, rows))
+
+
+def video_reception(spark, base):
+    """How the audience received each listed video, beside its creator's overall score."""
+    landed_pages = parsed_pages(spark, base)
+    rows = K.comment_records(landed_pages).select("platform", "page_id", "pos", "user_name", "video_id", "comment")
+    return A.video_reception(landed_pages, _label_landed(spark, base, rows))
+
+
+def roster_scorecard(spark, base):
+    """Every roster creator's scores and rank within the category."""
+    summary = _stored(spark, S.summarise_platform_sentiment(labelled(spark, base)), "platform-summary")
+    return A.roster_scorecard(roster(spark, base), landed.resolve_channels(pages(spark, base)), summary)
+
+
+def apply_model_replies(spark, base):
+    """Final labels of the comments sent to the model host; those still without an answer are also stored for the next run."""
+    sent, replies = read_table(spark, base, "sent_comments"), read_table(spark, base, "model_replies")
+    labels = _stored(spark, A.apply_model_replies(sent, replies, lexicon(spark, base)), "reply-labels")
+    pending = sent.join(labels.where(F.col("parse_status") == A.PENDING).select("sent_id"), "sent_id", "left_semi")
+    pending.write.parquet(scratch_dir(spark, "pending-comments") + "/rows")
+    return labels
+
+
+def export_model_requests(spark, base):
+    """Write the complete request of each prompt as JSON Lines for the model host and read them back."""
+    return _json_lines(spark, A.model_requests(build_prompts(spark, base), read_table(spark, base, "glossary")), "model-requests")

@@ -561,7 +561,7 @@ SELECT user_name, platform, comment,
        CASE WHEN emoji_label IS NULL THEN confidence
             WHEN predicted_sentiment = 'Neutral' AND emoji_label <> 'Neutral' AND emoji_conf >= 0.65
                  THEN CAST(printf('%.4f', emoji_conf) AS DOUBLE)
-            WHEN predicted_sentiment = emoji_label
+            WHEN predicted_sentiment = emoji_label AND confidence IS NOT NULL
                  THEN CAST(printf('%.4f', least(1.0, 0.5 * confidence + 0.5 * emoji_conf)) AS DOUBLE)
             ELSE confidence END AS confidence,
        CASE WHEN emoji_label IS NOT NULL AND predicted_sentiment = 'Neutral' AND emoji_label <> 'Neutral' AND emoji_conf >= 0.65

@@ -79,6 +79,15 @@ CRAWL_LEDGER = _schema(
     ("saved_at", TimestampType()),
 )
 
+SENT_COMMENTS = _schema(
+    ("sent_id", LongType()),
+    ("batch_id", StringType()),
+    ("slot", IntegerType()),
+    ("platform", StringType()),
+    ("user_name", StringType()),
+    ("comment", StringType()),
+)
+
 # The shared comment table both platforms are read into.
 COMMENTS = _schema(
     ("platform", StringType()),
@@ -112,6 +121,8 @@ TABLES = {
     "glossary": GLOSSARY,
     "landed_pages": LANDED_PAGES,
     "crawl_ledger": CRAWL_LEDGER,
+    "stopped_crawl_ledger": CRAWL_LEDGER,
+    "sent_comments": SENT_COMMENTS,
 }
 
 BOOLEAN = BooleanType()

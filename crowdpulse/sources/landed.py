@@ -18,6 +18,7 @@ from crowdpulse.functions.text import (
     MS_TOKEN_PATTERN,
     REGION_PATTERN,
     first_match,
+    strict_json,
     tiktok_video_url,
     youtube_watch_url,
 )
@@ -42,21 +43,28 @@ APP_COMMENT_FIELDS = [
     ("unique_id", "$.user.unique_id", "string"),
     ("nickname", "$.user.nickname", "string"),
 ]
-# Truthy values of the app's has_more flag, compared as text.
+# Truthy values of the app's has_more flag, compared as text (case matters).
 HAS_MORE_TRUE = ["1", "true"]
 
 
-def parsed_body(body: Column) -> Column:
+def parsed_body(pages: DataFrame) -> Column:
     """The body as a VARIANT, or null when it is not one strict JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit('{"a":'), body, F.lit("}")))
-    return F.variant_get(wrapped, "$.a", "variant")
+    return F.col("_v") if "_v" in pages.columns else strict_json(F.col("body"))
 
 
 def with_body(pages: DataFrame) -> DataFrame:
     """Pages with the parsed body as column ``_v`` (parsed once per page)."""
-    return pages.withColumn("_v", parsed_body(F.col("body")))
+    return pages.withColumn("_v", parsed_body(pages))
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """All pages with their parsed body in place of its text; the body of an HTML page is null.
+
+    A job that reads pages of several kinds, or one kind for several purposes, stores
+    this table first: every function here takes it as it takes the landed pages, and
+    nothing is parsed again.
+    """
+    return pages.withColumn("_v", F.when(F.col("kind") != "video_page", parsed_body(pages))).drop("body")
 
 
 def field(v: Column, path: str, dtype: str) -> Column:
@@ -89,21 +97,20 @@ def pages_of(pages: DataFrame, platform: str, kind: str, ok_only: bool = True) -
 def resolve_channels(pages: DataFrame) -> DataFrame:
     """Channel id and title of each crawled creator, from its latest channel search.
 
-    The latest page is chosen with ``max_by`` on (fetched_at, page_id), a partial
-    aggregate that needs no sort of the creator's pages.
+    Only the first hit of each page is shuffled; the latest page is chosen with
+    ``max_by`` on (fetched_at, page_id).
     """
-    latest = (
-        pages_of(pages, "youtube", "channel_search")
-        .groupBy("user_name")
-        .agg(F.max_by("body", F.struct("fetched_at", "page_id")).alias("body"))
-    )
-    latest = latest.select("user_name", parsed_body(F.col("body")).alias("_v"))
-    latest = latest.select(
+    v = F.col("_v")
+    hits = with_body(pages_of(pages, "youtube", "channel_search")).select(
         "user_name",
-        F.size(field(F.col("_v"), "$.items", "array<variant>")).alias("_n"),
-        field(F.col("_v"), "$.items[0].snippet.channelId", "string").alias("_id"),
-        field(F.col("_v"), "$.items[0].snippet.channelTitle", "string").alias("_title"),
+        F.struct("fetched_at", "page_id").alias("_at"),
+        F.struct(
+            F.size(field(v, "$.items", "array<variant>")).alias("_n"),
+            field(v, "$.items[0].snippet.channelId", "string").alias("_id"),
+            field(v, "$.items[0].snippet.channelTitle", "string").alias("_title"),
+        ).alias("_hit"),
     )
+    latest = hits.groupBy("user_name").agg(F.max_by("_hit", "_at").alias("_hit")).select("user_name", "_hit.*")
     resolved = F.coalesce(F.col("_n") > 0, F.lit(False))
     return latest.select(
         "user_name",
@@ -121,11 +128,12 @@ def youtube_videos(pages: DataFrame) -> DataFrame:
         "user_name",
         "page_no",
         field(v, "$.nextPageToken", "string").alias("next_page_token"),
-        F.posexplode(records(v, "$.items", [("video_id", "$.id.videoId", "string"), ("title", "$.snippet.title", "string")])).alias(
+        F.posexplode(records(v, "$.items", [("video_id", "$.id.videoId", "variant"), ("title", "$.snippet.title", "string")])).alias(
             "pos", "item"
         ),
     )
-    video_id = F.col("item")["video_id"]
+    listed = F.col("item")["video_id"]  # only a JSON string names a video
+    video_id = F.when(F.schema_of_variant(listed) == "STRING", F.try_variant_get(listed, "$", "string"))
     return (
         flat.where(video_id.isNotNull() & (video_id != ""))
         .select(
@@ -144,9 +152,9 @@ def youtube_videos(pages: DataFrame) -> DataFrame:
 
 def youtube_listing_pages(pages: DataFrame) -> DataFrame:
     """Video-list pages with their item count; a page with no items ends a listing."""
-    v = parsed_body(F.col("body"))
+    v = F.col("_v")
     return (
-        pages_of(pages, "youtube", "video_list")
+        with_body(pages_of(pages, "youtube", "video_list"))
         .select(
             "page_id",
             "user_name",
@@ -257,7 +265,7 @@ def comment_page_states(pages: DataFrame) -> DataFrame:
     tt_items = F.size(field(v, "$.comments", "array<variant>"))
     n_items = F.coalesce(F.when(F.col("platform") == "youtube", yt_items).otherwise(tt_items), F.lit(0))
     token = field(v, "$.nextPageToken", "string")
-    has_more = F.lower(field(v, "$.has_more", "string")).isin(HAS_MORE_TRUE)
+    has_more = field(v, "$.has_more", "string").isin(HAS_MORE_TRUE)
     is_last = F.when(
         F.col("platform") == "youtube", token.isNull() | (token == "")
     ).otherwise(~F.coalesce(has_more, F.lit(False)) | F.coalesce(tt_items, F.lit(0)).__eq__(0))
@@ -300,7 +308,7 @@ RETRYABLE_REASONS = ["quotaExceeded", "dailyLimitExceeded"]
 def classify_fetch_errors(pages: DataFrame) -> DataFrame:
     """Failed fetches with their reason; a video-site 403 for quota is retryable."""
     reason = F.coalesce(
-        field(parsed_body(F.col("body")), "$.error.errors[0].reason", "string"), F.lit("")
+        field(parsed_body(pages), "$.error.errors[0].reason", "string"), F.lit("")
     )
     return (
         pages.where(F.col("status") != OK)

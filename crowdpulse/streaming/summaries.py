@@ -3,31 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdpulse.operators.scoring import EXACT_SUM, sentiment_value, summary_from_sums
+from crowdpulse.operators.scoring import sentiment_sums, summary_from_sums
 from crowdpulse.schemas import LABELLED_COMMENTS
 from crowdpulse.streaming.common import batch_folders
 
 
-def running_sums(labelled: DataFrame) -> DataFrame:
-    """Counts and the exact weighted sum per (platform, creator); mergeable across batches."""
-    label = F.col("predicted_sentiment")
-    weight = F.col("confidence").cast(EXACT_SUM) * sentiment_value(label).cast(EXACT_SUM)
-    return (
-        labelled.where(F.col("user_name").isNotNull())
-        .groupBy("platform", "user_name")
-        .agg(
-            F.count(F.lit(1)).alias("total_comments"),
-            F.count_if(label == "Positive").alias("positive_count"),
-            F.count_if(label == "Negative").alias("negative_count"),
-            F.count_if(label == "Neutral").alias("neutral_count"),
-            F.coalesce(F.sum(weight), F.lit(0).cast(EXACT_SUM)).alias("_weighted"),
-        )
-    )
-
-
 def start_summary_stream(
     spark: SparkSession,
     source_dir: str,
@@ -48,7 +30,7 @@ def start_summary_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sums = running_sums(reader.parquet(source_dir))
+    sums = sentiment_sums(reader.parquet(source_dir).where("user_name is not null"), "platform", "user_name")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summary_from_sums(batch).write.mode("overwrite").parquet(f"{summary_dir}/batch_id={batch_id}")
