@@ -1,13 +1,13 @@
 """Restartable collection: whole creators per micro-batch, progress appended to the ledger.
 
-The work items are (platform, creator) pairs, staged once as small files of
-``creators_per_batch`` items. A file stream feeds one file per micro-batch; the
-micro-batch collects exactly those creators from the stored pages (a batch job
-over the full page table, filtered by a broadcast of the bounded item list),
-writes their comment rows under its batch id with overwrite, then writes the
-creators and videos it finished as that batch's ledger addition. A batch reads
-the ledger as of the batches before it, so a retried batch sees the same
-progress, recomputes the same rows and overwrites its own output and addition.
+Creators are dealt into groups by a hash of their name. Each run first stages the pages
+that have landed since the last one, parsed, in one folder for each group, and puts every
+group with new pages on the work list. A file stream takes one group per micro-batch. The
+micro-batch reads only its group's pages, writes the comments of that group's creators
+under its batch id with overwrite, then writes the creators and videos it finished as
+that batch's ledger addition. A batch reads the ledger as of the batches before it, so a
+retried batch sees the same progress, recomputes the same rows and overwrites its own
+output and addition.
 """
 
 from __future__ import annotations
@@ -18,58 +18,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.operators import collection as K
 from crowdpulse.schemas import LEDGER_KEYS
+from crowdpulse.sources import landed
 from crowdpulse.streaming.common import batch_folders, committed
 
-CREATORS_PER_BATCH = 64
-ITEM_SCHEMA = "platform string, user_name string"
+CREATOR_GROUPS = 8
+# A large creator's pages are written by several tasks.
+WRITERS_PER_GROUP = 8
+RUN = "run="
+
+
+def stage_work(pages: DataFrame, work_dir: str, groups: int = CREATOR_GROUPS) -> None:
+    """Stage pages that no earlier run has staged, and list their groups as work.
+
+    ``groups`` must stay the same for all runs in one work folder.
+    """
+    spark = pages.sparkSession
+    runs = batch_folders(spark, f"{work_dir}/pages", RUN)
+    if runs and not committed(spark, f"{work_dir}/items/{runs[-1]}"):
+        _list_groups(spark, work_dir, runs[-1])  # the last run stopped between its two writes
+    if runs:
+        seen = spark.read.option("basePath", f"{work_dir}/pages").parquet(*[f"{work_dir}/pages/{RUN}{r}" for r in runs]).select("page_id")
+        pages = pages.join(seen, "page_id", "left_anti")
+    if pages.isEmpty():
+        return
+    run = runs[-1] + 1 if runs else 0
+    grouped = landed.parsed_pages(pages).withColumn("creators", F.pmod(F.xxhash64("user_name"), F.lit(groups)).cast("int"))
+    writers = F.pmod(F.xxhash64("page_id"), F.lit(WRITERS_PER_GROUP))
+    grouped.repartition("creators", writers).write.mode("overwrite").partitionBy("creators").parquet(f"{work_dir}/pages/{RUN}{run}")
+    _list_groups(spark, work_dir, run)
 
 
-def stage_work(roster: DataFrame, pages: DataFrame, work_dir: str, creators_per_batch: int = CREATORS_PER_BATCH) -> None:
-    spark = roster.sparkSession
-    if committed(spark, f"{work_dir}/items"):
-        return
-    names = roster.select(F.col("username").alias("user_name")).distinct()
-    items = pages.select("platform", "user_name").distinct().join(names, "user_name", "left_semi")
-    (
-        items.orderBy("platform", "user_name")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", creators_per_batch)
-        .parquet(f"{work_dir}/items")
-    )
+def _list_groups(spark: SparkSession, work_dir: str, run: int) -> None:
+    groups = spark.read.parquet(f"{work_dir}/pages/{RUN}{run}").select("creators").distinct()
+    groups.coalesce(1).sortWithinPartitions("creators").write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(f"{work_dir}/items/{run}")
+
+
+def pages_of_group(spark: SparkSession, work_dir: str, group: int) -> DataFrame:
+    """All staged pages of one group's creators, from every run that has some."""
+    return spark.read.option("basePath", f"{work_dir}/pages").parquet(f"{work_dir}/pages/{RUN}*/creators={group}").drop("run", "creators")
 
 
 def start_ingest_stream(
-    spark: SparkSession,
-    roster: DataFrame,
-    pages: DataFrame,
-    saved_ledger: DataFrame,
-    work_dir: str,
-    available_now: bool = True,
+    spark: SparkSession, roster: DataFrame, saved_ledger: DataFrame, work_dir: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Collect the creators of every listed group; ``stage_work`` must have run before."""
     ledger_dir = f"{work_dir}/ledger"
     if not committed(spark, f"{ledger_dir}/batch_id=-1"):
         saved_ledger.select("platform", "kind", "key").distinct().write.mode("overwrite").parquet(
             f"{ledger_dir}/batch_id=-1"
         )
-    items = spark.readStream.schema(ITEM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/items")
+    items = spark.readStream.schema("creators int").option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/items/*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        # A micro-batch holds at most creators_per_batch items, so it is broadcast.
-        chosen = F.broadcast(batch.select("platform", "user_name").distinct())
-        their_pages = pages.join(chosen, ["platform", "user_name"], "left_semi")
-        their_roster = roster.join(
-            F.broadcast(batch.select(F.col("user_name").alias("username")).distinct()), "username", "left_semi"
-        )
         ledger = ledger_before(s, ledger_dir, batch_id)
-        parts = []
-        for platform in ("youtube", "tiktok"):
-            mine = their_pages.where(F.col("platform") == platform)
-            parts.append(K.collected_comments(their_roster, mine, ledger, platform))
-        out = parts[0].unionByName(parts[1])
-        out.write.mode("overwrite").parquet(f"{work_dir}/comments/batch_id={batch_id}")
-        added = K.finished_keys(their_pages, ledger).join(ledger, ["platform", "kind", "key"], "left_anti")
-        added.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
+        for row in batch.collect():  # one group per work file
+            pages = pages_of_group(s, work_dir, row["creators"])
+            names = roster.join(pages.select(F.col("user_name").alias("username")).distinct(), "username", "left_semi")
+            parts = [K.collected_comments(names, pages, ledger, platform) for platform in ("youtube", "tiktok")]
+            parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{work_dir}/comments/batch_id={batch_id}")
+            of_roster = pages.join(names.select(F.col("username").alias("user_name")), "user_name", "left_semi")
+            added = K.finished_keys(of_roster, ledger).join(ledger, ["platform", "kind", "key"], "left_anti")
+            added.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
 
     writer = items.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -94,9 +104,10 @@ def read_collected(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def ingest_incrementally(
-    roster: DataFrame, pages: DataFrame, saved_ledger: DataFrame, work_dir: str, creators_per_batch: int = CREATORS_PER_BATCH
+    roster: DataFrame, pages: DataFrame, saved_ledger: DataFrame, work_dir: str, groups: int = CREATOR_GROUPS
 ) -> DataFrame:
+    """Collect what has landed since the last run in ``work_dir``; returns all comments collected there."""
     spark = roster.sparkSession
-    stage_work(roster, pages, work_dir, creators_per_batch)
-    start_ingest_stream(spark, roster, pages, saved_ledger, work_dir).awaitTermination()
+    stage_work(pages, work_dir, groups)
+    start_ingest_stream(spark, roster, saved_ledger, work_dir).awaitTermination()
     return read_collected(spark, work_dir)

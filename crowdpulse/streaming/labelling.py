@@ -1,12 +1,12 @@
 """Resumable labelling: model prompts flow through a file stream that commits every few prompts.
 
-The comments are routed, given ids and cut into prompts once, and staged: rows in
-one table, prompts in files of ``commit_rows / 20`` prompts each. The lexicon and
-blank routes need no model and are labelled while staging. The prompts are then
-read as a stream one file per micro-batch; each micro-batch sends its prompts to
-the model, stores the raw replies, and writes the labels of exactly its rows
-under its batch id. The checkpoint records which prompt files are done, so a
-rerun after a stop continues with the next file.
+Each run stages the comments that no earlier run has staged, told apart by their id:
+they are routed and cut into prompts, in files of ``commit_rows / 20`` prompts each. The
+lexicon and blank routes need no model and are labelled while staging. The prompts are
+then read as a stream. A micro-batch takes one file for each task slot, so all slots call
+the model at the same time; it stores the raw replies, and writes the labels of exactly
+its rows under its batch id. The checkpoint records which prompt files are done, so a
+rerun after a stop repeats at most ``commit_rows`` comments for each slot.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdpulse.operators import labelling as L
 from crowdpulse.operators.inference import infer_batches
 from crowdpulse.plans.labeller import LABEL_COLUMNS
-from crowdpulse.streaming.common import batch_folders, committed
+from crowdpulse.streaming.common import batch_folders
 
 COMMIT_ROWS = 100
+RUN = "run="
 
 
 def stage(
@@ -30,20 +31,25 @@ def stage(
     commit_rows: int = COMMIT_ROWS,
     buckets: int = L.BUCKETS,
 ) -> None:
-    """Route, batch and stage the comments (with ``comment_id``) once per work folder.
+    """Route, batch and stage the comments (with ``comment_id``) that are not staged yet.
 
     Each staged prompt carries its own rows, so a micro-batch reads nothing but
     its prompts: the work per commit does not grow with the size of the run.
     """
     spark = comments.sparkSession
-    if committed(spark, f"{work_dir}/stage/prompts"):
-        return
+    runs = batch_folders(spark, f"{work_dir}/stage/ids", RUN)
+    if runs:
+        staged = spark.read.parquet(*[f"{work_dir}/stage/ids/{RUN}{r}" for r in runs])
+        comments = comments.join(staged, "comment_id", "left_anti")
+        if comments.isEmpty():
+            return
+    run = len(runs)
     routed = L.route_comments(comments)
     base = list(comments.columns)
     direct = L.classify_emoji(routed.where(F.col("route") == "emoji").select(*base), lexicon).unionByName(
         routed.where(F.col("route") == "blank").select(*base, *LABEL_COLUMNS)
     )
-    direct.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id=-1")
+    direct.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id={-1 - run}")
     batched = L.assign_batches(routed.where(F.col("route") == "model").select(*base), buckets)
     prompts = L.prompt_batches(batched)
     per_file = max(1, commit_rows // L.PROMPT_SIZE)
@@ -52,8 +58,10 @@ def stage(
         .sortWithinPartitions("batch_id")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", per_file)
-        .parquet(f"{work_dir}/stage/prompts")
+        .parquet(f"{work_dir}/stage/prompts/{run}")
     )
+    # Written last: only now does the run count as staged.
+    comments.select("comment_id").write.mode("overwrite").parquet(f"{work_dir}/stage/ids/{RUN}{run}")
 
 
 def start_labelling_stream(
@@ -62,20 +70,22 @@ def start_labelling_stream(
     lexicon: Column,
     backend,
     available_now: bool = True,
+    files_per_commit: int | None = None,
 ) -> StreamingQuery:
-    """Label the staged prompts one file (about ``commit_rows`` comments) per micro-batch."""
+    """Label the staged prompts, ``files_per_commit`` files per micro-batch: by default one for each task slot."""
+    slots = files_per_commit or spark.sparkContext.defaultParallelism
     # The staged prompts carry the input's own row layout; their schema is read from the stage.
-    schema = spark.read.parquet(f"{work_dir}/stage/prompts").schema
+    schema = spark.read.parquet(f"{work_dir}/stage/prompts/0").schema
     prompts = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{work_dir}/stage/prompts")
+        .option("maxFilesPerTrigger", slots)
+        .parquet(f"{work_dir}/stage/prompts/*")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         replies_path = f"{work_dir}/replies/batch_id={batch_id}"
-        infer_batches(batch, backend, carry=("rows",)).write.mode("overwrite").parquet(replies_path)
+        infer_batches(batch, backend, slots, carry=("rows",)).write.mode("overwrite").parquet(replies_path)
         labels = L.labels_from_replies(s.read.parquet(replies_path), lexicon)
         labels.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id={batch_id}")
 

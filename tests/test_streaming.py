@@ -88,7 +88,7 @@ def test_labelling_resumes_after_first_commit(spark, work):
     lex = lexicon_map(spark.createDataFrame([("😍", 0.95, 0.01, 0.04)], "emoji string, pos double, neg double, neu double"))
     backend = GlossaryBackend({"bahi": 1, "khayeb": -1})
     labelling.stage(df, lex, work, commit_rows=100, buckets=1)
-    query = labelling.start_labelling_stream(spark, work, lex, backend, available_now=False)
+    query = labelling.start_labelling_stream(spark, work, lex, backend, available_now=False, files_per_commit=1)
     try:
         deadline = time.time() + 120
         while not any(p["numInputRows"] > 0 for p in query.recentProgress) and time.time() < deadline:
@@ -103,6 +103,10 @@ def test_labelling_resumes_after_first_commit(spark, work):
     assert labels.select("comment_id").distinct().count() == 250
     again = labelling.label_incrementally(df, lex, backend, work, commit_rows=100, buckets=1)
     assert again.count() == 250
+    more = [*rows, *(("youtube", "c", f"later {i} bahi", None) for i in range(30))]
+    later = assign_ids(spark.createDataFrame(more, "platform string, user_name string, comment string, comment_likes long"))
+    grown = labelling.label_incrementally(later, lex, backend, work, commit_rows=100, buckets=1)
+    assert grown.count() == grown.select("comment_id").distinct().count() == 280
     positives = labels.where(F.col("predicted_sentiment") == "Positive").count()
     assert positives == sum(1 for i in range(250) if i % 3)
 
@@ -124,7 +128,7 @@ def test_stream_labels_equal_batch_labels(spark, work):
     assert bag(streamed.select(*cols).collect()) == bag(batch.collect())
 
 
-def test_ingest_resumes_by_whole_creators(spark, work):
+def test_ingest_takes_each_creator_once_and_later_pages_too(spark, work):
     from crowdpulse.operators import collection as K
     from crowdpulse.schemas import LEDGER_KEYS
     from crowdpulse.streaming import ingest
@@ -133,33 +137,31 @@ def test_ingest_resumes_by_whole_creators(spark, work):
     pages = spark.read.parquet(f"{base}/landed_pages.parquet")
     roster = spark.read.parquet(f"{base}/roster.parquet")
     nothing = spark.createDataFrame([], LEDGER_KEYS)
-    ingest.stage_work(roster, pages, work, creators_per_batch=3)
-    query = ingest.start_ingest_stream(spark, roster, pages, nothing, work, available_now=False)
+    want = K.collected_comments(roster, pages, nothing, "youtube").unionByName(
+        K.collected_comments(roster, pages, nothing, "tiktok")
+    ).collect()
+    late = sorted({r["user_name"] for r in want})[0]
+    early = pages.where(F.col("user_name") != late)
+
+    # Stop after the first group, then resume.
+    ingest.stage_work(early, work, groups=3)
+    query = ingest.start_ingest_stream(spark, roster, nothing, work, available_now=False)
     try:
         deadline = time.time() + 180
         while not any(p["numInputRows"] > 0 for p in query.recentProgress) and time.time() < deadline:
             time.sleep(0.2)
     finally:
         query.stop()
-    resumed = ingest.ingest_incrementally(roster, pages, nothing, work, creators_per_batch=3)
-    # A retry of batch 0 reads the ledger as of the batches before it (nothing yet) and
-    # recomputes exactly the rows batch 0 committed, although its keys are now saved.
-    first = spark.read.parquet(f"{work}/comments/batch_id=0")
-    items = spark.read.parquet(f"{work}/items").collect()
-    done = spark.read.parquet(f"{work}/comments/batch_id=0").select("platform", "user_name").distinct().collect()
-    before = ingest.ledger_before(spark, f"{work}/ledger", 0)
-    assert before.count() == 0
-    redo = K.collected_comments(roster, pages, before, "youtube").unionByName(
-        K.collected_comments(roster, pages, before, "tiktok")
-    )
-    batch0 = {(r["platform"], r["user_name"]) for r in done}
-    assert batch0 <= {(r["platform"], r["user_name"]) for r in items}
-    redone = [r for r in redo.collect() if (r["platform"], r["user_name"]) in batch0]
-    assert bag(redone) == bag(first.collect())
-    want = K.collected_comments(roster, pages, nothing, "youtube").unionByName(
-        K.collected_comments(roster, pages, nothing, "tiktok")
-    )
-    assert want.count() > 0
-    assert bag(resumed.collect()) == bag(want.collect())
+    assert ingest.ledger_before(spark, f"{work}/ledger", 0).count() == 0
+    resumed = ingest.ingest_incrementally(roster, early, nothing, work, groups=3)
+    assert bag(resumed.collect()) == bag([r for r in want if r["user_name"] != late])
+
+    # A creator whose pages land later gives exactly its own comments; another run adds none.
+    for _ in range(2):
+        grown = ingest.ingest_incrementally(roster, pages, nothing, work, groups=3)
+        assert bag(grown.collect()) == bag(want)
     saved = ingest.read_ledger_keys(spark, work)
     assert saved.count() == saved.distinct().count() > 0
+    for group in range(3):
+        names = {r["user_name"] for r in ingest.pages_of_group(spark, work, group).select("user_name").distinct().collect()}
+        assert len(names) < pages.select("user_name").distinct().count()
