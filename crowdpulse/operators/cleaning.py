@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.functions.text import is_missing
@@ -17,18 +17,23 @@ SEED = 42
 SALT_BUCKETS = 32
 
 
-def drop_null_rows(comments: DataFrame) -> DataFrame:
-    """Drop rows with a missing value in any column the row's export really has.
+def is_complete() -> Column:
+    """Whether a raw comment row has a value in every column that its export really has.
 
-    ``comments`` is the raw comment table (values as stored). The video-site export
-    has no likes column, so only the app's rows are tested for missing likes.
+    The video-site export has no likes column, so only the app's rows are tested for
+    missing likes.
     """
     missing = (
         is_missing(F.col("user_name"))
         | is_missing(F.col("comment"))
         | ((F.col("platform") == "tiktok") & F.col("comment_likes").isNull())
     )
-    return comments.where(~missing)
+    return ~missing
+
+
+def drop_null_rows(comments: DataFrame) -> DataFrame:
+    """Drop incomplete rows of the raw comment table (values as stored)."""
+    return comments.where(is_complete())
 
 
 def creator_counts(df: DataFrame) -> DataFrame:
@@ -94,38 +99,24 @@ def low_volume_audit(comments: DataFrame, below: int = 9) -> DataFrame:
 EXPORT_COLUMNS = {"youtube": ["username", "comment"], "tiktok": ["user_name", "comment", "comment_likes"]}
 
 
-def stage_profile(df: DataFrame, stage: str) -> DataFrame:
-    """Rows and distinct creators (a null name counting once) per platform at one stage."""
-    return df.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct("user_name") + F.max(F.col("user_name").isNull().cast("int"))).alias("creators"),
-    ).withColumn("stage", F.lit(stage))
-
-
 def cleaning_funnel(comments: DataFrame, min_comments: int = MIN_COMMENTS, n: int = CAP) -> DataFrame:
     """Rows, columns and creators at each cleaning stage, with the rows each stage removed.
 
-    The capped stage holds exactly ``min(m, n)`` rows of each active creator, so it is
-    counted from the per-creator counts without drawing the sample.
+    One pass counts each creator's rows and complete rows; every stage follows from these
+    counts. The capped stage holds exactly ``min(m, n)`` rows of each active creator, so
+    no sample is drawn for it.
     """
-    no_nulls = drop_null_rows(comments)
-    counts = creator_counts(no_nulls)
-    active_counts = counts.where(F.col("comment_count") >= min_comments)
-    profiles = (
-        stage_profile(comments, "raw")
-        .unionByName(stage_profile(no_nulls, "no_nulls"))
-        .unionByName(
-            active_counts.groupBy("platform").agg(
-                F.sum("comment_count").alias("rows"), F.count(F.lit(1)).alias("creators")
-            ).withColumn("stage", F.lit("active"))
-        )
-        .unionByName(
-            active_counts.groupBy("platform").agg(
-                F.sum(F.least(F.col("comment_count"), F.lit(n))).alias("rows"), F.count(F.lit(1)).alias("creators")
-            ).withColumn("stage", F.lit("capped"))
-        )
-    )
-    stages = ["raw", "no_nulls", "active", "capped"]
+    complete, active = F.col("complete"), F.col("complete") >= min_comments
+    stages = {
+        "raw": (F.col("rows"), F.lit(True)), "no_nulls": (complete, complete > 0),
+        "active": (complete, active), "capped": (F.least(complete, F.lit(n)), active),
+    }
+    counts = comments.groupBy(*CREATOR).agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_complete()).alias("complete"))
+    totals = counts.groupBy("platform").agg(*[
+        F.struct(F.lit(stage).alias("stage"), F.sum(F.when(kept, rows)).alias("rows"), F.count_if(kept).alias("creators")).alias(stage)
+        for stage, (rows, kept) in stages.items()
+    ])
+    profiles = totals.select("platform", F.inline(F.array(*stages)))
     # Every stage gets a row for both exports even when it holds nothing.
     grid = comments.sparkSession.createDataFrame(
         [(p, s, i) for p in ("youtube", "tiktok") for i, s in enumerate(stages)],

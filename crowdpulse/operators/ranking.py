@@ -47,24 +47,30 @@ def row_number_by_digest(df: DataFrame, group: list[str], digest: str, name: str
 
 
 def global_rank(
-    df: DataFrame, score: str, tie: str, name: str = "rank", descending: bool = True, slices: int = 64
+    df: DataFrame, score: str, tie: str, name: str = "rank", descending: bool = True, prefix: int = 2
 ) -> DataFrame:
-    """1-based position of each row ordered by ``score`` (descending by default), then ``tie``.
+    """``df`` with the 1-based position of each row ordered by ``score`` (descending by default), then ``tie``.
 
-    Slice bounds are approximate quantiles of the score, computed once and used
-    as literals, so the slicing is the same in both uses of the input. Rows with
-    an equal score always share a slice.
+    A slice holds the rows with one score whose ``tie`` starts with the same ``prefix``
+    characters, so equal scores, however common, are numbered by many tasks. Slices are
+    shifted in two steps: by the rows with a better score, then by the earlier slices of
+    their own score. Only the table of distinct scores is summed in one task, so
+    ``score`` should be rounded. Null scores come last.
     """
-    key = -F.col(score) if descending else F.col(score)
-    keyed = df.withColumn("_key", key)
-    probs = [i / slices for i in range(1, slices)]
-    bounds = sorted(set(b for b in keyed.approxQuantile("_key", probs, 0.001) if b is not None))
-    slice_of = F.lit(0)
-    for b in bounds:
-        slice_of = slice_of + F.when(F.col("_key") > F.lit(b), 1).otherwise(0)
-    sliced = keyed.withColumn("_slice", F.when(F.col("_key").isNull(), F.lit(len(bounds) + 1)).otherwise(slice_of))
-    order = [F.col("_key").asc_nulls_last(), F.col(tie).asc()]
-    return _number_slices(sliced, [], "_slice", order, name).drop("_key")
+    start = F.coalesce(F.substring(F.col(tie), 1, prefix), F.lit(""))
+    key = F.coalesce(-F.col(score) if descending else F.col(score), F.lit(float("nan")))  # NaN sorts last
+    keyed = df.withColumn("_key", key + 0.0).withColumn("_start", start)
+    slices = keyed.groupBy("_key", "_start").agg(F.count(F.lit(1)).alias("_size"))
+    ahead = lambda w: F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    better = slices.groupBy("_key").agg(F.sum("_size").alias("_size")).select("_key", ahead(Window.orderBy("_key")).alias("_better"))
+    shifts = slices.select("_key", "_start", ahead(Window.partitionBy("_key").orderBy("_start")).alias("_before")).join(better, "_key")
+    local = F.row_number().over(Window.partitionBy("_key", "_start").orderBy(F.col(tie).asc_nulls_first()))
+    return (
+        keyed.withColumn("_local", local)
+        .join(shifts, ["_key", "_start"])
+        .withColumn(name, (F.col("_better") + F.col("_before") + F.col("_local")).cast("bigint"))
+        .select(*df.columns, name)
+    )
 
 
 def row_number_in_slices(df: DataFrame, group: list[str], slice_col: str, order: list[Column], name: str) -> DataFrame:

@@ -111,12 +111,11 @@ def merge_global_sentiment(summary: DataFrame) -> DataFrame:
 
 
 def rank_creators(merged: DataFrame, k: int | None = None) -> DataFrame:
-    """Creators by global score, best first, ties by name; optionally only the top ``k``."""
-    scores = merged.select("user_name", "global_score")
+    """Add each creator's rank by global score, best first, ties by name; optionally only the top ``k``."""
     if k is not None:
-        head = top_k(scores, [F.desc("global_score"), F.asc("user_name")], k)
+        head = top_k(merged, [F.desc("global_score"), F.asc("user_name")], k)
         return head.withColumn("rank", F.col("rank").cast("bigint")).orderBy("rank")
-    return global_rank(scores, "global_score", "user_name").orderBy("rank")
+    return global_rank(merged, "global_score", "user_name").orderBy("rank")
 
 
 def label_distribution(labelled: DataFrame) -> DataFrame:

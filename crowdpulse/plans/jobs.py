@@ -71,8 +71,7 @@ def lexicon(spark: SparkSession, base: str):
 
 
 def glossary_terms(spark: SparkSession, base: str) -> dict[str, int]:
-    rows = read_table(spark, base, "glossary").collect()
-    return {r["term"]: int(r["polarity"]) for r in rows}
+    return glossary_map(read_table(spark, base, "glossary")).terms
 
 
 def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -494,7 +493,8 @@ def merge_global_sentiment(spark, base):
 
 
 def rank_creators(spark, base):
-    return S.rank_creators(S.merge_global_sentiment(S.summarise_platform_sentiment(labelled(spark, base))))
+    merged = S.merge_global_sentiment(S.summarise_platform_sentiment(labelled(spark, base)))
+    return S.rank_creators(_stored(spark, merged.select("user_name", "global_score"), "global-scores"))
 
 
 def platform_score_gap(spark, base):
@@ -532,8 +532,7 @@ def audience_leaderboard(spark, base):
     labels = hybrid_labels(with_ids, lexicon(spark, base), backend, store_replies=lambda r: _stored(spark, r, "replies"))
     labels = _stored(spark, labels, "labels")
     merged = _stored(spark, S.merge_global_sentiment(S.summarise_platform_sentiment(labels)), "global-summary")
-    ranked = S.rank_creators(merged).drop("global_score")
-    return ranked.join(merged, "user_name").select(
+    return S.rank_creators(merged).select(
         "rank",
         "user_name",
         "global_score",
@@ -541,7 +540,7 @@ def audience_leaderboard(spark, base):
         "tiktok_sentiment_score",
         "youtube_total_comments",
         "tiktok_total_comments",
-    ).orderBy("rank")
+    )
 
 
 def _label_landed(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:

@@ -205,10 +205,10 @@ ROUTE = f"""CASE WHEN {EMOJI_ONLY} THEN 'emoji'
      WHEN comment IS NULL OR regexp_full_match(comment, '[{WS}]*') THEN 'blank'
      ELSE 'model' END"""
 
-FLAG_EMOJI_ONLY = f"WITH {RAW}, {TYPED} SELECT platform, user_name, comment, {EMOJI_ONLY} AS is_emoji_only FROM typed"
+FLAG_EMOJI_ONLY = f"WITH {RAW} SELECT platform, user_name, comment, coalesce({EMOJI_ONLY}, false) AS is_emoji_only FROM raw"
 
-EMOJI_CLUSTERS = f"""WITH {RAW}, {TYPED}
-SELECT platform, user_name, comment, coalesce(regexp_extract_all(comment, '{CLUSTER}'), []) AS clusters FROM typed"""
+EMOJI_CLUSTERS = f"""WITH {RAW}
+SELECT platform, user_name, comment, coalesce(regexp_extract_all(comment, '{CLUSTER}'), []) AS clusters FROM raw"""
 
 ROUTE_COMMENTS = f"""WITH {RAW}, {TYPED}, r AS (SELECT platform, user_name, comment, {ROUTE} AS route FROM typed)
 SELECT platform, user_name, comment, route,

@@ -24,3 +24,13 @@ def test_global_rank_matches_window_with_ties(spark):
     got = global_rank(df, "score", "name")
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), "name")).cast("bigint"))
     assert sorted(map(tuple, got.select("name", "score", "rank").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_common_scores_are_numbered_in_several_slices(spark):
+    """Nine tenths of the rows share one score, some scores are null, and further columns stay."""
+    score = F.when(F.col("id") % 10 > 0, F.lit(100.0)).when(F.col("id") % 100 > 0, F.col("id") / 7)
+    df = spark.range(2000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"), score.alias("score"), "id")
+    got = global_rank(df, "score", "name")
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("score"), "name")).cast("bigint"))
+    assert got.columns == want.columns
+    assert {r["id"]: r["rank"] for r in got.collect()} == {r["id"]: r["rank"] for r in want.collect()}
