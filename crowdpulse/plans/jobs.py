@@ -53,9 +53,12 @@ def pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_pages")
 
 
-def parsed_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Landed JSON pages, parsed and stored once, for jobs that read them more than once."""
-    return _stored(spark, landed.parsed_pages(pages(spark, base)), "parsed-pages")
+def parsed_pages(spark: SparkSession, base: str, platform: str | None = None) -> DataFrame:
+    """Landed pages of one platform or both, parsed and stored once, for jobs that read them more than once."""
+    chosen = pages(spark, base)
+    if platform:
+        chosen = chosen.where(F.col("platform") == platform)
+    return _stored(spark, landed.parsed_pages(chosen), "parsed-pages")
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -221,11 +224,11 @@ def cap_per_video(spark, base):
 
 
 def youtube_budget(spark, base):
-    return K.youtube_budget(parsed_pages(spark, base), ledger(spark, base))
+    return K.youtube_budget(parsed_pages(spark, base, "youtube"), ledger(spark, base))
 
 
 def tiktok_budget(spark, base):
-    return K.tiktok_budget(parsed_pages(spark, base), ledger(spark, base))
+    return K.tiktok_budget(parsed_pages(spark, base, "tiktok"), ledger(spark, base))
 
 
 def collection_totals(spark, base):
@@ -339,11 +342,11 @@ def preview_comments(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 
 
 def top_commenters(spark, base):
-    return P.top_commenters(K.valid_app_comments(parsed_pages(spark, base)))
+    return P.top_commenters(K.valid_app_comments(parsed_pages(spark, base, "tiktok")))
 
 
 def approx_distinct_commenters(spark, base):
-    return P.approx_distinct_commenters(K.valid_app_comments(parsed_pages(spark, base)))
+    return P.approx_distinct_commenters(K.valid_app_comments(parsed_pages(spark, base, "tiktok")))
 
 
 # ---------------------------------------------------------------- emoji and routing
@@ -553,7 +556,7 @@ def _label_landed(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
 
 def monthly_sentiment_trend(spark, base):
     """Comments and score of each app creator per month, beside the month before."""
-    records = K.valid_app_comments(parsed_pages(spark, base)).where("timestamp is not null")
+    records = K.valid_app_comments(parsed_pages(spark, base, "tiktok")).where("timestamp is not null")
     rows = records.select(F.lit("tiktok").alias("platform"), "page_id", "pos", "user_name", "timestamp", F.col("text").alias("comment"))
     return A.monthly_sentiment_trend(_label_landed(spark, base, rows))
 
