@@ -23,7 +23,7 @@ from crowdpulse.session import ship_package
 
 DOCUMENT_END = 1
 WORDS_KEPT = 700_000
-TOKENS_AT_ONCE = 8_000_000
+TOKENS_AT_ONCE = 2_000_000
 SEQUENCES_PER_TASK = 1 << 33
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
