@@ -10,11 +10,13 @@ room for each piece.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +26,23 @@ from crowdpulse.session import ship_package
 DOCUMENT_END = 1
 WORDS_KEPT = 700_000
 TOKENS_AT_ONCE = 2_000_000
+ROWS_AT_ONCE = 1000
 SEQUENCES_PER_TASK = 1 << 33
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer whose tokens never cross white space.
+    """Token ids of texts, for a word-level BPE: lower case, tokens never cross white space, ``</w>`` ends a word.
 
     Words repeat, so the first ``WORDS_KEPT`` distinct words are tokenised once and
-    remembered. New words are tokenised together, with a mark between them that is
+    remembered. New words are tokenised together. Most are Latin letters with at most a
+    comma or full stop after them; their letters in lower case are one word to the
+    tokenizer, so its word ends tell them apart. Between others stands a mark that is
     always a token of its own.
     """
 
     MARK = "|"
+    LATIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,15 +50,31 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self._ids([self.MARK])[0]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.stop = {c: self._ids([c])[0].tobytes() for c in ("", ",", ".")}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        marked = [w for w in words if self.MARK in w]
+        latin = {w: (m[1].lower(), m[2]) for w in words if (m := self.LATIN.fullmatch(w))}
+        letters = {w: self.known.get(w) for w, _ in latin.values()}
+        new = [w for w, ids in letters.items() if ids is None]
+        for at in range(0, len(new), 1000):
+            some = new[at : at + 1000]
+            ids = self._ids([" ".join(some)])[0]
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            letters.update((w, packed[a:b]) for w, a, b in zip(some, [0, *ends], ends, strict=False))
+        self.known.update((w, letters[word] + self.stop[stop]) for w, (word, stop) in latin.items())
+
+        others = [w for w in words if w not in latin]
+        marked = [w for w in others if self.MARK in w]
         self.known.update(zip(marked, (ids.tobytes() for ids in self._ids(marked)), strict=True))
-        plain = [w for w in words if self.MARK not in w]
+        plain = [w for w in others if self.MARK not in w]
         for at in range(0, len(plain), 1000):
             some = plain[at : at + 1000]
             ids = self._ids([f" {self.MARK} ".join([*some, ""])])[0]
@@ -61,17 +83,30 @@ class WordTokenizer:
             packed = ids.tobytes()
             self.known.update((w, packed[a:b]) for w, a, b in zip(some, starts, ends, strict=False))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none.
+
+        Only distinct words are looked up one by one; their ids are then copied to every
+        place at which they occur.
+        """
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
         self._learn(new)
-        known = self.known
-        found = [b"".join([known[w] for w in ws]) for ws in words]
-        if len(known) > WORDS_KEPT:
+        found = [self.known[w] for w in distinct]
+        if len(self.known) > WORDS_KEPT:
             for word in new:
-                del known[word]
-        return found
+                del self.known[word]
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        place = coded.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[place])))
+        copied = np.repeat(starts[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[copied].tobytes()
+        cuts = (4 * ends[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 @lru_cache(maxsize=1)
@@ -177,9 +212,9 @@ def pack(
         tokens: list[bytes] = []
         waiting = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = [t + end for t in tokenizer.encode(part["text"].to_pylist())]
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                found = [t + end for t in tokenizer.encode(part["text"])]
                 ids += part["doc_id"].to_pylist()
                 tokens += found
                 waiting += sum(map(len, found)) // 4

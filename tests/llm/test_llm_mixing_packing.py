@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,8 +72,9 @@ def test_words_are_tokenised_as_whole_texts_are():
     texts = [
         "It's  a TEST, with\tÉtés, é and ́ marks...\n\nΟΔΟΣ ΣΑΣ 12345   x\x1cy", "", " ", None,
         "end<|endoftext|>start <|startoftext|> don't", "日本語 テキスト 🙂🙂 zero​width", "a" * 5000,
+        "Straße, ÀÉÎÕÜ ÿ. Éa. Word word, WORD. words.. a,b c., İ. ŒUVRE, × ÷. 's don.",
     ]
-    found = packing.WordTokenizer(TOKENIZER).encode(texts)
+    found = packing.WordTokenizer(TOKENIZER).encode(pa.array(texts))
     for text, ids in zip(texts, found, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
