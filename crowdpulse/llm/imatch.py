@@ -8,7 +8,7 @@ lexicon terms, sorted, are hashed; texts with equal hashes are near duplicates.
 One hash breaks as soon as one term changes. So the hash is taken over the whole lexicon
 and over 30 randomised subsets of it: six with a quarter of its terms, six with a 16th, and
 so on to six with a 1024th. A text of any length then has subsets in which it has only a
-term or two, and the share of subsets that two texts agree on tells how alike they are.
+term or two, and how often two texts agree on such subsets tells how alike they are.
 
 The upper end of the band bounds the lexicon: if a term must occur in a thousandth of all
 documents, there are at most a thousand times as many terms as the average document has.
@@ -85,7 +85,21 @@ def with_fingerprints(df: DataFrame, lexicon: list[int], columns: dict[str, str]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of lexicon subsets on which two fingerprints agree, among those in which either text has a term."""
-    pairs = F.arrays_zip(F.split(a, r"\.").alias("a"), F.split(b, r"\.").alias("b"))
-    filled = F.filter(pairs, lambda p: (p["a"] != "-") | (p["b"] != "-"))
-    return F.size(F.filter(filled, lambda p: p["a"] == p["b"])) / F.size(filled)
+    """Estimated resemblance of two texts, from 0 to 1, by their fingerprints.
+
+    Each seed's subsets are nested. The smallest in which either text has a term holds only
+    a few of their terms, so the share of seeds on which the texts agree there comes close
+    to the share of terms that they have in common. A seed without such a subset compares
+    the hashes over the whole lexicon.
+    """
+    marks = F.arrays_zip(F.split(a, r"\.").alias("a"), F.split(b, r"\.").alias("b"))
+
+    def agree(pairs: Column, seed: Column) -> Column:
+        nested = [F.get(pairs, seed + 1 + level * SEEDS) for level in reversed(range(LEVELS))]
+        smallest = [F.when((p["a"] != "-") | (p["b"] != "-"), p["a"] == p["b"]) for p in nested]
+        whole = F.get(pairs, F.lit(0))
+        return F.coalesce(*smallest, whole["a"] == whole["b"])
+
+    seeds = F.sequence(F.lit(0), F.lit(SEEDS - 1))
+    agreeing = F.transform(F.array(marks), lambda pairs: F.size(F.filter(seeds, lambda seed: agree(pairs, seed))))  # splits the marks once
+    return F.get(agreeing, F.lit(0)) / SEEDS
