@@ -133,12 +133,14 @@ def train(
     """Build the model from rows with a text and a language.
 
     For each language, ``passages`` rows with the lowest hash of their identifier each
-    give one passage of at most ``passage_chars`` characters. This bounds the sample, the
+    give one passage of at most ``passage_chars`` characters, from a place in the text that
+    another hash picks, so that openings don't stand for whole texts. This bounds the sample, the
     automata and the table, however large ``labelled`` is. Raises ``ValueError`` if no row
     has both a text with a letter and a language.
     """
+    start = F.pmod(F.xxhash64(id_col, F.lit("start")), F.greatest(F.length(text_col) - passage_chars, F.lit(0)) + 1) + 1
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place"), F.substring(text_col, 1, passage_chars).alias("passage")
+        F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place"), F.substring(F.col(text_col), start.cast("int"), F.lit(passage_chars)).alias("passage")
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("place", "passage"))
     sample = rows.withColumn("n", place).where(F.col("n") <= passages).collect()
