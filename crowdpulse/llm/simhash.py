@@ -150,8 +150,10 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, digest, bits, component_id`` for each row of ``docs``.
+    """``doc_id, digest, bits, root, component_id`` for each row of ``docs``.
 
+    ``root`` is one fingerprint of the group. It is never null and tells groups apart, also
+    where identifiers are missing or stand for several texts.
     ``component_id`` is the smallest identifier that chains of links reach from the row,
     itself included. Texts without words have fingerprint 0 and are linked like others.
     A null text counts as empty; a null identifier never names a group unless the group
@@ -162,15 +164,18 @@ def near_duplicate_groups(
     roots = components(near_links(distinct, max_distance))
     placed = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = placed.select("bits", "root").join(named, "root").select("bits", "component_id")
-    return rows.join(groups, "bits").select("doc_id", "digest", "bits", "component_id")
+    groups = placed.select("bits", "root").join(named, "root").select("bits", "root", "component_id")
+    return rows.join(groups, "bits").select("doc_id", "digest", "bits", "root", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest identifier; its columns stay as they are."""
+    """``docs`` with one document of each group, the one with the smallest identifier; its columns stay as they are.
+
+    A document without an identifier stays only if its group has no other.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = first.groupBy("doc_id").agg(F.min("digest").alias("digest")).withColumnRenamed("doc_id", "id")
+    winners = first.groupBy("root", F.col("doc_id").alias("id")).agg(F.min("digest").alias("digest"))
     return keep_documents(docs, winners, id_col, text_col)

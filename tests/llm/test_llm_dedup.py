@@ -109,6 +109,13 @@ def test_near_groups_match_brute_force(spark):
     assert sorted(r["doc_id"] for r in left) == sorted(set(expected.values()))
 
 
+def test_near_dedup_keeps_one_document_of_each_group_whatever_the_identifiers(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (7, text("d")), (7, text("e")), (9, text("e")), (None, text("e"))]
+    left = simhash.drop_near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [(text("a"), None), (text("b"), None), (text("c"), None), (text("d"), 7), (text("e"), 7)]
+
+
 def test_votes_of_long_texts_are_added_up(monkeypatch):
     text = " ".join(str(i * i) for i in range(500))
     monkeypatch.setattr(simhash, "VOTES_AT_ONCE", 64)
