@@ -26,7 +26,7 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-SKIPPED = frozenset("audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split())
+SKIPPED = frozenset("audio button canvas datalist iframe math noscript object script select style svg template textarea title video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends open elements of these kinds, up to the nearest element of the scope.
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -67,6 +67,7 @@ class Page(HTMLParser):
         self.blocks: list[tuple[int, str, int]] = []
         self.open: list[tuple[str, int]] = [("", 0)]  # open tags with the element that their text belongs to
         self.skipping: str | None = None
+        self.in_head = False
         self.depth = self.links = self.linked = 0
         self.pieces: list[str] = []
         self.feed(html)
@@ -82,13 +83,18 @@ class Page(HTMLParser):
         self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head and tag == "body":
+            self.skipping = None  # nothing opened in the head reaches into the body
         if self.skipping:
             self.depth += tag == self.skipping
             return
+        if tag == "head":  # what it may hold has no text or is skipped by itself; anything else ends it, with or without an end tag
+            self.in_head = len(self.open) <= 2
+            return
         if tag in SKIPPED:
-            if tag != "head" or len(self.open) <= 2:
-                self.skipping, self.depth = tag, 1
+            self.skipping, self.depth = tag, 1
             return
+        self.in_head &= tag in VOID
         if tag == "br" or tag == "img":
             self.pieces.append(" ")
             return
@@ -121,6 +127,9 @@ class Page(HTMLParser):
         del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
+        if self.in_head and tag == "head":
+            self.in_head, self.skipping = False, None
+            return
         if self.skipping:
             self.depth -= tag == self.skipping
             if not self.depth or tag == "html":

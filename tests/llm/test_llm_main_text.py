@@ -69,6 +69,15 @@ def test_markup_inside_blocks(model):
     ]
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title><style>p {}</style>", "<head><noscript><link href=x><body>",
+    "<head><title>x</title><noscript>Turn scripts on.</noscript></head><body>", "<head><object></head><body>", "<title>x</title>",
+])
+def test_the_head_ends_where_the_body_starts(model, head):
+    article = "<article><h1>Title</h1><p>A paragraph of the article, with a full stop.</p></article>"
+    assert model.extract(f"<!doctype html><html>{head}{article}</html>") == "Title\n\nA paragraph of the article, with a full stop."
+
+
 def test_odd_pages(spark, model):
     long_page = "<article>" + "<p>A paragraph of the article, with a full stop.</p>" * 20_000 + "</article>"
     deep = "<div>" * 3000 + "text" + "</div>" * 3000
