@@ -6,6 +6,10 @@ the reference contains. A text in the reference's own language falls into few, l
 phrases; phrases times the bits that name a place in the reference, per letter, estimate
 the cross entropy. The language with the lowest estimate wins.
 
+The symbols are the bytes of letters in UTF-8. So every letter of every script stays
+apart from all others, and the alphabet has at most 256 symbols, however many letters
+a script has.
+
 The automata are turned into one transition table, in which a missing transition starts
 a new phrase. Texts are cut into blocks of 512 symbols, and numpy advances all blocks of
 a batch and all languages together, one symbol at a time.
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +32,26 @@ UNDETERMINED = "und"
 BLOCK = 512
 NEW_PHRASE = 1 << 30
 GAP = 0  # whatever is not a letter; runs of it count once
+NONE = 255  # fills up the symbols of letters that have fewer than four bytes
+LETTERS_END = 1 << 18  # no code point from here on is a letter
+
+
+def _letter_bytes(char: str) -> bytes:
+    return char.lower()[0].encode()
 
 
-def _letter_codes(letters: str) -> np.ndarray:
-    """Symbol of each UTF-16-range code point: 0 for a non-letter, its number in ``letters``, or one more for other letters."""
-    number = {c: i + 1 for i, c in enumerate(letters)}
-    codes = np.zeros(1 << 16, np.uint8)
-    for point in range(1 << 16):
+@lru_cache(maxsize=4)
+def _letter_codes(known: bytes) -> np.ndarray:
+    """Up to four symbols of each code point: 0 for a non-letter, else for each byte its place in ``known`` from 1, or one more for other bytes."""
+    number = np.full(256, len(known) + 1, np.uint8)
+    number[list(known)] = np.arange(1, len(known) + 1)
+    codes = np.full((LETTERS_END, 4), NONE, np.uint8)
+    codes[:, 0] = GAP
+    for point in range(LETTERS_END):
         char = chr(point)
         if char.isalpha():
-            codes[point] = number.get(char.lower(), len(letters) + 1)
+            encoded = _letter_bytes(char)
+            codes[point, : len(encoded)] = number[list(encoded)]
     return codes
 
 
@@ -76,7 +91,7 @@ class Model:
     """Transition table over the states of all languages, and what is needed to use it."""
 
     languages: list[str]
-    letters: str
+    letters: bytes  # all that occur in letters of the references
     starts: np.ndarray
     phrase_bits: np.ndarray
     table: np.ndarray
@@ -85,16 +100,16 @@ class Model:
         """Symbols of all texts in a row with gaps merged, and how many belong to each text."""
         points = np.frombuffer("".join(f" {t or ''}" for t in texts).encode("utf-32-le", "replace"), np.uint32)
         sizes = np.fromiter((len(t or "") + 1 for t in texts), np.int64, len(texts))
-        found = codes[np.minimum(points, 0xFFFF)]
-        for i in np.flatnonzero(points > 0xFFFF):
-            found[i] = len(self.letters) + 1 if chr(points[i]).isalpha() else GAP
+        found = codes[np.minimum(points, LETTERS_END - 1)]
         ends = np.cumsum(sizes)
-        keep = found != GAP
-        keep[1:] |= found[:-1] != GAP
+        letter = found[:, 0] != GAP
+        keep = letter.copy()
+        keep[1:] |= letter[:-1]
         keep[ends[:-1]] = False  # the blank put before each text
         keep[:1] = False
-        kept = np.concatenate(([0], np.cumsum(keep)))
-        return found[keep], np.diff(kept[np.concatenate(([0], ends))])
+        used = (found != NONE) & keep[:, None]
+        kept = np.concatenate(([0], np.cumsum(used.sum(axis=1))))
+        return found[used], np.diff(kept[np.concatenate(([0], ends))])
 
     def phrases(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Number of phrases of each text (row) against each language (column)."""
@@ -150,7 +165,7 @@ def train(
             by_lang.setdefault(row["lang"], []).append(row["passage"])
     if not by_lang:
         raise ValueError("no labelled text to learn from")
-    letters = "".join(sorted({c for ps in by_lang.values() for p in ps for c in p.lower() if c.isalpha() and ord(c) < 1 << 16}))[:200]
+    letters = bytes(sorted({b for c in {c for ps in by_lang.values() for p in ps for c in p} if c.isalpha() for b in _letter_bytes(c)}))
     model = Model(list(by_lang), letters, np.zeros(0, np.int64), np.ones(0), np.zeros((0, 0), np.int32))
     codes, other = _letter_codes(letters), len(letters) + 1
     tables, starts, bits = [], [], []

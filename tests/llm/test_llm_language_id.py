@@ -57,6 +57,26 @@ def test_phrases_are_longest_matches(spark, monkeypatch):
             assert found[row, column] == count
 
 
+@pytest.mark.parametrize("first", [0x4E00, 0xAC00, 0x20000])
+def test_languages_that_share_a_large_script(spark, first):
+    """Made-up languages with the same 1500 letters and word lengths, in which different letters follow each other."""
+    rng = random.Random(4)
+
+    def text(step, words):
+        letters = [rng.randrange(1500)]
+        while len(letters) < 2 * words:
+            letters.append((letters[-1] * step + rng.randrange(3)) % 1500)
+        return " ".join(chr(first + a) + chr(first + b) for a, b in zip(letters[::2], letters[1::2], strict=True))
+
+    steps = {"a": 7, "b": 11, "c": 13}
+    rows = [(100 * i + n, text(step, 200), lang) for i, (lang, step) in enumerate(steps.items()) for n in range(60)]
+    rows.append((999, "".join(map(chr, [*range(0x61, 0x7B), *range(0x3B1, 0x3CA), *range(0x430, 0x450), *range(0x561, 0x587), *range(0x10D0, 0x10F1), *range(0x5D0, 0x5EB), *range(0x905, 0x93A)])), "z"))
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    asked = [(i, text(step, 100), lang) for lang, step in steps.items() for i in range(20)]
+    found = language_id.identify(spark.createDataFrame(asked, "doc_id bigint, text string, lang string").coalesce(1), model).collect()
+    assert [r["lang_pred"] for r in found] == [lang for _, _, lang in asked]
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 4 <> 2"))
