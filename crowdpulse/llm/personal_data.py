@@ -2,7 +2,7 @@ r"""Personal data: strict patterns, and boosted trees over what looser patterns
 
 Strict patterns find e-mail and IP addresses, payment cards with a valid checksum and
 international phone numbers; these spans always count. Looser generators then propose
-whatever might be an address or a number, once for each meaning that it could have, so
+whatever might be an address of either sort or a number from seven digits, once for each meaning that it could have, so
 proposals overlap. Gradient-boosted trees rate each proposal by its format and the words
 around it. A proposal is selected if its probability passes the threshold of its kind,
 which is calibrated on examples that the trees have not seen, if no strict span overlaps
@@ -31,11 +31,19 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTES_OF_IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-LOOSE_NUMBER = r"(?<![A-Za-z0-9.,])\(?[0-9](?:[\x20()./-]{0,2}+[0-9]){8,18}+(?![A-Za-z0-9])"
+LOOSE_NUMBER = r"(?<![A-Za-z0-9.,])\(?[0-9](?:[\x20()./-]{0,2}+[0-9]){6,18}+(?![A-Za-z0-9])"
 LOOSE_EMAIL = (
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:\x20?[(\[]at[)\]]\x20?|\x20@\x20)"
     r"[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++"
 )
+# Version 6 addresses, and version 4 addresses with a dot in brackets or written out.
+LOOSE_IP = (
+    r"(?<![A-Za-z0-9:.])(?:(?=[:\[\]]{0,6}[0-9A-Fa-f])(?:[0-9A-Fa-f]{0,4}+(?::|\[:\])){2,8}+[0-9A-Fa-f]{0,4}+"
+    r"|[0-9]{1,3}+(?:(?:\.|\x20?[(\[](?:\.|dot)[)\]]\x20?)[0-9]{1,3}+){3})(?![A-Za-z0-9:])"
+)
+MAYBE_IP = r":[0-9A-Fa-f]{0,4}:|\[:\]|[0-9]\x20?[(\[](?:\.|dot)[)\]]"
+IP_OF_8 = r"^(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}$"
+IP_WITH_GAP = r"^(?!.*::.*::)(?!.*:::)(?!:[^:])(?!.*[^:]:$)(?=(?:[^:]*:){2,7}[^:]*$).*::"
 AROUND = 24
 BLOCK = 256
 
@@ -86,12 +94,16 @@ def _features(kind: Column, s: Column) -> dict[str, Column]:
     value, before, after = s["value"], F.lower(s["before"]), s["after"]
     digits = _digits(value)
     yes = lambda c: c.cast("double")
+    colons = F.regexp_replace(value, r"[\[\]]", "")
+    address = colons.rlike(IP_OF_8) | colons.rlike(IP_WITH_GAP) | F.regexp_replace(value, "[^0-9]+", ".").rlike(BYTES_OF_IP)
     hints = {f"after a word for {k}": yes(before.rlike(rf"\b(?:{'|'.join(map(re.escape, v))})\b[^a-z]*$")) for k, v in HINTS.items()}
     return {
-        "as card": yes(kind == "card"), "as phone": yes(kind == "phone"), "digits": yes(F.length(digits)),
+        "as card": yes(kind == "card"), "as phone": yes(kind == "phone"), "as ip": yes(kind == "ip"), "valid address": yes((kind == "ip") & address), "digits": yes(F.length(digits)),
         "checksum": yes(F.call_function("luhn_check", digits)), "groups": yes(F.size(F.split(value, "[^0-9]+"))), "four by four": yes(value.rlike(r"^[0-9]{4}([ .-]?[0-9]{4})+$")),
         "bracket": yes(value.rlike(r"[(]")), "dots": yes(F.length(value) - F.length(F.replace(value, F.lit("."), F.lit("")))),
         "zero first": yes(digits.startswith("0")), "like a date": yes(digits.rlike("^(19|20)[0-9]{2}(0[1-9]|1[0-2])[0-3][0-9]")),
+        "day first": yes(value.rlike(r"^[0-3]?[0-9][./-][01]?[0-9][./-](19|20)[0-9]{2}$")), "two years": yes(value.rlike(r"^(1[0-9]|20)[0-9]{2}\D(1[0-9]|20)[0-9]{2}$")),
+        "thousands": yes(value.rlike(r"^[0-9]{1,3}([ .][0-9]{3})+$")),
         "book number": yes(digits.rlike("^97[0-9]{11}$")), "after a sign": yes(before.rlike(r"[=#$\"'/_-]\s*$")), "before a sign": yes(after.rlike(r"^[\"'/_%=-]")),
         "sign at": yes(value.contains("@")), "written at": yes(value.rlike(r"[(\[]at[)\]]")), "known ending": yes(value.rlike(r"(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$")),
         **hints,
@@ -103,6 +115,7 @@ def _propose(df: DataFrame) -> DataFrame:
     numbers = df["text"].rlike("[0-9]")
     df = _locate(df, "numbers", LOOSE_NUMBER, numbers)
     df = _locate(df, "addresses", LOOSE_EMAIL, df["text"].rlike(r"[(\[]at[)\]]|\x20@\x20"))
+    df = _locate(df, "hosts", LOOSE_IP, df["text"].rlike(MAYBE_IP))
 
     def read(kind: str, column: str) -> Column:
         return F.transform(column, lambda s: F.struct(
@@ -110,7 +123,8 @@ def _propose(df: DataFrame) -> DataFrame:
             *[f.alias(f"f{i}") for i, f in enumerate(_features(F.lit(kind), s).values())],
         ))
 
-    return df.withColumn("proposals", F.concat(read("card", "numbers"), read("phone", "numbers"), read("email", "addresses"))).drop("numbers", "addresses")
+    proposals = F.concat(read("card", "numbers"), read("phone", "numbers"), read("email", "addresses"), read("ip", "hosts"))
+    return df.withColumn("proposals", proposals).drop("numbers", "addresses", "hosts")
 
 
 def _tree(lines: list[str], at: int, value: list[Column]) -> tuple[Column, int]:

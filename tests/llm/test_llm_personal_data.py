@@ -71,6 +71,18 @@ def test_added_spans(spark, model):
     assert added[3:] == ["", "", ""]
 
 
+def test_added_addresses_and_local_numbers(spark, model):
+    """Made-up texts with one value each that the strict patterns miss, and some that only look like one."""
+    values = {
+        "ip": ["2001:db8::8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "2001:db8:0:1:1:1:1:1", "10.0.0[.]1", "192[.]168[.]0[.]17", "10[dot]1[dot]2[dot]3"],
+        "phone": ["555-0134", "555 0134", "5550-0134"],
+    }
+    cases = [(kind, v, "login from " if kind == "ip" else "please call ") for kind, vs in values.items() for v in vs]
+    none = ["at 12:34:56 it was", "host aa:bb:cc:dd:ee:ff is", "std::vector and Foo::bar", "in 1998-2004 it was", "on 2024-03-15 there", "order 5550134 was", "on 15.03.2024 there"]
+    added = [a for _, (_, a) in sorted(found(spark, model, [f"{before}{v} then" for _, v, before in cases] + none).items())]
+    assert added == [f"{kind}:{len(before)}:{len(before) + len(v)}" for kind, v, before in cases] + [""] * len(none)
+
+
 def test_held_out_examples(spark, model):
     """Other examples than those learnt from: few false alarms, most found."""
     rows = [r for r in labelled_spans(800, seed=5) if r[2] != "phone" or r[3]]
