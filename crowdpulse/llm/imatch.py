@@ -36,14 +36,16 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", least_share: float = 0.001, most_share: float = 0.05) -> list[int]:
-    """Hashes of the terms that occur in ``least_share`` to ``most_share`` of all documents, and in two at least.
+    """Hashes of the terms that occur in ``least_share`` to ``most_share`` of all distinct texts, and in two at least.
 
-    Document frequencies cover all words of all documents. The result has at most
-    ``1 / least_share`` times as many terms as the average document.
+    Document frequencies cover all words of all texts. Copies count once, so a text that is
+    often repeated keeps its terms in the band. The result has at most ``1 / least_share``
+    times as many terms as the average text.
     """
-    each = docs.select(F.explode(terms(F.col(text_col))).alias("term"))
-    counted = each.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    documents = docs.count()
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(text.alias("text")).groupBy(F.xxhash64("text").alias("digest")).agg(F.first("text").alias("text"))
+    counted = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    documents = docs.select(F.xxhash64(text)).distinct().count()
     band = F.col("n").between(max(2.0, least_share * documents), max(2.0, most_share * documents))
     return sorted(row["term"] for row in counted.where(band).select("term").collect())
 
@@ -73,14 +75,14 @@ def with_fingerprints(df: DataFrame, lexicon: list[int], columns: dict[str, str]
 
     A fingerprint is 31 hashes of eight hexadecimal digits, joined by dots, with ``-`` for
     a subset that has no term of the text. Equal texts have equal fingerprints. For a text
-    without lexicon terms, the first hash covers all its terms. A null text counts as empty.
+    without lexicon terms, all its terms take their place. A null text counts as empty.
     """
     known = f"transform(terms, some -> filter(some, term -> term in ({', '.join(f'{t}L' for t in lexicon) or 'null'})))"
     rows = df.select(F.struct("*").alias("row"), F.array(*[terms(F.col(c)) for c in columns.values()]).alias("terms"))
     rows = rows.withColumn("kept", F.expr(known))
-    whole = lambda i: _hash(F.when(F.size(F.col("kept")[i]) > 0, F.col("kept")[i]).otherwise(F.col("terms")[i]))
+    rows = rows.withColumn("kept", F.transform("kept", lambda some, i: F.when(F.size(some) > 0, some).otherwise(F.get("terms", i))))
     subsets = F.transform("kept", _subset_hashes)
-    marks = [F.concat_ws(".", whole(i), F.col("subsets")[i]).alias(name) for i, name in enumerate(columns)]
+    marks = [F.concat_ws(".", _hash(F.col("kept")[i]), F.col("subsets")[i]).alias(name) for i, name in enumerate(columns)]
     return rows.withColumn("subsets", subsets).select("row.*", *marks)
 
 

@@ -54,6 +54,18 @@ def test_fingerprints(spark):
     assert near[word, other] == near[word, empty] == 0
 
 
+def test_copies_do_not_push_terms_out_of_the_lexicon(spark):
+    texts = corpus()
+    assert imatch.lexicon(frame(spark, texts + texts[5:6] * 80), "text", 0.01, 0.3) == imatch.lexicon(frame(spark, texts), "text", 0.01, 0.3) != []
+
+
+def test_texts_without_lexicon_terms_are_compared_by_all_terms(spark):
+    text = " ".join(f"rare{i}" for i in range(300))
+    docs = spark.createDataFrame([(text, text + " more")], "a string, b string")
+    marked = imatch.with_fingerprints(docs, [1], {"x": "a", "y": "b"})
+    assert marked.select(imatch.likeness(F.col("x"), F.col("y"))).first()[0] > 0.5
+
+
 def test_empty_lexicon_and_table(spark):
     docs = frame(spark, ["a b", "c"])
     assert imatch.lexicon(docs) == []
