@@ -25,8 +25,13 @@ KEY = ["digest", "proof"]
 
 
 def _merge(runs: DataFrame) -> DataFrame:
-    """One round: records of the same run and text become one."""
-    return runs.groupBy("run", *KEY).agg(F.min("rank").alias("rank"), F.sum("copies").alias("copies"))
+    """One round: records of the same run and text become one.
+
+    The least rank is taken of a struct, which a hash table of sums can't hold. So Spark
+    sorts the records of each task and merges neighbours, before the exchange and after it.
+    """
+    least = F.min(F.struct(F.col("rank").isNull(), "rank"))["rank"]
+    return runs.groupBy("run", *KEY).agg(least.alias("rank"), F.sum("copies").alias("copies"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:

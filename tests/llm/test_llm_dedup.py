@@ -54,6 +54,12 @@ def test_exact_dedup_keeps_whole_rows_once(spark):
     assert all(tuple(r)[3:] == EXTRA for r in rows)
 
 
+def test_exact_groups_are_merged_in_sorted_order(spark):
+    records = spark.range(9).selectExpr("id % 2 run", "id % 3 digest", "binary('x') proof", "id rank", "1L copies")
+    plan = exact_dedup._merge(records)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+
+
 def test_empty_tables(spark):
     empty = frame(spark, ODD).where("false")
     assert exact_dedup.duplicate_groups(empty).count() == 0
