@@ -5,10 +5,11 @@ other document has are often noise. I-Match keeps the terms between: the lexicon
 the terms whose inverse document frequency lies in a chosen band. A text's distinct
 lexicon terms, sorted, are hashed; texts with equal hashes are near duplicates.
 
-One hash breaks as soon as one term changes. So the hash is taken over the whole lexicon
-and over 30 randomised subsets of it: six with a quarter of its terms, six with a 16th, and
-so on to six with a 1024th. A text of any length then has subsets in which it has only a
-term or two, and how often two texts agree on such subsets tells how alike they are.
+One hash breaks as soon as one term changes. So further hashes are taken over randomised
+subsets of the lexicon. Each of 30 seeds has five nested ones, with a quarter of the terms,
+a 16th, and so on to a 1024th, and a text is hashed over the smallest in which it has a term.
+That leaves only a term or two of a text of any length, and the share of seeds on which two
+texts agree tells how alike they are.
 
 The upper end of the band bounds the lexicon: if a term must occur in a thousandth of all
 documents, there are at most a thousand times as many terms as the average document has.
@@ -18,13 +19,13 @@ shuffled or exploded to be fingerprinted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each seed reads its own ten bits of a term's hash; a subset keeps the terms whose first 2, 4, 6, 8 or 10 of them are zero.
-SEEDS = 6
+# Six seeds share one new hash of a term and read ten bits of it each; a subset keeps the terms whose first 2, 4, 6, 8 or 10 of them are zero.
+HASHES = 5
+SEEDS_A_HASH = 6
+SEEDS = HASHES * SEEDS_A_HASH
 LEVELS = 5
 BITS = 2
 
@@ -54,54 +55,46 @@ def _hash(some: Column) -> Column:
     return F.right(F.lpad(F.hex(F.xxhash64(some)), 16, "0"), F.lit(8))
 
 
-def _thinner(mask: int) -> Callable[[Column, Column], Column]:
-    """Keeps the terms whose bits for the seed are zero under ``mask``."""
-    bits = lambda term, seed: F.call_function("shiftright", term, seed * BITS * LEVELS).bitwiseAND(F.lit(mask))
-    return lambda some, seed: F.filter(some, lambda term: bits(term, seed) == 0)
+def _smallest_subset(some: Column, seed: Column) -> Column:
+    """The hashed terms in the seed's smallest subset that has any of them; all if none has."""
+    masks = F.array(*[F.lit((1 << BITS * level) - 1).cast("bigint") for level in range(1, LEVELS + 1)])
+
+    def thinner(some: Column, mask: Column) -> Column:
+        fewer = F.filter(some, lambda term: F.call_function("shiftright", term, seed * BITS * LEVELS).bitwiseAND(mask) == 0)
+        return F.coalesce(F.get(F.filter(F.array(fewer, some), lambda terms: F.size(terms) > 0), F.lit(0)), some)
+
+    return F.aggregate(masks, some, thinner)
 
 
-def _subset_hashes(kept: Column) -> Column:
-    """Hashes of all random subsets of the sorted terms ``kept``; smaller subsets are cut from larger ones."""
-    subsets = F.transform(F.sequence(F.lit(0), F.lit(SEEDS - 1)), lambda seed: kept)
-    hashes = []
-    for level in range(1, LEVELS + 1):
-        subsets = F.transform(subsets, _thinner((1 << BITS * level) - 1))
-        hashes.append(F.transform(subsets, lambda some: F.when(F.size(some) > 0, _hash(some)).otherwise("-")))
-    return F.concat(*hashes)
+def _marks(kept: Column) -> Column:
+    """The hash of the sorted terms ``kept``, then one for each seed."""
+    hashed = F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda i: F.transform(kept, lambda term: F.xxhash64(term, i)))
+    seeds = F.sequence(F.lit(0), F.lit(SEEDS_A_HASH - 1))
+    subsets = F.transform(hashed, lambda some: F.transform(seeds, lambda seed: _hash(_smallest_subset(some, seed))))
+    return F.concat(F.array(_hash(kept)), F.flatten(subsets))
 
 
 def with_fingerprints(df: DataFrame, lexicon: list[int], columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column; ``columns`` maps new names to text columns.
 
-    A fingerprint is 31 hashes of eight hexadecimal digits, joined by dots, with ``-`` for
-    a subset that has no term of the text. Equal texts have equal fingerprints. For a text
-    without lexicon terms, all its terms take their place. A null text counts as empty.
+    A fingerprint is 31 hashes of eight hexadecimal digits, joined by dots: the first over
+    all lexicon terms of the text, the others over one random subset each. Equal texts have
+    equal fingerprints. For a text without lexicon terms, all its terms take their place. A
+    null text counts as empty.
     """
     known = f"transform(terms, some -> filter(some, term -> term in ({', '.join(f'{t}L' for t in lexicon) or 'null'})))"
     rows = df.select(F.struct("*").alias("row"), F.array(*[terms(F.col(c)) for c in columns.values()]).alias("terms"))
     rows = rows.withColumn("kept", F.expr(known))
     rows = rows.withColumn("kept", F.transform("kept", lambda some, i: F.when(F.size(some) > 0, some).otherwise(F.get("terms", i))))
-    subsets = F.transform("kept", _subset_hashes)
-    marks = [F.concat_ws(".", _hash(F.col("kept")[i]), F.col("subsets")[i]).alias(name) for i, name in enumerate(columns)]
-    return rows.withColumn("subsets", subsets).select("row.*", *marks)
+    rows = rows.withColumn("marks", F.transform("kept", lambda kept: F.array_join(_marks(kept), ".")))
+    return rows.select("row.*", *[F.col("marks")[i].alias(name) for i, name in enumerate(columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated resemblance of two texts, from 0 to 1, by their fingerprints.
 
-    Each seed's subsets are nested. The smallest in which either text has a term holds only
-    a few of their terms, so the share of seeds on which the texts agree there comes close
-    to the share of terms that they have in common. A seed without such a subset compares
-    the hashes over the whole lexicon.
+    A seed's hash covers only a few terms of either text, so the share of seeds on which
+    the texts agree grows with the share of terms that they have in common.
     """
-    marks = F.arrays_zip(F.split(a, r"\.").alias("a"), F.split(b, r"\.").alias("b"))
-
-    def agree(pairs: Column, seed: Column) -> Column:
-        nested = [F.get(pairs, seed + 1 + level * SEEDS) for level in reversed(range(LEVELS))]
-        smallest = [F.when((p["a"] != "-") | (p["b"] != "-"), p["a"] == p["b"]) for p in nested]
-        whole = F.get(pairs, F.lit(0))
-        return F.coalesce(*smallest, whole["a"] == whole["b"])
-
-    seeds = F.sequence(F.lit(0), F.lit(SEEDS - 1))
-    agreeing = F.transform(F.array(marks), lambda pairs: F.size(F.filter(seeds, lambda seed: agree(pairs, seed))))  # splits the marks once
-    return F.get(agreeing, F.lit(0)) / SEEDS
+    of_seeds = lambda mark: F.slice(F.split(mark, r"\."), 2, SEEDS)
+    return F.size(F.filter(F.zip_with(of_seeds(a), of_seeds(b), lambda x, y: x == y), lambda same: same)) / SEEDS

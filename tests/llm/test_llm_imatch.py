@@ -54,6 +54,15 @@ def test_fingerprints(spark):
     assert near[word, other] == near[word, empty] == 0
 
 
+def test_half_edited_texts_still_agree_somewhere(spark):
+    """Every text that keeps half of its terms is told from an unrelated one."""
+    text = lambda i, a, b: " ".join(f"t{i}x{n}" for n in range(a, b))
+    docs = spark.createDataFrame([(text(i, 0, 100), text(i, 50, 150), text(i + 1000, 0, 100)) for i in range(60)], "a string, b string, c string")
+    marked = imatch.with_fingerprints(docs, [], {"x": "a", "y": "b", "z": "c"})
+    near = marked.select(imatch.likeness(F.col("x"), F.col("y")).alias("near"), imatch.likeness(F.col("x"), F.col("z")).alias("far")).collect()
+    assert all(r["near"] > 0.05 > r["far"] for r in near)
+
+
 def test_copies_do_not_push_terms_out_of_the_lexicon(spark):
     texts = corpus()
     assert imatch.lexicon(frame(spark, texts + texts[5:6] * 80), "text", 0.01, 0.3) == imatch.lexicon(frame(spark, texts), "text", 0.01, 0.3) != []
