@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm import class_ngrams, exact_dedup, language_id, main_text, mixing, packing, simhash
+from crowdpulse.llm import class_ngrams, exact_dedup, language_id, main_text, mixing, packing, piece_codec, simhash
 from crowdpulse.llm import personal_data as pii
 from crowdpulse.llm.common import table
 
@@ -61,6 +61,20 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def piece_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and digest of the text decoded from them."""
+    encoded = piece_codec.encode_documents(table(spark, base, "documents"), piece_file()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
+    )
+    decoded = piece_codec.decode_documents(encoded, piece_file())
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def main_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page."""
     pages = main_text.extract_main_text(table(spark, base, "pages").select("page_id", "url", "html"))
