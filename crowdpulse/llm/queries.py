@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdpulse.llm import class_ngrams, exact_dedup, language_id, main_text, mixing, packing, piece_codec, simhash
+from crowdpulse.llm import class_ngrams, exact_dedup, language_id, main_text, mixing, packing, piece_codec, simhash, token_alignment
 from crowdpulse.llm import personal_data as pii
 from crowdpulse.llm.common import table
 
@@ -75,6 +75,14 @@ def piece_codes(spark: SparkSession, base: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How byte-level BPE tokens and SentencePiece tokens of each document line up, and how common their links are."""
+    byte_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = token_alignment.align(table(spark, base, "documents"), byte_file, piece_file())
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", groups).drop("groups"))
+
+
 def main_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page."""
     pages = main_text.extract_main_text(table(spark, base, "pages").select("page_id", "url", "html"))
