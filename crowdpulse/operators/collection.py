@@ -4,6 +4,9 @@ Collection is re-expressed over stored responses: instead of paging through an
 API in nested loops, every page that was fetched is a row, and the loop's stop
 rules become window functions over (video, page number) and (creator, video
 number). The stop rules are monotone, so prefix sums reproduce them exactly.
+
+``pages`` are landed pages, or a ``PageIndex`` of them, with which only those
+functions that return comments read their texts.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from crowdpulse.functions.text import one_line
 from crowdpulse.operators.ranking import row_number_in_slices
 from crowdpulse.sources import landed
+from crowdpulse.sources.landed import PageIndex
 
 PER_VIDEO = 100
 MINIMUM = 100
@@ -24,7 +28,7 @@ TIKTOK_TARGET_VIDEOS = 10
 _before = Window.unboundedPreceding
 
 
-def valid_pages(pages: DataFrame) -> DataFrame:
+def valid_pages(pages: DataFrame | PageIndex) -> DataFrame:
     """Usable comment pages of each video, with the running item cursor.
 
     Per (platform, video) in page order, pages are kept up to the first error,
@@ -47,25 +51,25 @@ def valid_pages(pages: DataFrame) -> DataFrame:
     ).select("page_id", "platform", "user_name", "video_id", "page_no", "n_items", "cursor")
 
 
-def page_comments(pages: DataFrame) -> DataFrame:
+def page_comments(pages: DataFrame | PageIndex) -> DataFrame:
     """Comments of both platforms on valid pages: platform, user_name, video_id, page_no, pos, text."""
     valid = valid_pages(pages).select("page_id")
-    yt = landed.youtube_page_comments(pages).select(
+    yt = landed.youtube_page_comments(landed.all_pages(pages)).select(
         F.lit("youtube").alias("platform"), "page_id", "user_name", "video_id", "page_no", "pos", "text"
     )
-    tt = landed.tiktok_comment_details(pages).select(
+    tt = landed.tiktok_comment_details(landed.all_pages(pages)).select(
         F.lit("tiktok").alias("platform"), "page_id", "user_name", "video_id", "page_no", "pos", "text"
     )
     return yt.unionByName(tt).join(valid, "page_id", "left_semi")
 
 
-def valid_app_comments(pages: DataFrame) -> DataFrame:
+def valid_app_comments(pages: DataFrame | PageIndex) -> DataFrame:
     """Full app comment records on valid pages."""
     valid = valid_pages(pages).where(F.col("platform") == "tiktok").select("page_id")
-    return landed.tiktok_comment_details(pages).join(valid, "page_id", "left_semi")
+    return landed.tiktok_comment_details(landed.all_pages(pages)).join(valid, "page_id", "left_semi")
 
 
-def cap_per_video(pages: DataFrame, limit: int = PER_VIDEO) -> DataFrame:
+def cap_per_video(pages: DataFrame | PageIndex, limit: int = PER_VIDEO) -> DataFrame:
     """The first ``limit`` comments of each video in page order."""
     w = Window.partitionBy("platform", "video_id").orderBy("page_no", "pos")
     return (
@@ -76,24 +80,24 @@ def cap_per_video(pages: DataFrame, limit: int = PER_VIDEO) -> DataFrame:
     )
 
 
-def order_videos(pages: DataFrame) -> DataFrame:
+def order_videos(pages: DataFrame | PageIndex) -> DataFrame:
     """Each creator's videos numbered from 1 in listing order (see ``listed_videos``)."""
     return listed_videos(pages).drop("title")
 
 
-def listed_videos(pages: DataFrame) -> DataFrame:
+def listed_videos(pages: DataFrame | PageIndex) -> DataFrame:
     """Each creator's videos with title, numbered from 1 in listing order; a repeat keeps its first place.
 
     A video-site listing stops at its first page without items.
     """
-    listing = landed.youtube_listing_pages(pages)
+    listing = landed.youtube_listing_pages(landed.listing_pages(pages))
     stops = (
         listing.where(F.col("n_items") == 0)
         .groupBy("user_name")
         .agg(F.min(F.struct("page_no", "page_id")).alias("_stop"))
     )
     yt = (
-        landed.youtube_videos(pages)
+        landed.youtube_videos(landed.listing_pages(pages))
         .join(stops, "user_name", "left")
         .where(F.col("_stop").isNull() | (F.struct("page_no", "page_id") < F.col("_stop")))
         .select(
@@ -104,7 +108,7 @@ def listed_videos(pages: DataFrame) -> DataFrame:
             F.struct(F.col("page_no").cast("long").alias("a"), F.col("page_id").alias("b"), F.col("pos").cast("long").alias("c")).alias("_at"),
         )
     )
-    tt = landed.tiktok_videos(pages).select(
+    tt = landed.tiktok_videos(landed.listing_pages(pages)).select(
         F.lit("tiktok").alias("platform"),
         "user_name",
         "video_id",
@@ -122,12 +126,12 @@ def listed_videos(pages: DataFrame) -> DataFrame:
     return numbered.select("platform", "user_name", "video_id", "title", F.col("_no").cast("int").alias("video_no"))
 
 
-def video_availability(pages: DataFrame) -> DataFrame:
+def video_availability(pages: DataFrame | PageIndex) -> DataFrame:
     """Comments a video offers on its valid pages: (platform, video_id, avail)."""
     return valid_pages(pages).groupBy("platform", "video_id").agg(F.sum("n_items").cast("bigint").alias("avail"))
 
 
-def _budget_input(pages: DataFrame, ledger: DataFrame, platform: str) -> DataFrame:
+def _budget_input(pages: DataFrame | PageIndex, ledger: DataFrame, platform: str) -> DataFrame:
     videos = order_videos(pages).where(F.col("platform") == platform)
     avail = video_availability(pages).where(F.col("platform") == platform).drop("platform")
     done = ledger.where((F.col("platform") == platform) & (F.col("kind") == "video")).select(
@@ -206,28 +210,28 @@ def tiktok_take(
     )
 
 
-def youtube_budget(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
+def youtube_budget(pages: DataFrame | PageIndex, ledger: DataFrame, **rule) -> DataFrame:
     """Videos of each resolved video-site creator to collect, and the comments each gives.
 
     A finished video keeps its place in the listing but gives nothing.
     """
-    resolved = landed.resolve_channels(pages).where("resolved").select("user_name")
+    resolved = landed.resolve_channels(landed.listing_pages(pages)).where("resolved").select("user_name")
     videos = _budget_input(pages, ledger, "youtube").join(resolved, "user_name", "left_semi")
     return youtube_take(videos, **rule)
 
 
-def tiktok_budget(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
+def tiktok_budget(pages: DataFrame | PageIndex, ledger: DataFrame, **rule) -> DataFrame:
     """Videos of each app creator to collect, and the comments each gives."""
     return tiktok_take(_budget_input(pages, ledger, "tiktok"), **rule)
 
 
-def budgets(pages: DataFrame, ledger: DataFrame, **rule) -> DataFrame:
+def budgets(pages: DataFrame | PageIndex, ledger: DataFrame, **rule) -> DataFrame:
     yt = youtube_budget(pages, ledger, **rule).withColumn("platform", F.lit("youtube"))
     tt = tiktok_budget(pages, ledger, **rule).withColumn("platform", F.lit("tiktok"))
     return yt.unionByName(tt)
 
 
-def collection_totals(pages: DataFrame, ledger: DataFrame) -> DataFrame:
+def collection_totals(pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame:
     per_creator = budgets(pages, ledger).groupBy("platform", "user_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("videos"), F.sum("taken").cast("bigint").alias("comments")
     )
@@ -241,9 +245,9 @@ def roster_names(roster: DataFrame) -> DataFrame:
     return roster.select("username").distinct()
 
 
-def shortfall_creators(roster: DataFrame, pages: DataFrame, ledger: DataFrame, minimum: int = MINIMUM) -> DataFrame:
+def shortfall_creators(roster: DataFrame, pages: DataFrame | PageIndex, ledger: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     """Roster creators with landed pages of a platform still under ``minimum`` comments."""
-    crawled = pages.select("platform", F.col("user_name").alias("username")).distinct()
+    crawled = landed.all_pages(pages).select("platform", F.col("user_name").alias("username")).distinct()
     creators = crawled.join(roster_names(roster), "username", "left_semi")
     totals = collection_totals(pages, ledger).select("platform", F.col("user_name").alias("username"), "comments")
     return (
@@ -253,13 +257,13 @@ def shortfall_creators(roster: DataFrame, pages: DataFrame, ledger: DataFrame, m
     )
 
 
-def pending_creators(roster: DataFrame, pages: DataFrame, ledger: DataFrame) -> DataFrame:
+def pending_creators(roster: DataFrame, pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame:
     """Roster creators not finished per platform; unresolved video-site creators are pending."""
     names = roster_names(roster)
     done = ledger.where(F.col("kind") == "creator")
     tt_done = done.where(F.col("platform") == "tiktok").select(F.col("key").alias("username"))
     tt = names.join(tt_done, "username", "left_anti").select(F.lit("tiktok").alias("platform"), "username")
-    channels = landed.resolve_channels(pages).select(F.col("user_name").alias("username"), "channel_id")
+    channels = landed.resolve_channels(landed.listing_pages(pages)).select(F.col("user_name").alias("username"), "channel_id")
     yt_done = done.where(F.col("platform") == "youtube").select(F.col("key").alias("channel_id"), F.lit(True).alias("_done"))
     yt = (
         names.join(channels, "username", "left")
@@ -270,18 +274,18 @@ def pending_creators(roster: DataFrame, pages: DataFrame, ledger: DataFrame) ->
     return yt.unionByName(tt)
 
 
-def pending_videos(pages: DataFrame, ledger: DataFrame) -> DataFrame:
+def pending_videos(pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame:
     done = ledger.where(F.col("kind") == "video").select("platform", F.col("key").alias("video_id"))
     return order_videos(pages).join(done, ["platform", "video_id"], "left_anti").select(
         "platform", "user_name", "video_id", "video_no"
     )
 
 
-def finished_keys(pages: DataFrame, ledger: DataFrame) -> DataFrame:
+def finished_keys(pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame:
     """Creators and videos finished by this run, as ledger keys."""
     videos = valid_pages(pages).select("platform", F.lit("video").alias("kind"), F.col("video_id").alias("key"))
     kept = budgets(pages, ledger).select("platform", "user_name").distinct()
-    channels = landed.resolve_channels(pages).where("resolved").select("user_name", "channel_id")
+    channels = landed.resolve_channels(landed.listing_pages(pages)).where("resolved").select("user_name", "channel_id")
     yt = kept.where(F.col("platform") == "youtube").join(channels, "user_name").select(
         "platform", F.lit("creator").alias("kind"), F.col("channel_id").alias("key")
     )
@@ -289,12 +293,12 @@ def finished_keys(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     return videos.unionByName(yt).unionByName(tt).where(F.col("key").isNotNull()).distinct()
 
 
-def update_ledger(pages: DataFrame, ledger: DataFrame) -> DataFrame:
+def update_ledger(pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame:
     """Saved progress plus the work finished in this run, as a set of keys."""
     return ledger.select("platform", "kind", "key").unionByName(finished_keys(pages, ledger)).distinct()
 
 
-def expand_roster(roster: DataFrame, pages: DataFrame) -> DataFrame:
+def expand_roster(roster: DataFrame, pages: DataFrame | PageIndex) -> DataFrame:
     """Roster creators -> their listed videos -> the comments stored for each video."""
     videos = order_videos(pages).join(
         roster_names(roster).withColumnRenamed("username", "user_name"), "user_name", "left_semi"
@@ -308,11 +312,11 @@ def expand_roster(roster: DataFrame, pages: DataFrame) -> DataFrame:
 COMMENT_ROW_COLUMNS = ["platform", "user_name", "channel_title", "video_id", "comment", "comment_likes", "source_id"]
 
 
-def comment_records(pages: DataFrame) -> DataFrame:
+def comment_records(pages: DataFrame | PageIndex) -> DataFrame:
     valid = valid_pages(pages).select("page_id")
-    titles = landed.resolve_channels(pages).select("user_name", F.col("channel_title"))
+    titles = landed.resolve_channels(landed.listing_pages(pages)).select("user_name", F.col("channel_title"))
     yt = (
-        landed.youtube_page_comments(pages)
+        landed.youtube_page_comments(landed.all_pages(pages))
         .join(valid, "page_id", "left_semi")
         .join(titles, "user_name", "left")
         .select(
@@ -328,7 +332,7 @@ def comment_records(pages: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("source_id"),
         )
     )
-    tt = landed.tiktok_comment_details(pages).join(valid, "page_id", "left_semi").select(
+    tt = landed.tiktok_comment_details(landed.all_pages(pages)).join(valid, "page_id", "left_semi").select(
         F.lit("tiktok").alias("platform"),
         "page_id",
         "user_name",
@@ -343,7 +347,7 @@ def comment_records(pages: DataFrame) -> DataFrame:
     return yt.unionByName(tt)
 
 
-def comment_rows(pages: DataFrame) -> DataFrame:
+def comment_rows(pages: DataFrame | PageIndex) -> DataFrame:
     """Flattened comments narrowed to the shared comment table, keyed by roster handle.
 
     On the video site the text is made one line and the channel title is kept;
@@ -353,7 +357,7 @@ def comment_rows(pages: DataFrame) -> DataFrame:
 
 
 def collected_comments(
-    roster: DataFrame, pages: DataFrame, ledger: DataFrame, platform: str, maximum: int = MAXIMUM
+    roster: DataFrame, pages: DataFrame | PageIndex, ledger: DataFrame, platform: str, maximum: int = MAXIMUM
 ) -> DataFrame:
     """The comment export of one platform under the budgets, skipping finished work.
 
@@ -384,17 +388,17 @@ def collected_comments(
     )
 
 
-def unresolved_creators(roster: DataFrame, pages: DataFrame) -> DataFrame:
+def unresolved_creators(roster: DataFrame, pages: DataFrame | PageIndex) -> DataFrame:
     """Rejects: roster names without a channel, and app creators whose profile listed no video."""
     names = roster_names(roster)
-    resolved = landed.resolve_channels(pages).where("resolved").select(F.col("user_name").alias("username"))
+    resolved = landed.resolve_channels(landed.listing_pages(pages)).where("resolved").select(F.col("user_name").alias("username"))
     yt = names.join(resolved, "username", "left_anti").select(
         F.lit("youtube").alias("platform"),
         "username",
         F.concat(F.lit("[ERROR] channel not found: "), F.col("username")).alias("message"),
     )
-    profiled = landed.pages_of(pages, "tiktok", "profile", ok_only=False).select(F.col("user_name").alias("username")).distinct()
-    listed = landed.tiktok_videos(pages).select(F.col("user_name").alias("username")).distinct()
+    profiled = landed.pages_of(landed.listing_pages(pages), "tiktok", "profile", ok_only=False).select(F.col("user_name").alias("username")).distinct()
+    listed = landed.tiktok_videos(landed.listing_pages(pages)).select(F.col("user_name").alias("username")).distinct()
     tt = (
         names.join(profiled, "username", "left_semi")
         .join(listed, "username", "left_anti")
@@ -407,7 +411,7 @@ def unresolved_creators(roster: DataFrame, pages: DataFrame) -> DataFrame:
     return yt.unionByName(tt)
 
 
-def crawl_error_rates(pages: DataFrame) -> DataFrame:
+def crawl_error_rates(pages: DataFrame | PageIndex) -> DataFrame:
     distinct = pages.select("page_id", "platform", "kind", "status").dropDuplicates(["page_id"])
     return distinct.groupBy("platform", "kind").agg(
         F.count(F.lit(1)).cast("bigint").alias("pages"),
@@ -415,8 +419,8 @@ def crawl_error_rates(pages: DataFrame) -> DataFrame:
     ).withColumn("error_rate", F.col("error_pages") / F.col("pages"))
 
 
-def title_handle_mismatch(pages: DataFrame) -> DataFrame:
-    ch = landed.resolve_channels(pages).where("resolved")
+def title_handle_mismatch(pages: DataFrame | PageIndex) -> DataFrame:
+    ch = landed.resolve_channels(landed.listing_pages(pages)).where("resolved")
     differs = ~F.coalesce(F.col("channel_title") == F.col("user_name"), F.lit(False))
     return ch.where(differs).select(
         "user_name",

@@ -7,6 +7,8 @@ folder (``spark.checkpoint.dir``) and return the table read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +55,28 @@ def pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_pages")
 
 
-def parsed_pages(spark: SparkSession, base: str, platform: str | None = None) -> DataFrame:
-    """Landed pages of one platform or both, parsed and stored once, for jobs that read them more than once."""
+def page_index(spark: SparkSession, base: str, platform: str | None = None) -> landed.PageIndex:
+    """Landed pages of one platform or both with stored page states and listings, for jobs about pages and videos."""
     chosen = pages(spark, base)
     if platform:
         chosen = chosen.where(F.col("platform") == platform)
-    return _stored(spark, landed.parsed_pages(chosen), "parsed-pages")
+    return store_page_index(spark, chosen)
+
+
+def store_page_index(spark: SparkSession, chosen: DataFrame) -> landed.PageIndex:
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    states = landed.comment_page_copies(chosen).repartition(buckets, "video_id").dropDuplicates(["video_id", "page_id"])
+    folder = scratch_dir(spark, "page-states")
+    name = "page_states_" + os.path.basename(folder).rpartition("-")[2]
+    states.write.bucketBy(buckets, "video_id").sortBy("video_id").option("path", f"{folder}/table").saveAsTable(name)
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name in the catalogue: the files stay
+    return landed.PageIndex(chosen, bucketed, store_listings(spark, chosen))
+
+
+def store_listings(spark: SparkSession, chosen: DataFrame) -> DataFrame:
+    """The channel, listing and profile pages, parsed and stored once."""
+    return _stored(spark, landed.parsed_pages(chosen.where(F.col("kind").isin(landed.LISTING_KINDS))), "listings")
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -216,35 +234,35 @@ def valid_pages(spark, base):
 
 
 def order_videos(spark, base):
-    return K.order_videos(parsed_pages(spark, base))
+    return K.order_videos(store_listings(spark, pages(spark, base)))
 
 
 def cap_per_video(spark, base):
-    return K.cap_per_video(parsed_pages(spark, base))
+    return K.cap_per_video(pages(spark, base))
 
 
 def youtube_budget(spark, base):
-    return K.youtube_budget(parsed_pages(spark, base, "youtube"), ledger(spark, base))
+    return K.youtube_budget(page_index(spark, base, "youtube"), ledger(spark, base))
 
 
 def tiktok_budget(spark, base):
-    return K.tiktok_budget(parsed_pages(spark, base, "tiktok"), ledger(spark, base))
+    return K.tiktok_budget(page_index(spark, base, "tiktok"), ledger(spark, base))
 
 
 def collection_totals(spark, base):
-    return K.collection_totals(parsed_pages(spark, base), ledger(spark, base))
+    return K.collection_totals(page_index(spark, base), ledger(spark, base))
 
 
 def shortfall_creators(spark, base):
-    return K.shortfall_creators(roster(spark, base), parsed_pages(spark, base), ledger(spark, base))
+    return K.shortfall_creators(roster(spark, base), page_index(spark, base), ledger(spark, base))
 
 
 def pending_creators(spark, base):
-    return K.pending_creators(roster(spark, base), parsed_pages(spark, base), ledger(spark, base))
+    return K.pending_creators(roster(spark, base), store_listings(spark, pages(spark, base)), ledger(spark, base))
 
 
 def pending_videos(spark, base):
-    return K.pending_videos(parsed_pages(spark, base), ledger(spark, base))
+    return K.pending_videos(store_listings(spark, pages(spark, base)), ledger(spark, base))
 
 
 def update_ledger(spark, base):
@@ -252,20 +270,20 @@ def update_ledger(spark, base):
     path = scratch_dir(spark, "ledger") + "/keys"
     saved = ledger(spark, base)
     append_new_keys(spark, saved, path)
-    append_new_keys(spark, K.finished_keys(parsed_pages(spark, base), saved), path)
+    append_new_keys(spark, K.finished_keys(page_index(spark, base), saved), path)
     return spark.read.parquet(path).distinct()
 
 
 def expand_roster(spark, base):
-    return K.expand_roster(roster(spark, base), parsed_pages(spark, base))
+    return K.expand_roster(roster(spark, base), page_index(spark, base))
 
 
 def comment_rows(spark, base):
-    return K.comment_rows(parsed_pages(spark, base))
+    return K.comment_rows(pages(spark, base))
 
 
 def unresolved_creators(spark, base):
-    return _stored(spark, K.unresolved_creators(roster(spark, base), parsed_pages(spark, base)), "rejects")
+    return _stored(spark, K.unresolved_creators(roster(spark, base), store_listings(spark, pages(spark, base))), "rejects")
 
 
 def crawl_error_rates(spark, base):
@@ -276,7 +294,10 @@ def title_handle_mismatch(spark, base):
     return K.title_handle_mismatch(pages(spark, base))
 
 
-def collect(spark: SparkSession, base: str, platform: str, snapshots: str, ledger_path: str | None = None) -> DataFrame:
+def collect(
+    spark: SparkSession, base: str, platform: str, snapshots: str, ledger_path: str | None = None,
+    landed_pages: landed.PageIndex | None = None,
+) -> DataFrame:
     """Collect one platform's comments, store them, then record the finished work.
 
     Progress is read from the ``snapshots`` table and from ``ledger_path``, where this
@@ -284,7 +305,8 @@ def collect(spark: SparkSession, base: str, platform: str, snapshots: str, ledge
     ``ledger_path`` collects nothing again. The comments are stored first, so a run that
     stops between the two steps repeats work instead of losing it.
     """
-    landed_pages, path = parsed_pages(spark, base), ledger_path or scratch_dir(spark, "ledger") + "/keys"
+    landed_pages = landed_pages or page_index(spark, base, platform)
+    path = ledger_path or scratch_dir(spark, "ledger") + "/keys"
     append_new_keys(spark, ledger_keys(read_table(spark, base, snapshots)), path)
     saved = _stored(spark, read_saved_ledger(spark, path), "ledger-before")
     rows = _stored(spark, K.collected_comments(roster(spark, base), landed_pages, saved, platform), f"{platform}-collected")
@@ -307,7 +329,8 @@ def append_comments(spark: SparkSession, base: str, ledger_path: str | None = No
     which are not touched; an export is then read from both folders.
     """
     path = ledger_path or scratch_dir(spark, "ledger") + "/keys"
-    new = {p: collect(spark, base, p, "stopped_crawl_ledger", path) for p in ("youtube", "tiktok")}
+    landed_pages = page_index(spark, base)
+    new = {p: collect(spark, base, p, "stopped_crawl_ledger", path, landed_pages) for p in ("youtube", "tiktok")}
     added = {
         "youtube_comments": new["youtube"].select(F.col("channel_title").alias("username"), "comment"),
         "tiktok_comments": new["tiktok"].select("user_name", "comment", "comment_likes"),
@@ -342,11 +365,11 @@ def preview_comments(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 
 
 def top_commenters(spark, base):
-    return P.top_commenters(K.valid_app_comments(parsed_pages(spark, base, "tiktok")))
+    return P.top_commenters(K.valid_app_comments(pages(spark, base)))
 
 
 def approx_distinct_commenters(spark, base):
-    return P.approx_distinct_commenters(K.valid_app_comments(parsed_pages(spark, base, "tiktok")))
+    return P.approx_distinct_commenters(K.valid_app_comments(pages(spark, base)))
 
 
 # ---------------------------------------------------------------- emoji and routing
@@ -556,14 +579,14 @@ def _label_landed(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
 
 def monthly_sentiment_trend(spark, base):
     """Comments and score of each app creator per month, beside the month before."""
-    records = K.valid_app_comments(parsed_pages(spark, base, "tiktok")).where("timestamp is not null")
+    records = K.valid_app_comments(pages(spark, base)).where("timestamp is not null")
     rows = records.select(F.lit("tiktok").alias("platform"), "page_id", "pos", "user_name", "timestamp", F.col("text").alias("comment"))
     return A.monthly_sentiment_trend(_label_landed(spark, base, rows))
 
 
 def video_reception(spark, base):
     """How the audience received each listed video, beside its creator's overall score."""
-    landed_pages = parsed_pages(spark, base)
+    landed_pages = page_index(spark, base)
     rows = K.comment_records(landed_pages).select("platform", "page_id", "pos", "user_name", "video_id", "comment")
     return A.video_reception(landed_pages, _label_landed(spark, base, rows))
 

@@ -9,6 +9,8 @@ the same ``page_id``; they are removed after flattening, on the narrow records.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,31 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_v", F.when(F.col("kind") != "video_page", parsed_body(pages))).drop("body")
 
 
+LISTING_KINDS = ["channel_search", "video_list", "profile"]
+
+
+class PageIndex(NamedTuple):
+    """Landed pages beside two stored tables without comment texts, for rules about pages and videos.
+
+    ``states`` is ``comment_page_states``, bucketed by video, so per-video rules need no
+    exchange. ``listings`` holds the parsed channel, listing and profile pages. Texts are read
+    from ``pages`` when a job returns them.
+    """
+
+    pages: DataFrame
+    states: DataFrame
+    listings: DataFrame
+
+
+def all_pages(pages: DataFrame | PageIndex) -> DataFrame:
+    return pages.pages if isinstance(pages, PageIndex) else pages
+
+
+def listing_pages(pages: DataFrame | PageIndex) -> DataFrame:
+    """Pages among which all channel, listing and profile pages are."""
+    return pages.listings if isinstance(pages, PageIndex) else pages
+
+
 def field(v: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
@@ -250,8 +277,13 @@ def tiktok_comment_details(pages: DataFrame) -> DataFrame:
     ).dropDuplicates(["page_id", "pos"])
 
 
-def comment_page_states(pages: DataFrame) -> DataFrame:
-    """Comment pages of both platforms with error and last-page flags and item counts.
+def comment_page_states(pages: DataFrame | PageIndex) -> DataFrame:
+    """Comment pages of both platforms, each once, as ``comment_page_copies`` describes them."""
+    return pages.states if isinstance(pages, PageIndex) else comment_page_copies(pages).dropDuplicates(["page_id"])
+
+
+def comment_page_copies(pages: DataFrame) -> DataFrame:
+    """Comment pages of both platforms with error and last-page flags and item counts; a page landed twice is there twice.
 
     A page is an error when its status is not 200 or its body is not valid JSON.
     A video-site page is last when it has no continuation token; an app page is
@@ -281,7 +313,6 @@ def comment_page_states(pages: DataFrame) -> DataFrame:
             F.coalesce(is_last, F.lit(True)).alias("is_last"),
             n_items.cast("int").alias("n_items"),
         )
-        .dropDuplicates(["page_id"])
     )
 
 

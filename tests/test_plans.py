@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from crowdpulse.operators import collection as K
 from crowdpulse.plans import jobs
 from tests.conftest import data_dir
 
@@ -61,3 +62,15 @@ def test_scans_read_only_needed_columns(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(jobs.drop_null_rows(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(username)" in plan
+
+
+def test_budgets_read_stored_page_states_without_comment_texts_or_exchange(spark):
+    """The window over a video's pages sits right on the bucketed scan, which holds no text."""
+    index = jobs.page_index(spark, data_dir("sf0.001"))
+    assert not {"body", "_v", "text"} & set(index.states.columns)
+    assert {r["kind"] for r in index.listings.select("kind").distinct().collect()} <= {"channel_search", "video_list", "profile"}
+    steps = [line.strip(" :+-*()0123456789") for line in _plan(K.video_availability(index)).splitlines()]
+    assert any("Bucketed: true" in step for step in steps)
+    assert not any(step.startswith("Exchange") for step in steps)
+    budget = _plan(K.youtube_budget(index, jobs.ledger(spark, data_dir("sf0.001"))))
+    assert "body" not in budget and "comment_threads" not in budget
