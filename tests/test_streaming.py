@@ -143,25 +143,73 @@ def test_ingest_takes_each_creator_once_and_later_pages_too(spark, work):
     late = sorted({r["user_name"] for r in want})[0]
     early = pages.where(F.col("user_name") != late)
 
-    # Stop after the first group, then resume.
-    ingest.stage_work(early, work, groups=3)
-    query = ingest.start_ingest_stream(spark, roster, nothing, work, available_now=False)
+    # Stop after the first batch, then resume.
+    ingest.stage_work(early.repartition(3), nothing, work)
+    query = ingest.start_ingest_stream(spark, roster, work, available_now=False, files_at_once=1)
     try:
         deadline = time.time() + 180
         while not any(p["numInputRows"] > 0 for p in query.recentProgress) and time.time() < deadline:
             time.sleep(0.2)
     finally:
         query.stop()
-    assert ingest.ledger_before(spark, f"{work}/ledger", 0).count() == 0
-    resumed = ingest.ingest_incrementally(roster, early, nothing, work, groups=3)
+    resumed = ingest.ingest_incrementally(roster, early, nothing, work)
     assert bag(resumed.collect()) == bag([r for r in want if r["user_name"] != late])
 
     # A creator whose pages land later gives exactly its own comments; another run adds none.
     for _ in range(2):
-        grown = ingest.ingest_incrementally(roster, pages, nothing, work, groups=3)
+        grown = ingest.ingest_incrementally(roster, pages, nothing, work)
         assert bag(grown.collect()) == bag(want)
     saved = ingest.read_ledger_keys(spark, work)
     assert saved.count() == saved.distinct().count() > 0
-    for group in range(3):
-        names = {r["user_name"] for r in ingest.pages_of_group(spark, work, group).select("user_name").distinct().collect()}
-        assert len(names) < pages.select("user_name").distinct().count()
+
+
+def _landed(spark, *pages):
+    """Made-up responses of one video-site creator: page number, then video and body."""
+    kinds = {None: "video_list", "?": "channel_search"}
+    rows = [(i, "youtube", kinds.get(v, "comment_threads"), "ana", v, n, 200, body, None) for i, n, v, body in pages]
+    return spark.createDataFrame(rows, (
+        "page_id long, platform string, kind string, user_name string, video_id string, "
+        "page_no int, status int, body string, fetched_at timestamp"
+    ))
+
+
+def _comment(text, more=False):
+    item = '{"snippet": {"topLevelComment": {"snippet": {"textDisplay": "%s"}}}}' % text
+    return '{"items": [%s]%s}' % (item, ', "nextPageToken": "t"' if more else "")
+
+
+def test_ingest_waits_for_the_rest_of_a_video(spark, work):
+    """The second page of a video lands after the first was staged; a later video is already there."""
+    from crowdpulse.schemas import LEDGER_KEYS
+    from crowdpulse.streaming import ingest
+
+    channel = (1, 0, "?", '{"items": [{"snippet": {"channelId": "UC1", "channelTitle": "Ana"}}]}')
+    listing = (2, 0, None, '{"items": [{"id": {"videoId": "v1"}, "snippet": {}}, {"id": {"videoId": "v2"}, "snippet": {}}]}')
+    first, other = (3, 0, "v1", _comment("c0", more=True)), (4, 0, "v2", _comment("d0"))
+    second = (5, 1, "v1", _comment("c1"))
+    roster = spark.createDataFrame([("ana",), ("ana",), ("nobody",)], "username string")
+    nothing = spark.createDataFrame([], LEDGER_KEYS)
+    landed = []
+    for new, expected in [([first, other], []), ([channel], []), ([listing], []), ([second], ["c0", "c1", "d0"]), ([], ["c0", "c1", "d0"])]:
+        landed += new
+        found = ingest.ingest_incrementally(roster, _landed(spark, *landed), nothing, work)
+        assert sorted(r["comment"] for r in found.collect()) == expected
+    keys = {(r["kind"], r["key"]) for r in ingest.read_ledger_keys(spark, work).collect()}
+    assert keys == {("creator", "UC1"), ("video", "v1"), ("video", "v2")}
+
+
+def test_completeness_rules():
+    from crowdpulse.streaming.ingest import budget_met, closed_size, is_complete
+
+    page = lambda no, items=5, last=False, error=False: (no, no, items, last, error)
+    assert closed_size([]) is None and closed_size([page(0)]) is None and closed_size([page(1, last=True)]) is None
+    assert closed_size([page(1, last=True), page(0)]) == 10
+    assert closed_size([page(0), page(1, error=True), page(2, last=True)]) == 5
+    assert [budget_met("youtube", [n] * k) for n, k in ((10, 9), (10, 10), (600, 10), (4, 20), (4, 30))] == [False, True, True, False, True]
+    assert [budget_met("tiktok", [n] * k) for n, k in ((150, 6), (150, 7), (9, 11), (9, 12), (20, 9))] == [False, True, False, True, False]
+    profile = (1, "profile", None, None, 3, True, False, ["a", "b", "a"], 0)
+    comments = lambda page_id, video, n: (page_id, "comments", video, 0, n, True, False, None, 0)
+    assert not is_complete("tiktok", [profile, comments(2, "a", 5)])
+    assert is_complete("tiktok", [profile, comments(2, "a", 5), comments(3, "b", 0)])
+    assert is_complete("tiktok", [profile, comments(2, "a", 1000)])  # the budget never reaches b
+    assert not is_complete("tiktok", [comments(2, "a", 1000)])
