@@ -40,12 +40,14 @@ def lexicon(docs: DataFrame, text_col: str = "text", least_share: float = 0.001,
     """Hashes of the terms that occur in ``least_share`` to ``most_share`` of all distinct texts, and in two at least.
 
     Document frequencies cover all words of all texts. Copies count once, so a text that is
-    often repeated keeps its terms in the band. The result has at most ``1 / least_share``
-    times as many terms as the average text.
+    often repeated keeps its terms in the band. Only the hashes of a text's terms are shuffled,
+    with its digest. The result has at most ``1 / least_share`` times as many terms as the
+    average text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(text.alias("text")).groupBy(F.xxhash64("text").alias("digest")).agg(F.first("text").alias("text"))
-    counted = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    hashed = docs.select(F.xxhash64(text).alias("digest"), terms(F.col(text_col)).alias("terms"))
+    texts = hashed.groupBy("digest").agg(F.first("terms").alias("terms"))
+    counted = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     documents = docs.select(F.xxhash64(text)).distinct().count()
     band = F.col("n").between(max(2.0, least_share * documents), max(2.0, most_share * documents))
     return sorted(row["term"] for row in counted.where(band).select("term").collect())

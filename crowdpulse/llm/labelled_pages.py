@@ -25,6 +25,9 @@ MAIN = [
     "<article><h1>{t}</h1><p><b>{s}<br><p>{p}</p><p>{t}</p></article>",
     "<div class='article'><p>{p}<p>{s}<p>{p}</div>",
     "<article><p>{s}</p></article>",
+    "<article><h1>{t}</h1><p>{p}</p><figure><img src='/i'><figcaption>{s}</figcaption></figure><p>{p}</p></article>",
+    "<div><div>{t}</div><div>{p}</div><div>{p}</div></div>",
+    "<div><div>{p}</div><div>{p}</div></div>",
 ]
 BEFORE = [
     "<nav><ul><li><a href='/a'>{t}</a></li><li><a href='/b'>{t}</a></li><li><a href='/c'>{t}</a></li></ul></nav>",

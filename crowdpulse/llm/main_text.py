@@ -26,7 +26,7 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-SKIPPED = frozenset("audio button canvas datalist iframe math noscript object script select style svg template textarea title video".split())
+SKIPPED = frozenset("audio button canvas datalist iframe noscript object script select style svg template textarea title video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends open elements of these kinds, up to the nearest element of the scope.
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -58,17 +58,20 @@ class Page(HTMLParser):
     """The block elements of a page in document order, and its text as blocks that belong to them.
 
     ``parent``, ``features`` and ``label`` have one entry for each element; ``blocks`` has
-    ``(element, text, characters inside links)``.
+    ``(element, text, characters inside links)``. Labels are read from ``data-main`` if the page
+    is ``labelled``; any other page may use that attribute as it likes.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
         self.parent, self.traits, self.label = [-1], [("other", set())], [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.open: list[tuple[str, int]] = [("", 0)]  # open tags with the element that their text belongs to
+        self.labelled = labelled
         self.skipping: str | None = None
+        self.skipped: list[str] = []  # open tags inside the element that is skipped
         self.in_head = False
-        self.depth = self.links = self.linked = 0
+        self.links = self.linked = 0
         self.pieces: list[str] = []
         self.feed(html)
         self.close()
@@ -86,13 +89,14 @@ class Page(HTMLParser):
         if self.in_head and tag == "body":
             self.skipping = None  # nothing opened in the head reaches into the body
         if self.skipping:
-            self.depth += tag == self.skipping
+            if tag not in VOID:
+                self.skipped.append(tag)
             return
         if tag == "head":  # what it may hold has no text or is skipped by itself; anything else ends it, with or without an end tag
             self.in_head = len(self.open) <= 2
             return
         if tag in SKIPPED:
-            self.skipping, self.depth = tag, 1
+            self.skipping, self.skipped = tag, []
             return
         self.in_head &= tag in VOID
         if tag == "br" or tag == "img":
@@ -119,7 +123,7 @@ class Page(HTMLParser):
         inherited = self.label[self.open[-1][1]]
         self.parent.append(self.open[-1][1])
         self.traits.append(("heading" if tag in HEADINGS else tag if tag in TAGS else "other", {KIND[w] for w in words if w in KIND}))
-        self.label.append(int(attributes.get("data-main") or inherited))
+        self.label.append(int(attributes.get("data-main") or inherited) if self.labelled else 0)
         self.open.append((tag, len(self.parent) - 1))
 
     def pop_to(self, i: int) -> None:
@@ -131,10 +135,15 @@ class Page(HTMLParser):
             self.in_head, self.skipping = False, None
             return
         if self.skipping:
-            self.depth -= tag == self.skipping
-            if not self.depth or tag == "html":
-                self.skipping = None
-            return
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                return
+            if tag != self.skipping and all(tag != outer for outer, _ in self.open):
+                return
+            unclosed, self.skipping = tag != self.skipping, None
+            if not unclosed:
+                return  # otherwise an element around it ends here, and it with that
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 if tag in BLOCKS:
@@ -219,7 +228,7 @@ class Model:
 
     def fit(self, pages: Iterable[str], steps: int = 300, rate: float = 1.0, decay: float = 0.0002) -> Model:
         """Raise the likelihood of the labels by gradient ascent with a step size for each weight."""
-        trees = [Page(html) for html in pages]
+        trees = [Page(html, labelled=True) for html in pages]
         size = sum(len(t.parent) for t in trees)
         rows = [np.concatenate([np.full(len(on), i) for i, on in enumerate(t.active())]) for t in trees]
         cols = [np.concatenate(t.active()).astype(int) for t in trees]

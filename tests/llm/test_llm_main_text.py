@@ -40,7 +40,7 @@ def test_messages_give_the_marginals_of_all_assignments():
 
 def test_held_out_layouts(model):
     right = total = 0
-    for page in map(Page, labelled_pages(200, seed=77)):
+    for page in (Page(html, labelled=True) for html in labelled_pages(200, seed=77)):
         content, _ = model.content(page)
         for element, _, _ in page.blocks:
             total += 1
@@ -78,6 +78,29 @@ def test_the_head_ends_where_the_body_starts(model, head):
     assert model.extract(f"<!doctype html><html>{head}{article}</html>") == "Title\n\nA paragraph of the article, with a full stop."
 
 
+FIRST, SECOND = "The first paragraph of the article is here.", "The second paragraph goes on, and then it ends."
+
+
+@pytest.mark.parametrize("odd", ["button", "video", "select", "svg"])
+def test_unclosed_elements_end_with_their_parent(model, odd):
+    page = f"<article><h1>Title</h1><div><{odd}><b>lost</b><div>lost</div></div><p>{FIRST}</p><p>{SECOND}</p></article>"
+    assert model.extract(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+    closed = page.replace("<b>lost", f"<{odd}>x</{odd}><b>lost").replace("lost</div>", f"lost</div></{odd}>")
+    assert model.extract(closed) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("value", ["", "yes", "1", "0", "{}"])
+def test_pages_may_use_the_label_attribute(model, value):
+    assert model.extract(f"<article data-main='{value}'><p>{FIRST}</p><p>{SECOND}</p></article>") == f"{FIRST}\n\n{SECOND}"
+
+
+def test_captions_formulas_and_plain_divisions(model):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p><figure><img src=x><figcaption>What it shows.</figcaption></figure><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds, as was said.</p></article>"
+    assert model.extract(page) == f"Title\n\n{FIRST}\n\nWhat it shows.\n\nSo x=2 holds, as was said."
+    text = " ".join([FIRST, SECOND] * 3)
+    assert model.extract(f"<body><div><a href=/>Home</a></div><div><div>{text}</div><div>{text}</div></div></body>") == f"{text}\n\n{text}"
+
+
 def test_odd_pages(spark, model):
     long_page = "<article>" + "<p>A paragraph of the article, with a full stop.</p>" * 20_000 + "</article>"
     deep = "<div>" * 3000 + "text" + "</div>" * 3000
