@@ -213,3 +213,30 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "lang_pred", "score"])
 
     return rows.mapInArrow(work, "doc_id bigint, digest bigint, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with that language where they name none.
+
+    Rows pass through as they are, so nothing is shuffled. A null text, or one without any
+    letter, is dropped; a null or empty ``lang_col`` is filled with the language of the whole
+    text; all other columns and values stay.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+    text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _letter_codes(shared.value.letters)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                found, _ = shared.value.predict(batch.column(text_at).to_pylist(), codes)
+                named = batch.column(lang_at).to_pylist()
+                columns = list(batch.columns)
+                columns[lang_at] = pa.array([name or lang for name, lang in zip(named, found, strict=True)], columns[lang_at].type)
+                kept = pa.array([lang != UNDETERMINED for lang in found])
+                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(kept)
+
+    return docs.mapInArrow(work, docs.schema)

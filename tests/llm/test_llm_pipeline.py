@@ -30,7 +30,9 @@ def test_stages(spark):
             assert results[name].schema.simpleString() == docs.schema.simpleString()
             before = results[name]
     clean = [*range(60), 103]
-    assert ids(results["language_id"]) == [*clean, 200, 201, 202]
+    assert ids(results["language_id"]) == [*clean, 200, 201, 201, 202]  # repeated rows are left to the next stage
+    filled = {r["doc_id"]: r["lang"] for r in results["language_id"].collect()}
+    assert filled[103] in ("de", "en") and all(filled[r["doc_id"]] == r["lang"] for r in docs.where("lang is not null").collect() if r["doc_id"] in filled)
     assert ids(results["exact_dedup"]) == [*clean, 201, 202]
     assert ids(results["near_dedup"]) == [*clean, 201]
     mixed = ids(results["mixing"])
