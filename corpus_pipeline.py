@@ -9,24 +9,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowdpulse.llm import exact_dedup, language_id, mixing, packing, queries, simhash
-from crowdpulse.llm.common import keep_documents, stored, table
+from crowdpulse.llm.common import stored, table
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or without any letter.
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Name the language of documents that lack one, and drop those whose language can't be told.
 
     The model learns from the labelled documents of the corpus. If none has a language and
-    a text, nothing can be rejected and all documents stay.
+    a text, nothing can be told or rejected and all documents stay as they are.
     """
     try:
         model = language_id.train(docs)
     except ValueError:
         return docs
-    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return keep_documents(docs, found.select(F.col("doc_id").alias("id"), "digest"))
+    return language_id.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 STAGES: list[tuple[str, Stage]] = [
-    ("language_id", drop_unidentified),
+    ("language_id", identify_languages),
     ("exact_dedup", drop_exact_copies),
     ("near_dedup", drop_near_copies),
     ("mixing", mix_sources),
