@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdpulse.llm.common import stored
+
 # Six seeds share one new hash of a term and read ten bits of it each; a subset keeps the terms whose first 2, 4, 6, 8 or 10 of them are zero.
 HASHES = 5
 SEEDS_A_HASH = 6
@@ -39,16 +41,19 @@ def terms(text: Column) -> Column:
 def lexicon(docs: DataFrame, text_col: str = "text", least_share: float = 0.001, most_share: float = 0.05) -> list[int]:
     """Hashes of the terms that occur in ``least_share`` to ``most_share`` of all distinct texts, and in two at least.
 
-    Document frequencies cover all words of all texts. Copies count once, so a text that is
-    often repeated keeps its terms in the band. Only the hashes of a text's terms are shuffled,
-    with its digest. The result has at most ``1 / least_share`` times as many terms as the
-    average text.
+    Document frequencies cover all words of all texts. Copies count once together, so a text
+    that is often repeated keeps its terms in the band: each of its rows counts as its share
+    of one text. Only digests are shuffled to find copies; the list of repeated ones is stored
+    first, so Spark knows its size when it chooses how to join it. The result has at most
+    ``1 / least_share`` times as many terms as the average text.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    hashed = docs.select(F.xxhash64(text).alias("digest"), terms(F.col(text_col)).alias("terms"))
-    texts = hashed.groupBy("digest").agg(F.first("terms").alias("terms"))
-    counted = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    documents = docs.select(F.xxhash64(text)).distinct().count()
+    digest = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    texts = stored(docs.select(digest.alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "text-digests")
+    documents = texts.count()
+    repeated = stored(texts.where("copies > 1"), "repeated-texts")
+    rows = docs.select(digest.alias("digest"), terms(F.col(text_col)).alias("terms")).join(repeated, "digest", "left")
+    shares = rows.select(F.explode("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    counted = shares.groupBy("term").agg(F.round(F.sum("share")).alias("n"))
     band = F.col("n").between(max(2.0, least_share * documents), max(2.0, most_share * documents))
     return sorted(row["term"] for row in counted.where(band).select("term").collect())
 
