@@ -72,10 +72,14 @@ def _score(weighted: str, comments: str) -> Column:
 def monthly_sentiment_trend(labelled: DataFrame) -> DataFrame:
     """Comments and score per creator and UTC month, beside the score of the month before.
 
-    ``labelled`` has ``timestamp`` in seconds since 1970.
+    ``labelled`` has ``timestamp`` in seconds since 1970. Rows whose time is missing or lies
+    outside the years 1 to 9999, such as one given in smaller units, belong to no month and
+    are left out.
     """
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("timestamp") / 86400).cast("int"))
-    monthly = sentiment_sums(labelled.withColumn("month", F.trunc(day, "month")), "user_name", "month")
+    days = F.floor(F.col("timestamp") / 86400)
+    dated = labelled.where(days.between(-719162, 2932896))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.try_cast("int"))
+    monthly = sentiment_sums(dated.withColumn("month", F.trunc(day, "month")), "user_name", "month")
     scored = monthly.select(
         "user_name", "month", F.col("total_comments").alias("comments"), _score("_weighted", "total_comments").alias("sentiment_score")
     )
@@ -100,9 +104,10 @@ def roster_scorecard(roster: DataFrame, channels: DataFrame, summary: DataFrame)
     """Scores of every roster creator on both platforms and overall, and the rank within the category.
 
     Ranks come from the number of creators at each score: scores have two decimals, so a
-    category of any size has a bounded number of them.
+    category of any size has a bounded number of them. A creator listed several times has the
+    category of the latest dated row.
     """
-    newest = F.struct((-F.unix_micros("added_at")).alias("age"), F.col("category").isNull().alias("none"), "category")
+    newest = F.struct(F.col("added_at").isNull().alias("undated"), (-F.unix_micros("added_at")).alias("age"), F.col("category").isNull().alias("none"), "category")
     names = roster.groupBy("username").agg(F.min(newest)["category"].alias("category"))
     titles = channels.select(F.col("user_name").alias("username"), "channel_title")
     names = names.join(titles, "username", "left").withColumn("channel", F.coalesce("channel_title", "username"))

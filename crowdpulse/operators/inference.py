@@ -122,17 +122,23 @@ SYSTEM_PROMPT = (
 class TransformersBackend:
     """Hugging Face chat model with greedy decoding (requires torch and transformers).
 
-    Not exercised by the tests: the libraries and weights are not part of this
-    repository's environment. The model is loaded once per Python worker.
+    ``system_prompt`` comes before every prompt; ``operators.audience.system_message`` writes
+    one with the terms of a glossary. Prompts are answered ``prompts_at_once`` together,
+    padded on the left to one length. The model is loaded once per Python worker.
     """
 
-    def __init__(self, model_name: str, max_new_tokens: int = MAX_NEW_TOKENS, load_in_8bit: bool = True):
+    def __init__(
+        self, model_name: str, max_new_tokens: int = MAX_NEW_TOKENS, load_in_8bit: bool = True,
+        system_prompt: str = SYSTEM_PROMPT, prompts_at_once: int = 8,
+    ):
         self.model_name = model_name
         self.max_new_tokens = max_new_tokens
         self.load_in_8bit = load_in_8bit
+        self.system_prompt = system_prompt
+        self.prompts_at_once = prompts_at_once
 
     def cache_key(self) -> str:
-        return f"hf:{self.model_name}:{self.max_new_tokens}:{self.load_in_8bit}"
+        return f"hf:{self.model_name}:{self.max_new_tokens}:{self.load_in_8bit}:{self.system_prompt}"
 
     def load(self) -> Callable:
         try:
@@ -146,20 +152,24 @@ class TransformersBackend:
             from transformers import BitsAndBytesConfig
 
             kwargs["quantization_config"] = BitsAndBytesConfig(load_in_8bit=True)
-        tokenizer = AutoTokenizer.from_pretrained(self.model_name)
+        tokenizer = AutoTokenizer.from_pretrained(self.model_name, padding_side="left")
+        if tokenizer.pad_token is None:
+            tokenizer.pad_token = tokenizer.eos_token
         model = AutoModelForCausalLM.from_pretrained(self.model_name, **kwargs)
         model.eval()
-        max_new = self.max_new_tokens
+        system = {"role": "system", "content": self.system_prompt}
+        at_once, max_new = self.prompts_at_once, self.max_new_tokens
 
         def generate(prompts: list[str], texts: list[list[str]]) -> list[str]:
             replies = []
-            for prompt in prompts:
-                messages = [{"role": "system", "content": SYSTEM_PROMPT}, {"role": "user", "content": prompt}]
-                ids = tokenizer.apply_chat_template(messages, add_generation_prompt=True, return_tensors="pt")
-                ids = ids.to(model.device)
+            for at in range(0, len(prompts), at_once):
+                chats = [[system, {"role": "user", "content": prompt}] for prompt in prompts[at : at + at_once]]
+                inputs = tokenizer.apply_chat_template(
+                    chats, add_generation_prompt=True, padding=True, return_dict=True, return_tensors="pt"
+                ).to(model.device)
                 with torch.no_grad():
-                    out = model.generate(ids, max_new_tokens=max_new, do_sample=False)
-                replies.append(tokenizer.decode(out[0][ids.shape[-1]:], skip_special_tokens=True))
+                    out = model.generate(**inputs, max_new_tokens=max_new, do_sample=False)
+                replies += tokenizer.batch_decode(out[:, inputs["input_ids"].shape[-1] :], skip_special_tokens=True)
             return replies
 
         return generate
