@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdpulse.functions.text import MISSING_TOKENS, null_if_missing
 from crowdpulse.schemas import TIKTOK_COMMENTS, YOUTUBE_COMMENTS
+from crowdpulse.sources.quoted_csv import read_quoted_csv
 
 YOUTUBE, TIKTOK = "youtube", "tiktok"
 
@@ -59,21 +60,11 @@ def read_comment_csv(spark: SparkSession, path: str, platform: str) -> DataFrame
 
     Values are read as text with the declared schema; missing-value tokens become
     null through ``read_comment_exports`` rather than through the CSV reader, so
-    the rule is the same for CSV and Parquet input. Multi-line CSV cannot be
-    split, so convert it to Parquet once on arrival.
+    the rule is the same for CSV and Parquet input. A large file is read by many tasks.
     """
     schema = YOUTUBE_COMMENTS if platform == YOUTUBE else TIKTOK_COMMENTS
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .csv(path)
+    return read_quoted_csv(
+        spark, path, schema, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", nullValue="\u0000", emptyValue=""
     )
 
 

@@ -1,8 +1,11 @@
 """Readers and writers: awkward CSV text survives a round trip; saved progress files."""
 
+import csv
 import json
 import os
+import random
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -88,3 +91,33 @@ def test_summary_csv_with_old_key(spark):
         f.write("karim,4,2,50.0,1,25.0,1,25.0,28.75\n")
     row = exports.read_summary_csv(spark, folder).first()
     assert row["user_name"] == "karim" and row["total_comments"] == 4 and row["sentiment_score"] == 28.75
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """Same rows as Spark's own multi-line reader, which gives the file to one task."""
+    from crowdpulse.sources.quoted_csv import csv_records
+
+    rng = random.Random(6)
+    parts = ["a", ",", '"', '""', "\n", "\r\n", "\\", "é ", "مزيان", " ", "\n\n", "😂"]
+    rows = [(rng.choice("ab,\"") * rng.randint(1, 3), "".join(rng.choices(parts, k=rng.randint(0, 30)))) for _ in range(3000)]
+    rows[1500] = ("long", "line\n" * 4000)  # one value over many blocks
+    path = tmp_path / "export.csv"
+    with open(path, "w", encoding="utf-8-sig", newline="") as f:
+        writer = csv.writer(f, lineterminator="\n")
+        writer.writerow(["username", "comment"])
+        writer.writerows(rows)
+    whole = spark.read.schema("username string, comment string").options(
+        header=True, multiLine=True, escape='"', nullValue="\u0000", emptyValue="", lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    ).csv(str(path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+        found = exports.read_comment_csv(spark, str(path), "youtube").collect()
+        assert csv_records(spark, str(path)).count() == len(rows) + 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted((r["username"], r["comment"] or "") for r in found) == sorted(rows)
+    assert Counter(map(tuple, found)) == Counter(map(tuple, whole.collect()))
