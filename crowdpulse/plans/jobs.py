@@ -28,6 +28,7 @@ from crowdpulse.session import scratch_dir
 from crowdpulse.sources import exports, landed
 from crowdpulse.schemas import TABLES
 from crowdpulse.sources.ledger import append_new_keys, read_saved_ledger
+from crowdpulse.sources.quoted_csv import read_quoted_csv
 from crowdpulse.sources.ledger import read_ledger as ledger_keys
 from crowdpulse.sources.tables import read_table, table_path
 
@@ -549,6 +550,32 @@ def label_comments(spark, base):
     return hybrid_labels(with_ids, lexicon(spark, base), backend, store_replies=lambda r: _stored(spark, r, "replies"))
 
 
+def score_csv_exports(
+    spark: SparkSession, youtube_csv: str, tiktok_csv: str, emoji_lexicon: DataFrame, backend, out_dir: str
+) -> DataFrame:
+    """Take the collectors' CSV files to global creator scores, which are stored as CSV.
+
+    ``out_dir`` receives the complete comments of active creators as ``youtube`` and
+    ``tiktok``, in the layout of the exports, and the scores as ``summary``. Labelling starts
+    from the stored comments, so it can be repeated without cleaning again.
+    """
+    read = lambda youtube, tiktok: exports.comment_table(
+        exports.read_comment_csv(spark, youtube, exports.YOUTUBE), exports.read_comment_csv(spark, tiktok, exports.TIKTOK)
+    )
+    active = _stored(spark, C.keep_active_creators(C.drop_null_rows(read(youtube_csv, tiktok_csv))), "active-comments")
+    of = lambda platform: active.where(F.col("platform") == platform)
+    cleaned = [f"{out_dir}/{platform}" for platform in (exports.YOUTUBE, exports.TIKTOK)]
+    exports.write_comment_csv(of(exports.YOUTUBE).select(F.col("user_name").alias("username"), "comment"), cleaned[0])
+    exports.write_comment_csv(of(exports.TIKTOK).select("user_name", "comment", "comment_likes"), cleaned[1])
+    rows = _stored(spark, assign_ids(read(*cleaned)), "cleaned-comments")
+    labels = hybrid_labels(rows, lexicon_map(emoji_lexicon), backend, store_replies=lambda r: _stored(spark, r, "replies"))
+    summary = S.merge_global_sentiment(S.summarise_platform_sentiment(labels))
+    exports.write_comment_csv(summary, f"{out_dir}/summary")
+    return read_quoted_csv(
+        spark, f"{out_dir}/summary", summary.schema, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    )
+
+
 def audience_leaderboard(spark, base):
     """Clean both exports, label them, summarise per platform, merge and rank creators."""
     cleaned = _stored(spark, C.clean_comment_export(raw_comments(spark, base)), "cleaned")

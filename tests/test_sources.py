@@ -121,3 +121,22 @@ def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted((r["username"], r["comment"] or "") for r in found) == sorted(rows)
     assert Counter(map(tuple, found)) == Counter(map(tuple, whole.collect()))
+
+
+def test_csv_exports_are_scored(spark, tmp_path):
+    """Made-up exports: names with commas and quotes, texts over several lines, and creators just below and at ten comments."""
+    from crowdpulse.operators.inference import GlossaryBackend
+    from crowdpulse.plans import jobs
+
+    name = 'a, "b"'
+    youtube = [(name, "good\n, \"one\"")] * 6 + [(name, "bad \\")] * 2 + [(name, "what?\r\n,")] * 2 + [("few", "good")] * 9 + [("few", None), (name, "NA")]
+    tiktok = [(name, "good", i) for i in range(10)] + [(name, "bad", None), (" pad ", "bad", 1)] + [(" pad ", "bad", 2)] * 9
+    exports.write_comment_csv(spark.createDataFrame(youtube, "username string, comment string"), str(tmp_path / "yt"))
+    exports.write_comment_csv(spark.createDataFrame(tiktok, "user_name string, comment string, comment_likes long"), str(tmp_path / "tt"))
+    lexicon = spark.createDataFrame([("😂", 0.8, 0.1, 0.1)], "emoji string, pos double, neg double, neu double")
+    found = jobs.score_csv_exports(
+        spark, str(tmp_path / "yt"), str(tmp_path / "tt"), lexicon, GlossaryBackend({"good": 1, "bad": -1}), str(tmp_path / "out")
+    )
+    columns = ["user_name", "youtube_total_comments", "youtube_positive_count", "youtube_sentiment_score", "tiktok_total_comments", "tiktok_sentiment_score", "global_score"]
+    assert sorted(map(tuple, found.select(columns).collect())) == [(" pad ", 0, 0, 0.0, 10, -100.0, -100.0), (name, 10, 6, 40.0, 10, 100.0, 70.0)]
+    assert exports.read_comment_csv(spark, str(tmp_path / "out" / "youtube"), "youtube").count() == 10
