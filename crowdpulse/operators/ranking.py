@@ -46,31 +46,34 @@ def row_number_by_digest(df: DataFrame, group: list[str], digest: str, name: str
     return _number_slices(sliced, group, "_slice", [F.col(digest)], name)
 
 
+def _range_of(row: Column, bounds: list[Column]) -> Column:
+    """How many of the ascending ``bounds`` are not above ``row``, found in steps of falling powers of two."""
+    if not bounds:
+        return F.lit(0)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    table = F.array(*bounds)
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= row, at + step).otherwise(at))
+
+
 def global_rank(
-    df: DataFrame, score: str, tie: str, name: str = "rank", descending: bool = True, prefix: int = 2
+    df: DataFrame, score: str, tie: str, name: str = "rank", descending: bool = True, ranges: int = 128, sample: int = 4096
 ) -> DataFrame:
     """``df`` with the 1-based position of each row ordered by ``score`` (descending by default), then ``tie``.
 
-    A slice holds the rows with one score whose ``tie`` starts with the same ``prefix``
-    characters, so equal scores, however common, are numbered by many tasks. Slices are
-    shifted in two steps: by the rows with a better score, then by the earlier slices of
-    their own score. Only the table of distinct scores is summed in one task, so
-    ``score`` should be rounded. Null scores come last.
+    The rows are cut into ``ranges`` ranges of (score, tie) of about equal size, each range
+    is numbered by its own task, and shifted by the sizes of the ranges before it. The
+    boundaries come from ``sample`` rows picked by the hash of ``tie``, so they follow the
+    data however scores and names are spread, and are the same in every run. They only
+    decide how evenly the work is spread: any boundaries give the same ranks. Null scores
+    come last, and a null ``tie`` comes first among equal scores.
     """
-    start = F.coalesce(F.substring(F.col(tie), 1, prefix), F.lit(""))
     key = F.coalesce(-F.col(score) if descending else F.col(score), F.lit(float("nan")))  # NaN sorts last
-    keyed = df.withColumn("_key", key + 0.0).withColumn("_start", start)
-    slices = keyed.groupBy("_key", "_start").agg(F.count(F.lit(1)).alias("_size"))
-    ahead = lambda w: F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    better = slices.groupBy("_key").agg(F.sum("_size").alias("_size")).select("_key", ahead(Window.orderBy("_key")).alias("_better"))
-    shifts = slices.select("_key", "_start", ahead(Window.partitionBy("_key").orderBy("_start")).alias("_before")).join(better, "_key")
-    local = F.row_number().over(Window.partitionBy("_key", "_start").orderBy(F.col(tie).asc_nulls_first()))
-    return (
-        keyed.withColumn("_local", local)
-        .join(shifts, ["_key", "_start"])
-        .withColumn(name, (F.col("_better") + F.col("_before") + F.col("_local")).cast("bigint"))
-        .select(*df.columns, name)
-    )
+    place = lambda k, known, t: F.struct(k.alias("key"), known.alias("known"), t.alias("tie"))
+    keyed = df.withColumn("_place", place(key.cast("double") + 0.0, F.col(tie).isNotNull(), F.coalesce(F.col(tie).cast("string"), F.lit(""))))
+    picked = keyed.orderBy(F.xxhash64("_place.tie"), "_place").limit(sample).select("_place.*").distinct().orderBy("key", "known", "tie").collect()
+    chosen = picked[:: max(1, -(-len(picked) // ranges))][1:]
+    bounds = [place(F.lit(r["key"]), F.lit(r["known"]), F.lit(r["tie"])) for r in chosen]
+    return _number_slices(keyed.withColumn("_range", _range_of(F.col("_place"), bounds)), [], "_range", [F.col("_place")], name).select(*df.columns, name)
 
 
 def row_number_in_slices(df: DataFrame, group: list[str], slice_col: str, order: list[Column], name: str) -> DataFrame:

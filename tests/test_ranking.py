@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crowdpulse.operators import ranking
 from crowdpulse.operators.ranking import global_rank, row_number_by_digest
 
 
@@ -34,3 +35,22 @@ def test_common_scores_are_numbered_in_several_slices(spark):
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("score"), "name")).cast("bigint"))
     assert got.columns == want.columns
     assert {r["id"]: r["rank"] for r in got.collect()} == {r["id"]: r["rank"] for r in want.collect()}
+
+
+def test_equal_scores_and_like_names_are_spread(spark):
+    """All scores are equal and all names start alike, and still no range holds a large share of the rows."""
+    df = spark.range(20_000).select(F.concat(F.lit("user"), "id").alias("name"), F.lit(0.0).alias("score"))
+    sizes = []
+
+    def numbered(rows, group, slice_col, *rest, **options):
+        sizes.extend(r["count"] for r in rows.groupBy(slice_col).count().collect())
+        return plain(rows, group, slice_col, *rest, **options)
+
+    plain, ranking._number_slices = ranking._number_slices, numbered
+    try:
+        ranks = global_rank(df, "score", "name").collect()
+    finally:
+        ranking._number_slices = plain
+    assert len(sizes) > 100 and max(sizes) < 600
+    assert [r["name"] for r in sorted(ranks, key=lambda r: r["rank"])] == sorted(f"user{i}" for i in range(20_000))
+    assert global_rank(df.where("false"), "score", "name").count() == 0
