@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdpulse.schemas import LEDGER_KEYS
+from crowdpulse.session import scratch_dir
 
 
 def read_ledger(snapshots: DataFrame) -> DataFrame:
@@ -23,14 +24,26 @@ def append_new_keys(spark: SparkSession, finished: DataFrame, path: str) -> None
     Each append is one committed Parquet write: the files already saved are listed
     when the job is planned and never rewritten, so a stop leaves a readable ledger
     holding a subset of the finished work, and a rerun appends only the rest.
+
+    The finished keys are stored first, so that their size is known when the join is
+    planned: a small addition is sent to the tasks that scan the saved ledger, which is
+    then not shuffled, and a large one is joined by a shuffle of both.
     """
-    finished = finished.select("platform", "kind", "key").distinct()
+    keys = ["platform", "kind", "key"]
+    finished = finished.select(*keys).distinct()
     if _exists(spark, path):
-        saved = spark.read.schema(LEDGER_KEYS).parquet(path)
-        finished = finished.join(saved, ["platform", "kind", "key"], "left_anti")
+        added = f"{scratch_dir(spark, 'finished-keys')}/keys"
+        finished.write.parquet(added)
+        finished = spark.read.schema(LEDGER_KEYS).parquet(added)
+        finished = finished.join(already_saved(spark, finished, path), keys, "left_anti")
     finished.write.mode("append").parquet(path)
 
 
+def already_saved(spark: SparkSession, finished: DataFrame, path: str) -> DataFrame:
+    """The keys of the ledger at ``path`` that are among ``finished``."""
+    return spark.read.schema(LEDGER_KEYS).parquet(path).join(finished, ["platform", "kind", "key"], "left_semi")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from crowdpulse.sources import exports
-from crowdpulse.sources.ledger import read_ledger, read_ledger_files
+from crowdpulse.sources.ledger import already_saved, append_new_keys, read_ledger, read_ledger_files
 
 # Made-up comments that stress a CSV round trip.
 AWKWARD = [
@@ -140,3 +140,16 @@ def test_csv_exports_are_scored(spark, tmp_path):
     columns = ["user_name", "youtube_total_comments", "youtube_positive_count", "youtube_sentiment_score", "tiktok_total_comments", "tiktok_sentiment_score", "global_score"]
     assert sorted(map(tuple, found.select(columns).collect())) == [(" pad ", 0, 0, 0.0, 10, -100.0, -100.0), (name, 10, 6, 40.0, 10, 100.0, 70.0)]
     assert exports.read_comment_csv(spark, str(tmp_path / "out" / "youtube"), "youtube").count() == 10
+
+
+def test_ledger_grows_without_a_shuffle_of_the_saved_keys(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="crowdpulse-ledger-"), "keys")
+    keys = lambda first, last: spark.range(first, last).selectExpr("'youtube' platform", "'video' kind", "cast(id as string) key")
+    append_new_keys(spark, keys(0, 5000), path)
+    append_new_keys(spark, keys(4990, 5010).unionByName(keys(5000, 5010)), path)
+    saved = spark.read.parquet(path)
+    assert (saved.count(), saved.distinct().count()) == (5010, 5010)
+    added = os.path.join(os.path.dirname(path), "added")
+    keys(0, 3).write.parquet(added)
+    plan = already_saved(spark, spark.read.parquet(added), path)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
