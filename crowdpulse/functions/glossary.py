@@ -16,72 +16,55 @@ from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 NEGATOR = -2
-MAX_GLOSSARY_ENTRIES = 200_000
+MAX_BACKEND_TERMS = 200_000
 
 
-class Glossary:
-    """The glossary compiled into expressions: a term map plus hash-set guards.
-
-    Most tokens are not glossary terms. An ``isin`` over literal terms is planned
-    as a hash-set test, so only tokens that are terms reach the (linear) map lookup.
-    """
-
-    def __init__(self, rows: list[tuple[str, int]]):
-        self.terms = dict(rows)
-        singles = sorted(t for t in self.terms if " " not in t)
-        pairs = sorted(t for t in self.terms if " " in t)
-        self.singles = singles
-        self.pairs = pairs
-        self.pair_heads = sorted({t.split(" ", 1)[0] for t in pairs})
-
-    def lookup(self, key: Column, candidates: list[str]) -> Column:
-        if not candidates:
-            return F.lit(None).cast("int")
-        m = F.map_from_arrays(
-            F.array(*[F.lit(t) for t in candidates]), F.array(*[F.lit(int(self.terms[t])) for t in candidates])
-        )
-        return F.when(key.isin(*candidates), F.try_element_at(m, key))
-
-    def single(self, token: Column) -> Column:
-        return self.lookup(token, self.singles)
-
-    def pair(self, first: Column, second: Column) -> Column:
-        if not self.pairs:
-            return F.lit(None).cast("int")
-        return F.when(first.isin(*self.pair_heads), self.lookup(F.concat(first, F.lit(" "), second), self.pairs))
-
-
-def glossary_map(glossary: DataFrame, max_entries: int = MAX_GLOSSARY_ENTRIES) -> Glossary:
-    """Compile the glossary table after a size check (it is shipped inside every task)."""
+def glossary_map(glossary: DataFrame, max_entries: int = MAX_BACKEND_TERMS) -> dict[str, int]:
+    """The glossary as a dictionary for a model backend, which holds it in every worker, after a size check."""
     rows = glossary.select("term", "polarity").limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         raise ValueError(f"glossary holds more than {max_entries} terms")
-    return Glossary([(r["term"], int(r["polarity"])) for r in rows])
+    return {r["term"]: int(r["polarity"]) for r in rows}
 
 
 def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def with_glossary_label(df: DataFrame, text: Column, terms: Glossary, label: str, confidence: str) -> DataFrame:
-    """Add the glossary label and confidence of ``text``.
+def _terms_found(texts: DataFrame, glossary: DataFrame) -> DataFrame:
+    """``_text, _found``: the glossary terms in each text of ``texts`` (``_text``, ``_tok``) with their polarity.
+
+    Words and pairs of neighbouring words are joined with the glossary. Spark sends a small
+    glossary to every task; a large one is joined by a shuffle of the distinct candidates.
+    """
+    pairs = F.zip_with("_tok", F.slice("_tok", 2, F.size("_tok")), lambda a, b: F.concat(a, F.lit(" "), b))
+    candidates = F.array_distinct(F.concat("_tok", F.filter(pairs, lambda p: p.isNotNull())))
+    terms = glossary.where(F.col("term").isNotNull() & F.col("polarity").isNotNull())
+    terms = terms.groupBy("term").agg(F.max("polarity").cast("int").alias("polarity"))
+    hits = texts.select("_text", F.explode(candidates).alias("term")).join(terms, "term")
+    return hits.groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("term", "polarity"))).alias("_found"))
+
+
+def with_glossary_label(df: DataFrame, text: Column, glossary: DataFrame, label: str, confidence: str) -> DataFrame:
+    """Add the label and confidence of ``text`` under ``glossary`` (``term, polarity``).
 
-    Term lookups are done once per token (one- and two-word) as arrays; the scan
-    then only reads those arrays, so each projection is evaluated once per row.
+    A join finds the terms that each text holds, so the glossary may have any size. The
+    scan then looks each word up in the few terms of its own text. Of a term listed
+    several times, the highest polarity counts.
     """
     cols = df.columns
-    step = df.withColumn("_tok", tokens(text))
-    step = step.withColumn(
-        "_idx", F.when(F.size("_tok") > 0, F.sequence(F.lit(0), F.size("_tok") - 1)).otherwise(F.array().cast("array<int>"))
-    )
+    step = df.withColumn("_tok", tokens(text)).withColumn("_text", F.sha2(F.array_join("_tok", " "), 256))
+    step = step.join(_terms_found(step.select("_text", "_tok"), glossary), "_text", "left")
+    known = F.col("_found").isNotNull()
+    positions = F.sequence(F.lit(0), F.size("_tok") - 1)
+    step = step.withColumn("_idx", F.when(known, positions).otherwise(F.array().cast("array<int>")))
+    polarity_of = lambda term: F.try_element_at("_found", term)
+    following = F.slice("_tok", 2, F.size("_tok"))
     step = step.select(
         *cols,
         "_idx",
-        F.transform("_tok", lambda t: terms.single(t)).alias("_one"),
-        F.transform(
-            "_idx",
-            lambda i: F.when(i + 1 < F.size("_tok"), terms.pair(F.get(F.col("_tok"), i), F.get(F.col("_tok"), i + 1))),
-        ).alias("_two"),
+        F.when(known, F.transform("_tok", polarity_of)).alias("_one"),
+        F.when(known, F.zip_with("_tok", following, lambda a, b: polarity_of(F.concat(a, F.lit(" "), b)))).alias("_two"),
     )
     init = F.struct(
         F.lit(0).alias("next"),

@@ -208,9 +208,9 @@ def reply_disagreement(replies: DataFrame) -> DataFrame:
     )
 
 
-def glossary_sentiment(rows: DataFrame, terms, text_col: str = "comment") -> DataFrame:
+def glossary_sentiment(rows: DataFrame, glossary: DataFrame, text_col: str = "comment") -> DataFrame:
     """Label text from the dialect glossary (an offline stand-in for the model)."""
-    labelled = with_glossary_label(rows, F.col(text_col), terms, "predicted_sentiment", "confidence")
+    labelled = with_glossary_label(rows, F.col(text_col), glossary, "predicted_sentiment", "confidence")
     return labelled.withColumn("prediction_source", F.lit(GLOSSARY_SOURCE))
 
 

@@ -93,7 +93,7 @@ def lexicon(spark: SparkSession, base: str):
 
 
 def glossary_terms(spark: SparkSession, base: str) -> dict[str, int]:
-    return glossary_map(read_table(spark, base, "glossary")).terms
+    return glossary_map(read_table(spark, base, "glossary"))
 
 
 def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -412,8 +412,7 @@ def route_volume(spark, base):
 def glossary_sentiment(spark, base):
     routed = L.route_comments(comments(spark, base).select("platform", "user_name", "comment"))
     model_rows = routed.where(F.col("route") == "model").select("platform", "user_name", "comment")
-    terms = glossary_map(read_table(spark, base, "glossary"))
-    return L.glossary_sentiment(model_rows, terms)
+    return L.glossary_sentiment(model_rows, read_table(spark, base, "glossary"))
 
 
 def top_emoji_per_creator(spark, base):

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crowdpulse.functions.glossary import glossary_map
 from crowdpulse.operators import labelling as L
 from crowdpulse.operators.inference import glossary_label_text
 from tests.conftest import data_dir
@@ -29,23 +28,33 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def terms(spark):
-    return glossary_map(spark.createDataFrame(TERMS, "term string, polarity int"))
+    return spark.createDataFrame(TERMS, "term string, polarity int")
 
 
-@pytest.mark.parametrize("text,label,confidence", CASES)
-def test_rules(spark, terms, text, label, confidence):
-    row = L.glossary_sentiment(spark.createDataFrame([(text,)], "comment string"), terms).first()
-    assert row["predicted_sentiment"] == label
-    assert row["confidence"] == pytest.approx(confidence)
-    assert glossary_label_text(text, dict(TERMS)) == label
+def test_rules(spark, terms):
+    comments = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(CASES)], "id int, comment string")
+    rows = {r["id"]: r for r in L.glossary_sentiment(comments, terms).collect()}
+    for i, (text, label, confidence) in enumerate(CASES):
+        assert (text, rows[i]["predicted_sentiment"]) == (text, label)
+        assert rows[i]["confidence"] == pytest.approx(confidence)
+        assert glossary_label_text(text, dict(TERMS)) == label
 
 
 def test_spark_labeller_agrees_with_backend_on_real_text(spark):
     base = data_dir("sf0.01")
     glossary = spark.read.parquet(f"{base}/glossary.parquet")
-    terms = glossary_map(glossary)
     plain = {r["term"]: r["polarity"] for r in glossary.collect()}
     comments = spark.read.parquet(f"{base}/youtube_comments.parquet").where(F.col("comment").isNotNull())
-    rows = L.glossary_sentiment(comments.select("comment"), terms).collect()
+    rows = L.glossary_sentiment(comments.select("comment"), glossary).collect()
     mismatches = [r["comment"] for r in rows if glossary_label_text(r["comment"], plain) != r["predicted_sentiment"]]
     assert not mismatches[:5]
+
+
+def test_large_glossaries_are_joined(spark, terms):
+    more = spark.range(300_000).selectExpr("concat('made up ', id) term", "cast(1 as int) polarity")
+    texts = [("behi barcha",), ("behi barcha",), ("nothing here",), (None,)]
+    comments = spark.createDataFrame(texts, "comment string")
+    small = L.glossary_sentiment(comments, terms)
+    large = L.glossary_sentiment(comments, terms.unionByName(more))
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+    assert "ya3tik" not in large._jdf.queryExecution().optimizedPlan().toString()
