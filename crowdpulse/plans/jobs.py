@@ -20,7 +20,9 @@ from crowdpulse.operators import cleaning as C
 from crowdpulse.operators import collection as K
 from crowdpulse.operators import labelling as L
 from crowdpulse.operators import profiling as P
+from crowdpulse.operators import reach
 from crowdpulse.operators import scoring as S
+from crowdpulse.operators import vocabulary
 from crowdpulse.operators.identity import assign_ids
 from crowdpulse.operators.inference import GlossaryBackend, infer_batches
 from crowdpulse.plans.labeller import label_comments as hybrid_labels
@@ -369,6 +371,14 @@ def top_commenters(spark, base):
     return P.top_commenters(K.valid_app_comments(pages(spark, base)))
 
 
+def campaign_reach(spark, base):
+    return reach.campaign_reach(reach.audiences(K.valid_app_comments(pages(spark, base))))
+
+
+def suggest_glossary_terms(spark, base):
+    return vocabulary.suggest_glossary_terms(read_labelled(spark, base), read_table(spark, base, "glossary"))
+
+
 def approx_distinct_commenters(spark, base):
     return P.approx_distinct_commenters(K.valid_app_comments(pages(spark, base)))
 
