@@ -56,13 +56,15 @@ def format_windows(turns: DataFrame, stride: int = 1536, history: int = 512) ->
 
     Null roles and texts count as empty. Rows without a turn number come first, and rows
     with equal numbers are ordered by role and text. Repeated rows are turns of their own.
+    All rows without an identifier form one conversation.
     An empty table gives no windows.
     """
+    conversation = F.struct("conv_id").alias("conv_id")  # equal also where the identifier is null
     rows = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        conversation, "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("tokens", turn_tokens(F.col("text"))).withColumn("slice", F.floor(F.col("turn") / TURNS_PER_SLICE))
     rows = rows.withColumn("slice", F.coalesce("slice", F.lit(-(2**40))))
-    system = turns.where("role = 'system'").groupBy("conv_id").agg(
+    system = turns.where("role = 'system'").groupBy(conversation).agg(
         F.min(F.struct("turn", F.coalesce("text", F.lit("")).alias("text"))).alias("system")
     )
 
@@ -107,7 +109,7 @@ def format_windows(turns: DataFrame, stride: int = 1536, history: int = 512) ->
         lambda t, i: F.struct((F.get("ends", i + 1) - len(END) - t["masked"]).alias("start"), t["masked"].alias("length")),
     )
     return opened.withColumn("ends", ends).select(
-        "conv_id", "window",
+        "conv_id.conv_id", "window",
         F.concat("opening", F.array_join(F.transform("turns", lambda t: t["piece"]), "")).alias("formatted"),
         (F.col("repeated") + F.when(F.col("opening") != "", 1).otherwise(0)).cast("int").alias("repeated"),
         F.filter(spans, lambda s: s["length"] >= 0).alias("loss"),

@@ -20,6 +20,7 @@ def conversations():
             rows.append((conv, turn, role, rng.choice(odd) if rng.random() < 0.4 else "word " * rng.randrange(60)))
     rows += [(50, t, ("assistant", "user")[t % 2], f"turn {t}") for t in range(600)]
     rows += [(51, None, "user", "no number"), (51, 3, None, "no role"), (51, 3, "ro\nle<", "x"), (51, 3, "ro\nle<", "x"), (51, 4, "assistant", "long " * 5000)]
+    rows += [(None, t, ("system", "user", "assistant")[min(t, 1 + t % 2)], f"no identifier {t}") for t in range(20)]
     return rows
 
 
