@@ -2,7 +2,7 @@
 
 ``row_number()`` over a window moves each whole group (or, without a partition,
 the whole table) to one task. Instead a group is cut into ordered slices by a
-deterministic expression of the order key, each slice is numbered by a window
+deterministic expression of the order key, such as its range between sampled rows, each slice is numbered by a window
 partitioned by (group, slice), and every slice is shifted by the sizes of the
 group's earlier slices. The slice sizes are one small aggregate that is
 broadcast back. The slicing is a pure function of the row, so the two uses of

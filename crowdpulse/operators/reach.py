@@ -42,7 +42,9 @@ def campaign_reach(audience: DataFrame, k: int = 10) -> DataFrame:
             break
         total += best["added"]
         reached = everyone.where(F.col("user_name") == best["user_name"]).select("author_username")
-        chosen.append((step, best["user_name"], reached.count(), best["added"], total, total / people))
+        chosen.append((step, best["user_name"], best["added"], total, total / people))
         if step < k:
             unreached = stored(unreached.join(reached, "author_username", "left_anti").select("user_name", "author_username"), step)
-    return spark.createDataFrame(chosen, REACH_COLUMNS)
+    sizes = everyone.where(F.col("user_name").isin([c[1] for c in chosen])).groupBy("user_name").count()
+    size = {r["user_name"]: r["count"] for r in sizes.collect()} if chosen else {}
+    return spark.createDataFrame([(step, name, size[name], *rest) for step, name, *rest in chosen], REACH_COLUMNS)
