@@ -24,10 +24,11 @@ COLUMNS = ["platform", "user_name", "comment", "comment_likes"]
 
 
 def _stream(spark, source_dir, glob, schema, max_files):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Rows of the files, and of the folders of files, that ``glob`` chooses in ``source_dir``."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 def start_intake_stream(

@@ -21,16 +21,16 @@ def start_summary_stream(
 ) -> StreamingQuery:
     """Stream labelled comments from ``source_dir`` into per-batch summary snapshots.
 
+    ``file_glob`` chooses entries of ``source_dir``: single files, or folders that hold a table's files.
     The running counts live in the streaming state store (checkpointed). Each
     micro-batch writes the complete summary to ``summary_dir/batch_id=<id>`` with
     overwrite, so a retried batch is idempotent; ``read_summary`` returns the newest.
     """
     reader = spark.readStream.schema(LABELLED_COMMENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sums = sentiment_sums(reader.parquet(source_dir).where("user_name is not null"), "platform", "user_name")
+    arriving = reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}" if file_glob else source_dir)
+    sums = sentiment_sums(arriving.where("user_name is not null"), "platform", "user_name")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summary_from_sums(batch).write.mode("overwrite").parquet(f"{summary_dir}/batch_id={batch_id}")

@@ -81,6 +81,22 @@ def test_intake_stream_resumes(spark, work):
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
 
 
+def test_streams_read_tables_stored_as_folders(spark, work):
+    """Each table is a folder of several files, as Spark writes it."""
+    from crowdpulse.streaming import jobs as streaming_jobs
+
+    base = data_dir("sf0.001")
+    names = ("labelled_comments", "youtube_comments", "tiktok_comments")
+    whole = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in names}
+    for name, table in whole.items():
+        table.repartition(3).write.parquet(f"{work}/tables/{name}.parquet")
+    summary = streaming_jobs.stream_platform_sentiment(spark, f"{work}/tables")
+    assert bag(summary.collect()) == bag(S.summarise_platform_sentiment(whole["labelled_comments"]).collect())
+    taken = streaming_jobs.stream_comment_intake(spark, f"{work}/tables")
+    want = assign_ids(read_comment_exports(whole["youtube_comments"], whole["tiktok_comments"]))
+    assert bag(taken.collect()) == bag(want.select(*taken.columns).collect())
+
+
 def test_labelling_resumes_after_first_commit(spark, work):
     # Made-up comments for the test: 250 distinct texts that go to the model route.
     rows = [("youtube", "c", f"comment number {i} bahi" if i % 3 else f"comment {i} khayeb", None) for i in range(250)]
