@@ -14,15 +14,22 @@ anything fans out from them, so a recomputation never calls the model twice.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdpulse.session import ship_package
 
 REPLY_SCHEMA = "batch_id string, n int, prompt string, response string"
+REPLY_COLUMNS = ["batch_id", "n", "prompt", "response"]
 MAX_NEW_TOKENS = 512
+PROMPTS_AT_ONCE = 512
 
 _LOADED: dict[str, Callable] = {}
 
@@ -36,32 +43,75 @@ def _loaded(backend) -> Callable:
     return fn
 
 
-def infer_batches(prompts: DataFrame, backend, partitions: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class ReplyJournal:
+    """Keeps replies while a task still runs, so a rerun need not ask for them again.
+
+    Each task has a file of its own in ``folder`` and adds the replies of ``prompts`` prompts at
+    a time. All tasks must reach the folder, on a file system that shows what was appended.
+    """
+
+    folder: str
+    prompts: int
+
+    @contextmanager
+    def open(self) -> Iterator[Callable[[Iterable[str], list[str]], None]]:
+        from pyarrow import fs
+
+        files, path = fs.FileSystem.from_uri(self.folder)
+        files.create_dir(path)
+        with files.open_output_stream(f"{path}/{uuid.uuid4().hex}.json") as out:
+
+            def keep(batch_ids: Iterable[str], replies: list[str]) -> None:
+                lines = [json.dumps({"batch_id": b, "response": r}) + "\n" for b, r in zip(batch_ids, replies, strict=True)]
+                out.write("".join(lines).encode())
+                out.flush()
+
+            yield keep
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``batch_id, response`` of every prompt answered so far; a line cut off by a stop does not count."""
+        lines = spark.read.schema("batch_id string, response string").option("mode", "DROPMALFORMED").json(self.folder)
+        return lines.where("batch_id is not null and response is not null").dropDuplicates(["batch_id"])
+
+
+def infer_batches(
+    prompts: DataFrame, backend, partitions: int | None = None, carry: tuple[str, ...] = (), journal: ReplyJournal | None = None
+) -> DataFrame:
     """One raw reply per prompt: (batch_id, n, prompt, response) plus the ``carry`` columns.
 
     ``partitions`` spreads prompts over that many tasks (for instance the number of
     GPUs); by default the input's partitioning is kept. ``carry`` columns pass
-    through unchanged, so the rows a prompt labels can travel with its reply.
+    through unchanged, so the rows a prompt labels can travel with its reply. They
+    travel as one VARIANT value a prompt, which Python neither reads nor unpacks.
+    ``journal`` keeps the replies of every few prompts as soon as the model gave them.
     """
     ship_package(prompts.sparkSession)
-    source = prompts.select("batch_id", "n", "prompt", "texts", *carry)
-    extra = "".join(f", {f.name} {f.dataType.simpleString()}" for f in source.schema.fields if f.name in carry)
+    carried = StructType([prompts.schema[name] for name in carry]).simpleString()
+    packed = [F.to_variant_object(F.struct(*carry)).alias("carried")] if carry else []
+    source = prompts.select("batch_id", "n", "prompt", "texts", *packed)
     if partitions:
         source = source.repartition(partitions, "batch_id")
+    columns = [*REPLY_COLUMNS, *(["carried"] if carry else [])]
+    at_once = journal.prompts if journal else PROMPTS_AT_ONCE
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = _loaded(backend)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            texts = [list(t) if t is not None else [] for t in pdf["texts"]]
-            replies = generate(list(pdf["prompt"]), texts)
-            out = {"batch_id": pdf["batch_id"], "n": pdf["n"], "prompt": pdf["prompt"], "response": replies}
-            for name in carry:
-                out[name] = pdf[name]
-            yield pd.DataFrame(out)
-
-    return source.mapInPandas(run, REPLY_SCHEMA + extra)
+        with journal.open() if journal else nullcontext() as keep:
+            for pdf in batches:
+                for at in range(0, len(pdf), at_once):
+                    part = pdf.iloc[at : at + at_once]
+                    texts = [list(t) if t is not None else [] for t in part["texts"]]
+                    replies = generate(list(part["prompt"]), texts)
+                    if keep:
+                        keep(part["batch_id"], replies)
+                    yield part.assign(response=replies)[columns]
+
+    replies = source.mapInPandas(run, REPLY_SCHEMA + (", carried variant" if carry else ""))
+    if not carry:
+        return replies
+    unpacked = replies.withColumn("carried", F.variant_get("carried", "$", carried))
+    return unpacked.select(*REPLY_COLUMNS, *[F.col("carried")[name].alias(name) for name in carry])
 
 
 class GlossaryBackend:

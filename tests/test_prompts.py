@@ -6,7 +6,7 @@ from types import ModuleType, SimpleNamespace
 import numpy as np
 
 from crowdpulse.operators import labelling as L
-from crowdpulse.operators.inference import TransformersBackend
+from crowdpulse.operators.inference import TransformersBackend, infer_batches
 from crowdpulse.plans import jobs
 from crowdpulse.schemas import TABLES
 
@@ -100,3 +100,24 @@ def test_months_and_latest_category(spark):
     channels = spark.createDataFrame([], "user_name string, channel_title string")
     summary = spark.createDataFrame([], "platform string, user_name string, sentiment_score double, total_comments bigint")
     assert A.roster_scorecard(roster, channels, summary).first()["category"] == "new"
+
+
+def test_prompts_are_answered_in_small_portions_and_carried_rows_stay_as_they_are(spark):
+    class CountsPrompts:
+        """Made-up model: its reply is the number of prompts that it was given together."""
+
+        def cache_key(self):
+            return "counts-prompts"
+
+        def load(self):
+            return lambda prompts, texts: [str(len(prompts))] * len(prompts)
+
+    prompts = spark.range(1300).coalesce(1).selectExpr(
+        "cast(id as string) batch_id", "1 n", "'p' prompt", "array('é😍') texts",
+        "array(named_struct('slot', 0, 'likes', if(id % 2 = 0, id, null), 'at', timestamp_micros(id), 'text', 'é😍\"'), null) rows",
+    )
+    found = infer_batches(prompts, CountsPrompts(), carry=("rows",))
+    assert found.schema["rows"].dataType.simpleString() == prompts.schema["rows"].dataType.simpleString()
+    rows = {r["batch_id"]: r for r in found.collect()}
+    assert max(int(r["response"]) for r in rows.values()) <= 512
+    assert {b: r["rows"] for b, r in rows.items()} == {r["batch_id"]: r["rows"] for r in prompts.collect()}
