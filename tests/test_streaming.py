@@ -127,6 +127,47 @@ def test_labelling_resumes_after_first_commit(spark, work):
     assert positives == sum(1 for i in range(250) if i % 3)
 
 
+class StopsOnce:
+    """A model that fails after 200 texts, but not again; it notes how many texts it answered."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def cache_key(self):
+        return self.folder
+
+    def load(self):
+        folder = self.folder
+
+        def generate(prompts, texts):
+            if len(os.listdir(folder)) == 2 and not os.path.exists(f"{folder}/stopped"):
+                open(f"{folder}/stopped", "w").close()
+                raise RuntimeError("stopped")
+            with open(tempfile.mktemp(dir=folder, prefix="answered-"), "w") as out:
+                out.write(str(sum(map(len, texts))))
+            return ['[{"id": 0, "sentiment": "Positive"}]' for _ in prompts]
+
+        return generate
+
+
+def test_a_stopped_micro_batch_keeps_its_replies(spark, work):
+    """One file holds five commits; the model stops after two, and is then asked for the other three only."""
+    rows = [("youtube", "c", f"made-up comment {i}", None) for i in range(500)]
+    df = assign_ids(spark.createDataFrame(rows, "platform string, user_name string, comment string, comment_likes long"))
+    lex = lexicon_map(spark.createDataFrame([("😍", 0.95, 0.01, 0.04)], "emoji string, pos double, neg double, neu double"))
+    os.makedirs(f"{work}/model")
+    backend = StopsOnce(f"{work}/model")
+    labelling.stage(df, lex, work, commit_rows=500, buckets=1)
+    with pytest.raises(Exception, match="stopped"):
+        labelling.start_labelling_stream(spark, work, lex, backend, commit_rows=100).awaitTermination()
+    labelling.start_labelling_stream(spark, work, lex, backend, commit_rows=100).awaitTermination()
+    answered = [int(open(f"{work}/model/{name}").read()) for name in os.listdir(f"{work}/model") if name != "stopped"]
+    assert answered == [100] * 5
+    labels = labelling.read_labels(spark, work)
+    assert labels.count() == labels.select("comment_id").distinct().count() == 500
+    assert labels.where("predicted_sentiment = 'Positive'").count() == 25
+
+
 def test_stream_labels_equal_batch_labels(spark, work):
     from crowdpulse.plans.labeller import label_comments
 
