@@ -5,14 +5,16 @@ the probability of the word's class after the class before, and of the word with
 class. Exchange clustering chooses the classes: each unit in turn moves to the class that
 raises the likelihood of all neighbouring pairs most, until nothing moves.
 
-A unit is one of the most frequent words, or all other words that share one of the most
-frequent endings. So every word has a class, also one never seen, and the pair counts that
-clustering needs form a small matrix, however many words there are. All counts cover the
-whole training text.
+This happens in two steps. The first finds the classes themselves from a small matrix of
+pairs. A unit is there one of the most frequent words, or all other words that share one of
+the most frequent endings. The second counts the neighbours of every single word and moves
+each word to the class that its own neighbours favour, all words at once. Endings remain for
+words seen once or twice, whose neighbours tell too little, and for words never seen.
+The number of classes grows with the vocabulary, and all counts cover the whole training text.
 
 Words are split into a head and a tail. The most frequent ones, a bounded number that
-makes up most of all text, are scored from a table that every task holds. The others are
-joined with their counts.
+makes up most of all text, are read from a table that every task holds. The others are
+joined with their counts and classes.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdpulse.llm.common import stored
@@ -34,8 +36,11 @@ HEAD_WORDS = 1 << 17
 FREQUENT_WORDS = 512
 FREQUENT_ENDINGS = 510
 ENDING = 3  # bytes
-CLASSES = 24
+LEAST_CLASSES = 24
+LEAST_COUNT = 3  # a word with fewer neighbours than that says nothing about its class
 WORDS_AT_ONCE = 400_000
+NEIGHBOURS_AT_ONCE = 4_000_000
+PLACED_AT_ONCE = 256
 END_UNIT, OTHER_UNIT = 0, 1
 
 
@@ -43,6 +48,50 @@ def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
+def class_count(distinct: int) -> int:
+    """Number of classes for a vocabulary: 32 for a million words, twice as many for sixteen times the words."""
+    return max(LEAST_CLASSES, round(distinct**0.25))
+
+
+def exchange_gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """What each word (row) adds to the log likelihood in each class (column), all other words staying where they are.
+
+    ``table`` counts how often each class follows each other, these words included, in class ``old``.
+    ``after`` and ``before`` count the classes of the other words beside each word, ``own`` its pairs with itself.
+    """
+    every = np.arange(len(old))
+    gain = np.zeros(after.shape)
+    for mine, others, cells in ((after, before, table), (before, after, table.T)):
+        word, beside = np.nonzero(mine)
+        if not len(word):
+            continue
+        n, home = mine[word, beside], old[word]
+        without = cells.T[beside]  # the table's cells without the word
+        without[np.arange(len(word)), home] -= n
+        same = np.flatnonzero(beside == home)
+        without[same] -= others[word[same]]
+        without[same, home[same]] -= own[word[same]]
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        gain[word[first]] += np.add.reduceat(_x_log_x(without + n[:, None]) - _x_log_x(without), first, axis=0)
+    # A class's pairs with itself are in both sums.
+    diagonal = np.tile(np.diag(table), (len(old), 1))
+    diagonal[every, old] -= after[every, old] + before[every, old] + own
+    gain += _x_log_x(diagonal + after + before + own[:, None]) + _x_log_x(diagonal)
+    gain -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
+    for total, more in ((table.sum(axis=1), after.sum(axis=1) + own), (table.sum(axis=0), before.sum(axis=1) + own)):
+        sums = np.tile(total, (len(old), 1))
+        sums[every, old] -= more
+        gain -= _x_log_x(sums + more[:, None]) - _x_log_x(sums)
+    gain[:, 0] = -np.inf  # only for the ends of texts
+    return gain
+
+
+def best_classes(gain: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """The class with the largest gain; a word stays where it is unless another class is clearly better."""
+    stay = gain[np.arange(len(old)), old]
+    return np.where(gain.max(axis=1) > stay + 1e-9 * np.abs(stay), gain.argmax(axis=1), old)
+
+
 def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
     """Class of each unit, given how often each unit (row) is followed by each other (column).
 
@@ -61,29 +110,19 @@ def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.n
         for u in order.tolist():
             after, before, own = pairs[u] @ member, pairs[:, u] @ member, pairs[u, u]
             old = of[u]
-            # The table without u; pairs of u with itself are in both sums.
             after[old] -= own
             before[old] -= own
-            table[old] -= after
-            table[:, old] -= before
-            table[old, old] -= own
-            diagonal = np.diag(table)
-            gain = (_x_log_x(table + after) - _x_log_x(table)).sum(axis=1) + (_x_log_x(table.T + before) - _x_log_x(table.T)).sum(axis=1)
-            gain -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before) - 2 * _x_log_x(diagonal)
-            gain += _x_log_x(diagonal + after + before + own) - _x_log_x(diagonal)
-            rows, columns = table.sum(axis=1) + before, table.sum(axis=0) + after  # what u adds to them in any class
-            for sums, more in ((rows, after.sum() + own), (columns, before.sum() + own)):
-                gain -= _x_log_x(sums + more) - _x_log_x(sums)
-            gain[0] = -np.inf
-            new = int(gain.argmax()) if gain.max() > gain[old] + 1e-9 * abs(gain[old]) else old
-            table[new] += after
-            table[:, new] += before
-            table[new, new] += own
-            if new != old:
-                of[u] = new
-                member[u] = 0
-                member[u, new] = 1
-                moved += 1
+            new = best_classes(exchange_gains(table, after[None], before[None], own[None], old[None]), old[None])[0]
+            if new == old:
+                continue
+            for place, sign in ((old, -1), (new, 1)):
+                table[place] += sign * after
+                table[:, place] += sign * before
+                table[place, place] += sign * own
+            of[u] = new
+            member[u] = 0
+            member[u, new] = 1
+            moved += 1
         if not moved:
             break
     return of
@@ -161,6 +200,142 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, units: int) -> np.nda
     return pairs.reshape(units, units)
 
 
+def _neighbours(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.ndarray, classes: int) -> DataFrame:
+    """``word, beside, n``: how often a class comes before a word (``beside`` is the class) or after it (``classes`` more).
+
+    Pairs of a word with itself count once, under twice ``classes``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, unit_class))
+    kinds = 2 * classes + 1
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, unit_class = shared.value
+        head = pa.array(vocabulary.head, pa.binary())
+        tail: dict[bytes, int] = {}
+        keys: list[np.ndarray] = []
+        waiting = 0
+
+        def out() -> pa.RecordBatch:
+            found, times = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
+            words = pa.concat_arrays([head, pa.array(tail, pa.binary())]).take(pa.array(found // kinds))
+            return pa.RecordBatch.from_arrays([words, pa.array((found % kinds).astype(np.int32)), pa.array(times)], names=["word", "beside", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                words = _tokens(text.as_py())
+                if not words:
+                    continue
+                at, units, others = vocabulary.read(words)
+                for i in others:
+                    at[i] = len(head) + tail.setdefault(words[i], len(tail))
+                near = unit_class[np.concatenate(([END_UNIT], units, [END_UNIT]))]
+                again = at[1:] == at[:-1]
+                keys.append(at[np.append(True, ~again)] * kinds + near[:-2][np.append(True, ~again)])
+                keys.append(at[np.append(~again, True)] * kinds + classes + near[2:][np.append(~again, True)])
+                keys.append(at[1:][again] * kinds + 2 * classes)
+                waiting += 2 * len(words)
+                if waiting > NEIGHBOURS_AT_ONCE:
+                    yield out()
+                    tail.clear()
+                    keys.clear()
+                    waiting = 0
+        yield out()
+
+    return texts.mapInArrow(work, "word binary, beside int, n bigint")
+
+
+def place_words(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``word, n, class`` of every word: its count, and the class that its own neighbours favour.
+
+    A word with a count below ``LEAST_COUNT`` keeps the class of its unit.
+
+    ``table`` counts the pairs of classes while each word has the class of its unit.
+    """
+    classes = len(table)
+    # All rows of a word are in one partition from here on.
+    counted = _neighbours(texts, vocabulary, unit_class, classes).repartition("word").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+    listed = counted.groupBy("word").agg(F.collect_list("beside").alias("beside"), F.collect_list("n").alias("n"))
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, unit_class))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, unit_class = shared.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, PLACED_AT_ONCE):
+                batch = whole.slice(start, PLACED_AT_ONCE)
+                counts = np.zeros((batch.num_rows, 2 * classes + 1))
+                counts[batch["beside"].value_parent_indices().to_numpy(), batch["beside"].flatten().to_numpy()] = batch["n"].flatten().to_numpy()
+                before, after, own = counts[:, :classes], counts[:, classes:-1], counts[:, -1]
+                old = unit_class[vocabulary.read(batch["word"].to_pylist())[1]]
+                n = (before.sum(axis=1) + own).astype(np.int64)
+                often = n >= LEAST_COUNT
+                new = old.copy()
+                new[often] = best_classes(exchange_gains(table, after[often], before[often], own[often], old[often]), old[often])
+                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n), pa.array(new.astype(np.int32))], names=["word", "n", "class"])
+
+    return listed.mapInArrow(work, "word binary, n bigint, class int")
+
+
+TAIL = "array<struct<word: binary, class: int, before: int, after: int>>"
+TAIL_TYPE = pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int32()), ("before", pa.int32()), ("after", pa.int32())]))
+
+
+def _read_classes(words: list[bytes], vocabulary: Vocabulary, unit_class: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[dict]]:
+    """Place of each word in the head, the pairs of classes known from it, and the words outside it with the classes beside them.
+
+    The class of a word outside the head is that of its ending, which holds if the word was never seen.
+    """
+    at, units, others = vocabulary.read(words)
+    classes = unit_class[np.concatenate(([END_UNIT], units, [END_UNIT]))]
+    known = np.concatenate(([True], at >= 0, [True]))
+    both = known[:-1] & known[1:]
+    near = lambda i: int(classes[i]) if known[i] else None
+    tail = [{"word": words[i], "class": int(classes[i + 1]), "before": near(i), "after": near(i + 2)} for i in others]
+    return at, classes[:-1][both], classes[1:][both], tail
+
+
+def _placed_tail(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """``row, n, before, class, after`` of each word in ``tail``; ``n`` is null for a word never seen.
+
+    ``after`` is null if another such word follows, which then has this one's class as ``before``.
+    """
+    tail = rows.select("row", F.posexplode("tail").alias("at", "t")).select("row", "at", "t.*")
+    found = tail.withColumnRenamed("class", "of_ending").join(words, "word", "left").withColumn("class", F.coalesce("class", "of_ending"))
+    previous = F.lag("class").over(Window.partitionBy("row").orderBy("at"))
+    return found.select("row", "n", F.coalesce("before", previous).alias("before"), "class", "after")
+
+
+def _count_class_pairs(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.ndarray, words: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other, with each word in the class that ``words`` gives."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, unit_class))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, unit_class = shared.value
+        counts = np.zeros(classes * classes, np.int64)
+        row = TaskContext.get().partitionId() << 33
+        none = pa.array([], pa.list_(pa.int64()))
+        for batch in batches:
+            tails = []
+            for text in batch["text"]:
+                _, left, right, tail = _read_classes(_tokens(text.as_py()), vocabulary, unit_class)
+                counts += np.bincount(left * classes + right, minlength=len(counts))
+                if tail:
+                    tails.append(tail)
+            ids = pa.array(np.arange(row, row + len(tails)))
+            row += len(tails)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(tails, TAIL_TYPE), pa.nulls(len(tails), none.type)], names=["row", "tail", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([row]), pa.nulls(1, TAIL_TYPE), pa.array([counts.tolist()], none.type)], names=["row", "tail", "counts"])
+
+    read = stored(texts.mapInArrow(work, f"row bigint, tail {TAIL}, counts array<bigint>"), "class-pairs")
+    of_head = read.select(F.posexplode("counts").alias("pair", "n")).where("n > 0")
+    pair = lambda left, right: F.col(left) * classes + F.col(right)
+    tail = _placed_tail(read.where("tail is not null"), words)
+    of_tail = tail.select(F.explode(F.array(pair("before", "class"), pair("class", "after"))).alias("pair"), F.lit(1).cast("bigint").alias("n"))
+    summed = of_head.unionByName(of_tail.where("pair is not null")).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(classes * classes)
+    table[summed["pair"].to_numpy()] = summed["n"].to_numpy()
+    return table.reshape(classes, classes)
+
+
 @dataclass
 class Model:
     """Log10 probabilities of the class model, and the word counts behind them."""
@@ -176,13 +351,17 @@ class Model:
     unseen: np.ndarray  # any unseen word of the class
 
 
-def train(docs: DataFrame, text_col: str = "text", classes: int = CLASSES) -> Model:
-    """Learn from all texts of ``docs``; null texts count as empty. Without any rows, the model knows no word."""
+def train(docs: DataFrame, text_col: str = "text", classes: int | None = None) -> Model:
+    """Learn from all texts of ``docs``; null texts count as empty. Without any rows, the model knows no word.
+
+    ``classes`` is by default ``class_count`` of the vocabulary.
+    """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     words = stored(count_words(texts), "word-counts")
     ends = docs.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    classes = classes or class_count(distinct)
 
     head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     head_words = head["word"].to_pylist()
@@ -190,7 +369,7 @@ def train(docs: DataFrame, text_col: str = "text", classes: int = CLASSES) -> Mo
     ending = F.substring("word", -ENDING, ENDING)
     others = words.join(F.broadcast(words.sparkSession.createDataFrame([(bytearray(w),) for w in frequent], "word binary")), "word", "left_anti")
     ending = F.when(F.length("word") > ENDING, ending).otherwise(F.col("word"))
-    by_ending = stored(others.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") == 1, 1)).alias("once")), "word-endings")
+    by_ending = others.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"))
     common = [bytes(r["ending"]) for r in by_ending.orderBy(F.desc("n"), "ending").limit(FREQUENT_ENDINGS).collect()]
     endings = {e: 2 + len(frequent) + i for i, e in enumerate(common)}
     units = 2 + len(frequent) + len(common)
@@ -202,23 +381,27 @@ def train(docs: DataFrame, text_col: str = "text", classes: int = CLASSES) -> Mo
     pairs = _count_pairs(texts, vocabulary, units)
     of = exchange_clusters(pairs, classes)
     member = np.eye(classes)[of]
-    table = member.T @ pairs @ member
+    words = stored(place_words(texts, vocabulary, of, member.T @ pairs @ member), "word-classes")
+
+    # Words seen once tell how much of a class is still unseen.
+    once = np.zeros(classes)
+    for row in words.where("n = 1").groupBy("class").count().collect():
+        once[row["class"]] = row["count"]
+
+    # From here on, each word of the head is a unit of its own.
+    head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    vocabulary.units = np.append(units + np.arange(len(head)), OTHER_UNIT)
+    unit_class = np.concatenate((of, head["class"].to_numpy().astype(np.int64)))
+    table = _count_class_pairs(texts, vocabulary, unit_class, words, classes)
     size = table.sum(axis=0)
     share = (size + 1) / (size.sum() + classes)
     follows = (table + share) / (table.sum(axis=1, keepdims=True) + 1)
-
-    # Words seen once tell how much of a class is still unseen.
-    once = np.zeros(units)
-    listed = by_ending.where(F.col("ending").isin([bytearray(e) for e in common])) if common else by_ending.where("false")
-    for row in listed.collect():
-        once[endings[bytes(row["ending"])]] = row["once"]
-    once[OTHER_UNIT] = (by_ending.agg(F.sum("once")).first()[0] or 0) - once.sum()
-    unseen = (once @ member + 0.5) / (size + 1)
+    unseen = (once + 0.5) / (size + 1)
     unseen = np.minimum(unseen, 0.9)
     unseen[0] = 0.0
     with np.errstate(divide="ignore"):
         known = np.where(size > 0, np.log10(1 - unseen) - np.log10(np.maximum(size, 1)), 0.0)
-        return Model(vocabulary, words, total + ends, distinct + (ends > 0), ends, of, np.log10(follows), known, np.log10(np.maximum(unseen, 1e-300)))
+        return Model(vocabulary, words, total + ends, distinct + (ends > 0), ends, unit_class, np.log10(follows), known, np.log10(np.maximum(unseen, 1e-300)))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,7 +416,6 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     ship_package(spark)
     shared = spark.sparkContext.broadcast((model.vocabulary, model.unit_class, model.follows, model.known, model.ends))
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    tail_type = pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int32())]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, unit_class, follows, known, ends = shared.value
@@ -245,29 +427,28 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words = _tokens(text.as_py())
-                at, units, others = vocabulary.read(words)
-                classes = unit_class[np.concatenate(([END_UNIT], units, [END_UNIT]))]
-                in_head = classes[1:-1][at >= 0]
-                value = follows[classes[:-1], classes[1:]].sum() + log_count[at].sum() + known[in_head].sum()
+                at, left, right, tail = _read_classes(words, vocabulary, unit_class)
+                in_head = unit_class[vocabulary.units[at[at >= 0]]]
+                value = follows[left, right].sum() + log_count[at].sum() + known[in_head].sum()
                 base = log_half[at].sum() + np.log10(ends + 0.5)
-                tail = [{"word": words[i], "class": int(classes[i + 1])} for i in others]
                 out.append((row, doc_id, len(words) + 1, len(in_head) + (ends > 0), float(base), float(value), tail))
                 row += 1
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), tail_type]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), TAIL_TYPE]
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)] if out else [pa.array([], t) for t in types]
             yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "tail"])
 
-    schema = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, tail array<struct<word: binary, class: int>>"
+    schema = f"row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, tail {TAIL}"
     scored = stored(rows.mapInArrow(work, schema), "scores-without-tail")
     count = F.coalesce("n", F.lit(0))
-    of_class = lambda values: F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("class"))
+    of_class = lambda values: F.get(F.lit(values), F.col("class"))
+    step = lambda left, right: F.coalesce(F.get(F.lit(model.follows.ravel()), F.col(left) * len(model.follows) + F.col(right)), F.lit(0.0))
+    within = F.when(count > 0, F.log10(F.col("n")) + of_class(model.known)).otherwise(of_class(model.unseen))
     tail = (
-        scored.select("row", F.explode("tail").alias("t")).select("row", "t.*")
-        .join(model.words, "word", "left")
+        _placed_tail(scored, model.words)
         .groupBy("row")
         .agg(
             F.sum(F.when(count > 0, 1).otherwise(0)).alias("more_known"), F.sum(F.log10(count + 0.5)).alias("more_base"),
-            F.sum(F.when(count > 0, F.log10(F.col("n")) + of_class(model.known)).otherwise(of_class(model.unseen))).alias("more_score"),
+            F.sum(step("before", "class") + step("class", "after") + within).alias("more_score"),
         )
     )
     more: Column = F.coalesce("more_known", F.lit(0))

@@ -89,3 +89,56 @@ def test_empty_tables(spark):
     assert (row["n_tokens"], row["n_known"], row["base_score"]) == (3, 0, 0.0)
     assert math.isfinite(row["score"])
     assert class_ngrams.score(docs.where("false"), class_ngrams.train(docs)).count() == 0
+
+
+def test_gains_match_the_likelihood_of_each_placement():
+    rng = np.random.default_rng(5)
+    pairs = rng.poisson(1.5, (12, 12)).astype(float)
+    of = np.append(0, 1 + np.arange(11) % 4)
+    member = np.eye(5)[of]
+    own = np.diag(pairs)
+    after, before = (pairs - np.diag(own)) @ member, (pairs - np.diag(own)).T @ member
+    gain = class_ngrams.exchange_gains(member.T @ pairs @ member, after, before, own, of)
+    for word in range(1, 12):
+        moved = [likelihood(pairs, np.where(np.arange(12) == word, c, of), 5) for c in range(1, 5)]
+        assert gain[word, 1:] - gain[word, 1] == pytest.approx(np.array(moved) - moved[0])
+
+
+@pytest.mark.parametrize("head", [8, 1 << 17])
+def test_rare_words_are_placed_by_their_own_neighbours(spark, monkeypatch, head):
+    monkeypatch.setattr(class_ngrams, "HEAD_WORDS", head)
+    monkeypatch.setattr(class_ngrams, "FREQUENT_WORDS", 6)
+    texts = ["the dog can run", "the cat can eat"] * 40 + [f"the thing{i}ing can make{i}ing" for i in range(30)] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    of = {bytes(r["word"]).decode(): r["class"] for r in class_ngrams.train(docs, classes=5).words.collect()}
+    things, actions = ({of[f"{word}{i}ing"] for i in range(30)} for word in ("thing", "make"))
+    assert len(things) == len(actions) == 1 and things != actions
+
+
+@pytest.mark.parametrize("head", [3, 1 << 17])
+def test_scores_match_the_formula_word_by_word(spark, monkeypatch, head):
+    monkeypatch.setattr(class_ngrams, "HEAD_WORDS", head)
+    monkeypatch.setattr(class_ngrams, "FREQUENT_WORDS", 5)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(30)]
+    texts = [" ".join(rng.choices(words, range(30, 0, -1), k=rng.randrange(12))) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    model = class_ngrams.train(docs, classes=5)
+    known = {bytes(r["word"]): (r["n"], r["class"]) for r in model.words.collect()}
+    assert {w: n for w, (n, _) in known.items()} == Counter(w for t in texts for w in t.encode().split())
+    pairs = np.zeros((5, 5))
+    for text in texts:
+        of = [0, *(known[w][1] for w in text.encode().split()), 0]
+        np.add.at(pairs, (of[:-1], of[1:]), 1)
+    size = pairs.sum(axis=0)
+    follows = (pairs + (size + 1) / (size.sum() + 5)) / (pairs.sum(axis=1, keepdims=True) + 1)
+    assert model.follows == pytest.approx(np.log10(follows))
+    test = [*texts[:9], "w1 new w2 w29 new new w28", "", None]
+    found = {r["doc_id"]: r["score"] for r in class_ngrams.score(spark.createDataFrame(list(enumerate(test)), docs.schema), model).collect()}
+    for i, text in enumerate(test):
+        before, score = 0, 0.0
+        for word in (text or "").encode().split():
+            n, c = known.get(word, (0, model.unit_class[model.vocabulary.endings.get(word[-3:], 1)]))
+            score += model.follows[before, c] + (math.log10(n) + model.known[c] if n else model.unseen[c])
+            before = c
+        assert found[i] == pytest.approx(score + model.follows[before, 0])
