@@ -15,16 +15,18 @@ The number of classes grows with the vocabulary, and all counts cover the whole
 Words are split into a head and a tail. The most frequent ones, a bounded number that
 makes up most of all text, are read from a table that every task holds. The others are
 joined with their counts and classes.
+
+Tasks read many texts at once, as columns of words and numbers rather than word by word.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +34,13 @@ from pyspark.sql import functions as F
 from crowdpulse.llm.common import stored
 from crowdpulse.session import ship_package
 
-HEAD_WORDS = 1 << 17
+HEAD_WORDS = 1 << 18
 FREQUENT_WORDS = 512
 FREQUENT_ENDINGS = 510
 ENDING = 3  # bytes
 LEAST_CLASSES = 24
 LEAST_COUNT = 3  # a word with fewer neighbours than that says nothing about its class
-WORDS_AT_ONCE = 400_000
-NEIGHBOURS_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 12_000_000  # bytes
 PLACED_AT_ONCE = 256
 END_UNIT, OTHER_UNIT = 0, 1
 
@@ -128,69 +129,86 @@ def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.n
     return of
 
 
-def _tokens(text: bytes | None) -> list[bytes]:
-    """Words of UTF-8 ``text`` between ASCII white space, with A-Z in lower case."""
-    return (text or b"").lower().split()
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows, in portions of at most ``TEXT_AT_ONCE`` bytes of ``text`` or of one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            limit = TEXT_AT_ONCE + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words of UTF-8 ``texts`` between ASCII white space, with A-Z in lower case.
+
+    Returns all words in order, the text that each is from, and its place in a row of all
+    texts, in which one end stands before the first text and one after each.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    words, text = split.flatten(), pc.list_parent_indices(split)
+    filled = pc.greater(pc.binary_length(words), 0)
+    if not pc.all(filled).as_py():
+        words, text = words.filter(filled), text.filter(filled)
+    text = text.to_numpy()
+    return words.view(pa.binary()), text, np.arange(1, len(text) + 1) + text
+
+
+def _in_row(values: np.ndarray, places: np.ndarray, texts: int, end) -> np.ndarray:
+    """``values`` of words at their ``places`` in a row of that many ``texts``, and ``end`` at all ends."""
+    row = np.full(len(values) + texts + 1, end, values.dtype)
+    row[places] = values
+    return row
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over all rows of ``texts`` (one binary column ``text``)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        for part in _portions(batches):
+            found = pc.value_counts(_words(part["text"])[0])
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
-        def out() -> pa.RecordBatch:
-            columns = [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+    return texts.mapInArrow(work, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(_tokens(text.as_py()))
-                if len(found) > WORDS_AT_ONCE:
-                    yield out()
-                    found.clear()
-        yield out()
 
-    return texts.mapInArrow(work, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def _find(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Place of each word in ``among``, -1 if it is not there."""
+    return pc.index_in(words, value_set=among).fill_null(-1).to_numpy().astype(np.int64)
 
 
 @dataclass
 class Vocabulary:
-    """The most frequent words with their counts, and the unit of every word."""
+    """The most frequent words, called the head, with their counts, and the unit of every word."""
 
-    head: dict[bytes, int]
+    head: pa.Array
     counts: np.ndarray
     units: np.ndarray
     endings: dict[bytes, int]
 
-    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    def read(self, words: pa.Array | list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place of each word in the head (-1 if not there), units of all words, and where the others are."""
-        at = np.fromiter(map(self.head.get, words, _minus_ones()), np.int64, len(words))
+        words = words if isinstance(words, pa.Array) else pa.array(words, pa.binary())
+        at = _find(words, self.head)
         units = self.units[at]
-        others = np.flatnonzero(at < 0).tolist()
-        for i in others:
-            units[i] = self.endings.get(words[i][-ENDING:], OTHER_UNIT)
+        others = np.flatnonzero(at < 0)
+        ending = _find(pc.binary_slice(words.take(pa.array(others)), -ENDING), pa.array(self.endings, pa.binary()))
+        units[others] = np.array([*self.endings.values(), OTHER_UNIT])[ending]
         return at, units, others
 
 
-def _minus_ones() -> Iterable[int]:
-    while True:
-        yield -1
-
-
 def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, units: int) -> np.ndarray:
     """How often each unit follows each other; every text starts after and ends with unit 0."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(units * units, np.int64)
-        for batch in batches:
-            sequence = [np.zeros(1, np.int64)]
-            for text in batch["text"]:
-                sequence += [shared.value.read(_tokens(text.as_py()))[1], np.zeros(1, np.int64)]
-            flat = np.concatenate(sequence)
-            found, times = np.unique(flat[:-1] * units + flat[1:], return_counts=True)
-            counts[found] += times
+        for part in _portions(batches):
+            words, _, places = _words(part["text"])
+            row = _in_row(shared.value.read(words)[1], places, part.num_rows, END_UNIT)
+            counts += np.bincount(row[:-1] * units + row[1:], minlength=len(counts))
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["pair", "n"])
 
@@ -203,45 +221,31 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, units: int) -> np.nda
 def _neighbours(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.ndarray, classes: int) -> DataFrame:
     """``word, beside, n``: how often a class comes before a word (``beside`` is the class) or after it (``classes`` more).
 
-    Pairs of a word with itself count once, under twice ``classes``.
+    Pairs of a word with itself count once, under twice ``classes``. A row holds all counts of
+    a word in one portion of the texts, as two lists.
     """
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, unit_class))
     kinds = 2 * classes + 1
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, unit_class = shared.value
-        head = pa.array(vocabulary.head, pa.binary())
-        tail: dict[bytes, int] = {}
-        keys: list[np.ndarray] = []
-        waiting = 0
-
-        def out() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
-            words = pa.concat_arrays([head, pa.array(tail, pa.binary())]).take(pa.array(found // kinds))
-            return pa.RecordBatch.from_arrays([words, pa.array((found % kinds).astype(np.int32)), pa.array(times)], names=["word", "beside", "n"])
-
-        for batch in batches:
-            for text in batch["text"]:
-                words = _tokens(text.as_py())
-                if not words:
-                    continue
-                at, units, others = vocabulary.read(words)
-                for i in others:
-                    at[i] = len(head) + tail.setdefault(words[i], len(tail))
-                near = unit_class[np.concatenate(([END_UNIT], units, [END_UNIT]))]
-                again = at[1:] == at[:-1]
-                keys.append(at[np.append(True, ~again)] * kinds + near[:-2][np.append(True, ~again)])
-                keys.append(at[np.append(~again, True)] * kinds + classes + near[2:][np.append(~again, True)])
-                keys.append(at[1:][again] * kinds + 2 * classes)
-                waiting += 2 * len(words)
-                if waiting > NEIGHBOURS_AT_ONCE:
-                    yield out()
-                    tail.clear()
-                    keys.clear()
-                    waiting = 0
-        yield out()
-
-    return texts.mapInArrow(work, "word binary, beside int, n bigint")
+        for part in _portions(batches):
+            words, text, places = _words(part["text"])
+            encoded = words.dictionary_encode()
+            at = encoded.indices.to_numpy().astype(np.int64)
+            units = vocabulary.read(encoded.dictionary)[1][at]
+            near = _in_row(unit_class[units], places, part.num_rows, unit_class[END_UNIT])
+            again = (at[1:] == at[:-1]) & (text[1:] == text[:-1])
+            first, last = np.append(True, ~again)[: len(at)], np.append(~again, True)[: len(at)]
+            keys = [at[first] * kinds + near[places[first] - 1], at[last] * kinds + classes + near[places[last] + 1], at[1:][again] * kinds + 2 * classes]
+            found, times = np.unique(np.concatenate(keys), return_counts=True)
+            word = found // kinds
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            offsets = pa.array(np.append(starts, len(found)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.int32))) for values in (found % kinds, times)]
+            yield pa.RecordBatch.from_arrays([encoded.dictionary.take(pa.array(word[starts])), *lists], names=["word", "beside", "n"])
+
+    return texts.mapInArrow(work, "word binary, beside array<int>, n array<int>")
 
 
 def place_words(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.ndarray, table: np.ndarray) -> DataFrame:
@@ -252,25 +256,31 @@ def place_words(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.ndarray
     ``table`` counts the pairs of classes while each word has the class of its unit.
     """
     classes = len(table)
-    # All rows of a word are in one partition from here on.
-    counted = _neighbours(texts, vocabulary, unit_class, classes).repartition("word").groupBy("word", "beside").agg(F.sum("n").alias("n"))
-    listed = counted.groupBy("word").agg(F.collect_list("beside").alias("beside"), F.collect_list("n").alias("n"))
+    kinds = 2 * classes + 1
+    counted = _neighbours(texts, vocabulary, unit_class, classes).repartition("word")
+    listed = counted.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("counts"))
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, unit_class))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, unit_class = shared.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, PLACED_AT_ONCE):
-                batch = whole.slice(start, PLACED_AT_ONCE)
-                counts = np.zeros((batch.num_rows, 2 * classes + 1))
-                counts[batch["beside"].value_parent_indices().to_numpy(), batch["beside"].flatten().to_numpy()] = batch["n"].flatten().to_numpy()
+        for batch in batches:
+            old = unit_class[vocabulary.read(batch["word"])[1]]
+            lists = batch["counts"].flatten()
+            word = batch["counts"].value_parent_indices().to_numpy()[lists.field("beside").value_parent_indices().to_numpy()]
+            beside, times = (lists.field(name).flatten().to_numpy() for name in ("beside", "n"))
+            first = (beside < classes) | (beside == 2 * classes)  # each occurrence has one neighbour before it
+            n = np.bincount(word[first], times[first], len(old)).astype(np.int64)
+            new = old.copy()
+            often = np.flatnonzero(n >= LEAST_COUNT)
+            for start in range(0, len(often), PLACED_AT_ONCE):
+                some = often[start : start + PLACED_AT_ONCE]
+                cells = slice(*np.searchsorted(word, (some[0], some[-1] + 1)))
+                at = np.searchsorted(some, word[cells])
+                mine = some[at] == word[cells]
+                counts = np.bincount(at[mine] * kinds + beside[cells][mine], times[cells][mine], len(some) * kinds).reshape(-1, kinds)
                 before, after, own = counts[:, :classes], counts[:, classes:-1], counts[:, -1]
-                old = unit_class[vocabulary.read(batch["word"].to_pylist())[1]]
-                n = (before.sum(axis=1) + own).astype(np.int64)
-                often = n >= LEAST_COUNT
-                new = old.copy()
-                new[often] = best_classes(exchange_gains(table, after[often], before[often], own[often], old[often]), old[often])
-                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n), pa.array(new.astype(np.int32))], names=["word", "n", "class"])
+                new[some] = best_classes(exchange_gains(table, after, before, own, old[some]), old[some])
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n), pa.array(new.astype(np.int32))], names=["word", "n", "class"])
 
     return listed.mapInArrow(work, "word binary, n bigint, class int")
 
@@ -279,18 +289,36 @@ TAIL = "array<struct<word: binary, class: int, before: int, after: int>>"
 TAIL_TYPE = pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int32()), ("before", pa.int32()), ("after", pa.int32())]))
 
 
-def _read_classes(words: list[bytes], vocabulary: Vocabulary, unit_class: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[dict]]:
-    """Place of each word in the head, the pairs of classes known from it, and the words outside it with the classes beside them.
+@dataclass
+class Reading:
+    """Words of some texts with the classes known from the head.
 
-    The class of a word outside the head is that of its ending, which holds if the word was never seen.
+    ``left`` and ``right`` are the classes of all neighbours in the row of texts (see ``_words``),
+    and ``both`` tells which pairs are known. ``tail`` lists each text's words outside the head
+    with the classes beside them. Such a word's class is that of its ending, which holds if the
+    word was never seen.
     """
+
+    text: np.ndarray
+    at: np.ndarray
+    of: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    both: np.ndarray
+    tail: pa.Array
+
+
+def _read_classes(texts: pa.Array, vocabulary: Vocabulary, unit_class: np.ndarray) -> Reading:
+    words, text, places = _words(texts)
     at, units, others = vocabulary.read(words)
-    classes = unit_class[np.concatenate(([END_UNIT], units, [END_UNIT]))]
-    known = np.concatenate(([True], at >= 0, [True]))
-    both = known[:-1] & known[1:]
-    near = lambda i: int(classes[i]) if known[i] else None
-    tail = [{"word": words[i], "class": int(classes[i + 1]), "before": near(i), "after": near(i + 2)} for i in others]
-    return at, classes[:-1][both], classes[1:][both], tail
+    classes = _in_row(unit_class[units], places, len(texts), unit_class[END_UNIT])
+    known = _in_row(at >= 0, places, len(texts), True)
+    near = lambda place: pa.array(classes[place].astype(np.int32), mask=~known[place])
+    place = places[others]
+    columns = [words.take(pa.array(others)), pa.array(classes[place].astype(np.int32)), near(place - 1), near(place + 1)]
+    offsets = np.append(0, np.cumsum(np.bincount(text[others], minlength=len(texts)))).astype(np.int32)
+    tail = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, fields=list(TAIL_TYPE.value_type)))
+    return Reading(text, at, classes[places], classes[:-1], classes[1:], known[:-1] & known[1:], tail.cast(TAIL_TYPE))
 
 
 def _placed_tail(rows: DataFrame, words: DataFrame) -> DataFrame:
@@ -313,16 +341,13 @@ def _count_class_pairs(texts: DataFrame, vocabulary: Vocabulary, unit_class: np.
         counts = np.zeros(classes * classes, np.int64)
         row = TaskContext.get().partitionId() << 33
         none = pa.array([], pa.list_(pa.int64()))
-        for batch in batches:
-            tails = []
-            for text in batch["text"]:
-                _, left, right, tail = _read_classes(_tokens(text.as_py()), vocabulary, unit_class)
-                counts += np.bincount(left * classes + right, minlength=len(counts))
-                if tail:
-                    tails.append(tail)
+        for part in _portions(batches):
+            read = _read_classes(part["text"], vocabulary, unit_class)
+            counts += np.bincount((read.left * classes + read.right)[read.both], minlength=len(counts))
+            tails = read.tail.filter(pc.greater(pc.list_value_length(read.tail), 0))
             ids = pa.array(np.arange(row, row + len(tails)))
             row += len(tails)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(tails, TAIL_TYPE), pa.nulls(len(tails), none.type)], names=["row", "tail", "counts"])
+            yield pa.RecordBatch.from_arrays([ids, tails, pa.nulls(len(tails), none.type)], names=["row", "tail", "counts"])
         yield pa.RecordBatch.from_arrays([pa.array([row]), pa.nulls(1, TAIL_TYPE), pa.array([counts.tolist()], none.type)], names=["row", "tail", "counts"])
 
     read = stored(texts.mapInArrow(work, f"row bigint, tail {TAIL}, counts array<bigint>"), "class-pairs")
@@ -363,9 +388,9 @@ def train(docs: DataFrame, text_col: str = "text", classes: int | None = None) -
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     classes = classes or class_count(distinct)
 
-    head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
-    head_words = head["word"].to_pylist()
-    frequent = head_words[:FREQUENT_WORDS]
+    # While classes are sought, only the most frequent words are units of their own.
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = top["word"].to_pylist()
     ending = F.substring("word", -ENDING, ENDING)
     others = words.join(F.broadcast(words.sparkSession.createDataFrame([(bytearray(w),) for w in frequent], "word binary")), "word", "left_anti")
     ending = F.when(F.length("word") > ENDING, ending).otherwise(F.col("word"))
@@ -373,10 +398,8 @@ def train(docs: DataFrame, text_col: str = "text", classes: int | None = None) -
     common = [bytes(r["ending"]) for r in by_ending.orderBy(F.desc("n"), "ending").limit(FREQUENT_ENDINGS).collect()]
     endings = {e: 2 + len(frequent) + i for i, e in enumerate(common)}
     units = 2 + len(frequent) + len(common)
-    of_head = [2 + i if i < len(frequent) else endings.get(w[-ENDING:], OTHER_UNIT) for i, w in enumerate(head_words)]
-    vocabulary = Vocabulary(
-        {w: i for i, w in enumerate(head_words)}, np.append(head["n"].to_numpy(), 1), np.array([*of_head, OTHER_UNIT]), endings
-    )
+    of_top = np.append(2 + np.arange(len(frequent)), OTHER_UNIT)
+    vocabulary = Vocabulary(pa.array(frequent, pa.binary()), np.append(top["n"].to_numpy(), 1), of_top, endings)
 
     pairs = _count_pairs(texts, vocabulary, units)
     of = exchange_clusters(pairs, classes)
@@ -390,7 +413,8 @@ def train(docs: DataFrame, text_col: str = "text", classes: int | None = None) -
 
     # From here on, each word of the head is a unit of its own.
     head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
-    vocabulary.units = np.append(units + np.arange(len(head)), OTHER_UNIT)
+    of_head = np.append(units + np.arange(len(head)), OTHER_UNIT)
+    vocabulary = Vocabulary(pa.array(head["word"].to_pylist(), pa.binary()), np.append(head["n"].to_numpy(), 1), of_head, endings)
     unit_class = np.concatenate((of, head["class"].to_numpy().astype(np.int64)))
     table = _count_class_pairs(texts, vocabulary, unit_class, words, classes)
     size = table.sum(axis=0)
@@ -423,19 +447,18 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         log_half = np.log10(vocabulary.counts + 0.5)
         log_count[-1] = log_half[-1] = 0.0  # for words outside the head, whose part is added later
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            out: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                words = _tokens(text.as_py())
-                at, left, right, tail = _read_classes(words, vocabulary, unit_class)
-                in_head = unit_class[vocabulary.units[at[at >= 0]]]
-                value = follows[left, right].sum() + log_count[at].sum() + known[in_head].sum()
-                base = log_half[at].sum() + np.log10(ends + 0.5)
-                out.append((row, doc_id, len(words) + 1, len(in_head) + (ends > 0), float(base), float(value), tail))
-                row += 1
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), TAIL_TYPE]
-            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)] if out else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "tail"])
+        for part in _portions(batches):
+            read = _read_classes(part["text"], vocabulary, unit_class)
+            texts = part.num_rows
+            total = lambda values: np.bincount(read.text, values, texts)
+            n_words, n_known = (np.bincount(text, minlength=texts) for text in (read.text, read.text[read.at >= 0]))
+            first = np.append(0, np.cumsum(n_words + 1)[:-1])  # each text's pair with the end before it
+            steps = np.add.reduceat(np.where(read.both, follows[read.left, read.right], 0.0), first)
+            value = steps + total(log_count[read.at] + np.where(read.at >= 0, known[read.of], 0.0))
+            base = total(log_half[read.at]) + np.log10(ends + 0.5)
+            columns = [np.arange(row, row + texts), part["doc_id"], n_words + 1, n_known + (ends > 0), base, value, read.tail]
+            row += texts
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "tail"])
 
     schema = f"row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, tail {TAIL}"
     scored = stored(rows.mapInArrow(work, schema), "scores-without-tail")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowdpulse.llm import class_ngrams
@@ -142,3 +143,21 @@ def test_scores_match_the_formula_word_by_word(spark, monkeypatch, head):
             score += model.follows[before, c] + (math.log10(n) + model.known[c] if n else model.unseen[c])
             before = c
         assert found[i] == pytest.approx(score + model.follows[before, 0])
+
+
+def test_a_task_passes_on_all_neighbours_of_a_word_in_one_row(spark):
+    docs = spark.createDataFrame([(1, "a b a c a a d"), (2, "b a"), (3, " "), (4, None)], "doc_id bigint, text string").coalesce(1)
+    model = class_ngrams.train(docs, classes=4)
+    texts = docs.selectExpr("cast(coalesce(text, '') as binary) text")
+    found = class_ngrams._neighbours(texts, model.vocabulary, model.unit_class, 4).collect()
+    assert Counter(bytes(r["word"]) for r in found) == Counter([b"a", b"b", b"c", b"d"])
+    a = next(dict(zip(r["beside"], r["n"], strict=True)) for r in found if r["word"] == b"a")
+    assert a[0] == 1 and a[4] == 1 and a[8] == 1 and sum(a.values()) == 9  # begins a text, ends one, follows itself
+
+
+def test_long_texts_are_read_in_portions(monkeypatch):
+    monkeypatch.setattr(class_ngrams, "TEXT_AT_ONCE", 5)
+    texts = [b"", b"ab", b"abc", b"a long text", b"", b"a"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["text"])
+    parts = [part["text"].to_pylist() for part in class_ngrams._portions([batch, batch.slice(0, 0)])]
+    assert parts == [[b"", b"ab", b"abc"], [b"a long text"], [b"", b"a"]]
