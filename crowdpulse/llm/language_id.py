@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from crowdpulse.session import ship_package
 
 UNDETERMINED = "und"
 BLOCK = 512
+TEXT_AT_ONCE = 500_000  # bytes; parsing takes about 50 times as much memory for a moment
 NEW_PHRASE = 1 << 30
 GAP = 0  # whatever is not a letter; runs of it count once
 NONE = 255  # fills up the symbols of letters that have fewer than four bytes
@@ -188,6 +190,18 @@ def train(
     return Model(list(by_lang), letters, np.array(starts), np.array(bits), np.concatenate(tables))
 
 
+def _portions(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in portions of at most ``TEXT_AT_ONCE`` bytes of text, or of a single longer text."""
+    for whole in batches:
+        ends = np.cumsum(pc.binary_length(whole.column(text_at)).fill_null(0).to_numpy(zero_copy_only=False) + 1)
+        first = 0
+        while first < whole.num_rows:
+            room = TEXT_AT_ONCE + (ends[first - 1] if first else 0)
+            last = max(first + 1, int(np.searchsorted(ends, room, "right")))
+            yield whole.slice(first, last - first)
+            first = last
+
+
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, digest, lang_pred, score`` for each row of ``docs``, from its whole text alone.
 
@@ -205,12 +219,10 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _letter_codes(shared.value.letters)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                langs, score = shared.value.predict(batch["text"].to_pylist(), codes)
-                columns = [batch["doc_id"], batch["digest"], pa.array(langs, pa.string()), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "lang_pred", "score"])
+        for batch in _portions(batches, text_at=2):
+            langs, score = shared.value.predict(batch["text"].to_pylist(), codes)
+            columns = [batch["doc_id"], batch["digest"], pa.array(langs, pa.string()), pa.array(score)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "lang_pred", "score"])
 
     return rows.mapInArrow(work, "doc_id bigint, digest bigint, lang_pred string, score double")
 
@@ -229,14 +241,12 @@ def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", lang_
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _letter_codes(shared.value.letters)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                found, _ = shared.value.predict(batch.column(text_at).to_pylist(), codes)
-                named = batch.column(lang_at).to_pylist()
-                columns = list(batch.columns)
-                columns[lang_at] = pa.array([name or lang for name, lang in zip(named, found, strict=True)], columns[lang_at].type)
-                kept = pa.array([lang != UNDETERMINED for lang in found])
-                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(kept)
+        for batch in _portions(batches, text_at):
+            found, _ = shared.value.predict(batch.column(text_at).to_pylist(), codes)
+            named = batch.column(lang_at).to_pylist()
+            columns = list(batch.columns)
+            columns[lang_at] = pa.array([name or lang for name, lang in zip(named, found, strict=True)], columns[lang_at].type)
+            kept = pa.array([lang != UNDETERMINED for lang in found])
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(kept)
 
     return docs.mapInArrow(work, docs.schema)

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowdpulse.llm import language_id
@@ -95,3 +96,14 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert language_id.identify(odd.where("false"), model).count() == 0
     with pytest.raises(ValueError):
         language_id.train(docs.where("false"))
+
+
+def test_few_texts_are_parsed_together_if_they_are_long():
+    """Memory follows the texts parsed at once, so long texts must not go in by the thousand."""
+    lengths = [0, 200_000, 200_000, 200_000, 900_000, *[1000] * 1200, None]
+    rows = [(i, None if n is None else "a" * n) for i, n in enumerate(lengths)]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "text": text} for i, text in rows])
+    portions = [p.to_pylist() for p in language_id._portions(iter([batch, batch.slice(0, 0), batch.slice(3)]), text_at=1)]
+    assert [(r["doc_id"], r["text"]) for p in portions for r in p] == rows + rows[3:]
+    sizes = [sum(len(r["text"] or "") for r in p) for p in portions if len(p) > 1]
+    assert max(sizes) <= language_id.TEXT_AT_ONCE and len(portions) < 12
