@@ -9,6 +9,7 @@ travel to the workers in Arrow batches through ``mapInPandas``.
 Inference is the costly, non-deterministic step: callers store the replies
 (``checkpoint`` into the shared checkpoint folder or a written table) before
 anything fans out from them, so a recomputation never calls the model twice.
+They store them inside ``small_batches``, which bounds what a worker holds.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ REPLY_SCHEMA = "batch_id string, n int, prompt string, response string"
 REPLY_COLUMNS = ["batch_id", "n", "prompt", "response"]
 MAX_NEW_TOKENS = 512
 PROMPTS_AT_ONCE = 512
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _LOADED: dict[str, Callable] = {}
 
@@ -43,6 +45,22 @@ def _loaded(backend) -> Callable:
     return fn
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside hand at most ``PROMPTS_AT_ONCE`` rows to Python together.
+
+    A prompt travels with its texts and rows, so Spark's usual batch of 10,000 would let a
+    worker's memory grow with the number of prompts in its task for a long time.
+    """
+    before = spark.conf.get(ARROW_ROWS)
+    if not 0 < int(before) <= PROMPTS_AT_ONCE:  # zero or less means no limit
+        spark.conf.set(ARROW_ROWS, str(PROMPTS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+
+
 @dataclass(frozen=True)
 class ReplyJournal:
     """Keeps replies while a task still runs, so a rerun need not ask for them again.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdpulse.operators import labelling as L
-from crowdpulse.operators.inference import infer_batches
+from crowdpulse.operators.inference import infer_batches, small_batches
 
 LABEL_COLUMNS = ["predicted_sentiment", "confidence", "prediction_source"]
 
@@ -39,7 +39,8 @@ def label_routed(
         prompts = store_replies(prompts)
     replies = infer_batches(prompts, backend, partitions, carry=("rows",))
     if store_replies is not None:
-        replies = store_replies(replies)
+        with small_batches(routed.sparkSession):
+            replies = store_replies(replies)
     model = L.labels_from_replies(replies, lexicon)
     return emoji.unionByName(blank).unionByName(model)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdpulse.operators import labelling as L
-from crowdpulse.operators.inference import REPLY_COLUMNS, ReplyJournal, infer_batches
+from crowdpulse.operators.inference import REPLY_COLUMNS, ReplyJournal, infer_batches, small_batches
 from crowdpulse.plans.labeller import LABEL_COLUMNS
 from crowdpulse.streaming.common import batch_folders, exists
 
@@ -106,7 +106,8 @@ def start_labelling_stream(
             batch = batch.join(kept, "batch_id", "left_anti")
         replies = infer_batches(batch, backend, carry=("rows",), journal=journal)
         replies = replies.unionByName(answered) if answered is not None else replies
-        replies.write.mode("overwrite").parquet(replies_path)
+        with small_batches(s):
+            replies.write.mode("overwrite").parquet(replies_path)
         labels = L.labels_from_replies(s.read.parquet(replies_path), lexicon)
         labels.write.mode("overwrite").parquet(f"{work_dir}/labels/batch_id={batch_id}")
 

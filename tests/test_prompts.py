@@ -5,9 +5,11 @@ from types import ModuleType, SimpleNamespace
 
 import numpy as np
 
+from crowdpulse.functions.emoji import lexicon_map
 from crowdpulse.operators import labelling as L
-from crowdpulse.operators.inference import TransformersBackend, infer_batches
+from crowdpulse.operators.inference import GlossaryBackend, TransformersBackend, infer_batches
 from crowdpulse.plans import jobs
+from crowdpulse.plans.labeller import label_comments
 from crowdpulse.schemas import TABLES
 
 
@@ -121,3 +123,22 @@ def test_prompts_are_answered_in_small_portions_and_carried_rows_stay_as_they_ar
     rows = {r["batch_id"]: r for r in found.collect()}
     assert max(int(r["response"]) for r in rows.values()) <= 512
     assert {b: r["rows"] for b, r in rows.items()} == {r["batch_id"]: r["rows"] for r in prompts.collect()}
+
+
+def test_a_worker_takes_few_prompts_at_a_time(spark, tmp_path):
+    """The memory of a worker must not follow the number of prompts in its task."""
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+
+    def store(df):
+        seen.append(int(spark.conf.get(setting)))
+        path = str(tmp_path / str(len(seen)))
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    before = spark.conf.get(setting)
+    comments = spark.range(50).selectExpr("cast(id as string) comment_id", "'tiktok' platform", "concat('bravo ', id) comment")
+    lexicon = lexicon_map(spark.createDataFrame([("🤓", 0.65, 0.05, 0.30)], "emoji string, pos double, neg double, neu double"))
+    found = label_comments(comments, lexicon, GlossaryBackend({"bravo": 1}), store_replies=store)
+    assert found.where("predicted_sentiment = 'Positive'").count() == 50
+    assert 0 < seen[-1] <= 512
+    assert spark.conf.get(setting) == before
