@@ -24,7 +24,7 @@ from crowdpulse.operators import reach
 from crowdpulse.operators import scoring as S
 from crowdpulse.operators import vocabulary
 from crowdpulse.operators.identity import assign_ids
-from crowdpulse.operators.inference import GlossaryBackend, infer_batches
+from crowdpulse.operators.inference import GlossaryBackend, infer_batches, small_batches
 from crowdpulse.plans.labeller import label_comments as hybrid_labels
 from crowdpulse.session import scratch_dir
 from crowdpulse.sources import exports, landed
@@ -467,7 +467,8 @@ def infer_batches_job(spark, base):
     model_rows = routed.where(F.col("route") == "model").select("comment_id", "platform", "comment")
     prompts = L.prompt_batches(L.assign_batches(model_rows))
     replies = infer_batches(prompts, GlossaryBackend(glossary_terms(spark, base)))
-    return _stored(spark, replies, "replies")
+    with small_batches(spark):
+        return _stored(spark, replies, "replies")
 
 
 # ---------------------------------------------------------------- replies
