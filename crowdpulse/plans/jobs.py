score_csv_exports: parse each CSV record and label each comment once

Symptom: score_csv_exports parsed the values of its CSV exports many times and labelled every comment twice, once for each platform's side of the merged summary.
Evidence: The filter for missing values was moved below the CSV parser, which then ran about seven times a record, and again to count the creators' rows. The query that writes the summary read 3.4 of the 10.4 million rows.
Fix: Store the parsed exports before rows are dropped, the comments together with their route, and the creators' summaries before the platforms are merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3352 -> 1440 s, shuffle 7.32 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 9.66 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 12555 -> 8364 s, shuffle 44.83 -> 44.07 GB, spill 7.43 -> 5.64 GB, read 72.65 -> 60.13 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 2789 -> 1838 s, shuffle 7.26 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 9.65 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -572,14 +572,17 @@ def score_csv_exports(
     read = lambda youtube, tiktok: exports.comment_table(
         exports.read_comment_csv(spark, youtube, exports.YOUTUBE), exports.read_comment_csv(spark, tiktok, exports.TIKTOK)
     )
-    active = _stored(spark, C.keep_active_creators(C.drop_null_rows(read(youtube_csv, tiktok_csv))), "active-comments")
+    # Stored as read: creators are counted before their rows are kept, and each pass would parse the files again.
+    active = C.keep_active_creators(C.drop_null_rows(_stored(spark, read(youtube_csv, tiktok_csv), "csv-comments")))
     of = lambda platform: active.where(F.col("platform") == platform)
     cleaned = [f"{out_dir}/{platform}" for platform in (exports.YOUTUBE, exports.TIKTOK)]
     exports.write_comment_csv(of(exports.YOUTUBE).select(F.col("user_name").alias("username"), "comment"), cleaned[0])
     exports.write_comment_csv(of(exports.TIKTOK).select("user_name", "comment", "comment_likes"), cleaned[1])
-    rows = _stored(spark, assign_ids(read(*cleaned)), "cleaned-comments")
-    labels = hybrid_labels(rows, lexicon_map(emoji_lexicon), backend, store_replies=lambda r: _stored(spark, r, "replies"))
-    summary = S.merge_global_sentiment(S.summarise_platform_sentiment(labels))
+    labels = hybrid_labels(
+        assign_ids(read(*cleaned)), lexicon_map(emoji_lexicon), backend,
+        store_replies=lambda r: _stored(spark, r, "replies"), store_rows=lambda r: _stored(spark, r, "cleaned-comments"),
+    )
+    summary = S.merge_global_sentiment(_stored(spark, S.summarise_platform_sentiment(labels), "platform-summary"))
     exports.write_comment_csv(summary, f"{out_dir}/summary")
     return read_quoted_csv(
         spark, f"{out_dir}/summary", summary.schema, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"

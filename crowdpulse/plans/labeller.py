@@ -52,7 +52,14 @@ def label_comments(
     buckets: int = L.BUCKETS,
     partitions: int | None = None,
     store_replies=None,
+    store_rows=None,
 ) -> DataFrame:
-    """Label every comment row (with ``comment_id``) Positive, Negative or Neutral."""
+    """Label every comment row (with ``comment_id``) Positive, Negative or Neutral.
+
+    Each route reads the comments again. ``store_rows`` receives them with their route and
+    returns them stored, so that neither they nor their routes are worked out anew.
+    """
     routed = L.route_comments(comments)
+    if store_rows is not None:
+        routed = store_rows(routed)
     return label_routed(routed, lexicon, backend, buckets, partitions, store_replies)

@@ -142,6 +142,30 @@ def test_csv_exports_are_scored(spark, tmp_path):
     assert exports.read_comment_csv(spark, str(tmp_path / "out" / "youtube"), "youtube").count() == 10
 
 
+def test_csv_scores_parse_and_label_each_comment_once(spark, tmp_path, monkeypatch):
+    """Made-up exports: rows without a name, repeats, emoji and blank texts on one platform, no rows on the other."""
+    from crowdpulse.operators.inference import GlossaryBackend
+    from crowdpulse.plans import jobs
+
+    plans = []
+    seen = lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+    stored, written = jobs._stored, exports.write_comment_csv
+    youtube = [("r", "😂")] * 4 + [("r", "  ")] * 3 + [("r", "good"), ("r", "bad"), ("r", "bad")] + [(None, "good")] * 12
+    written(spark.createDataFrame(youtube, "username string, comment string"), str(tmp_path / "yt"))
+    written(spark.createDataFrame([], "user_name string, comment string, comment_likes long"), str(tmp_path / "tt"))
+    monkeypatch.setattr(jobs, "_stored", lambda session, df, purpose: seen(df) or stored(session, df, purpose))
+    monkeypatch.setattr(exports, "write_comment_csv", lambda df, path: seen(df) or written(df, path))
+    lexicon = spark.createDataFrame([("😂", 0.8, 0.1, 0.1)], "emoji string, pos double, neg double, neu double")
+    found = jobs.score_csv_exports(
+        spark, str(tmp_path / "yt"), str(tmp_path / "tt"), lexicon, GlossaryBackend({"good": 1, "bad": -1}), str(tmp_path / "out")
+    )
+    columns = ["user_name", "youtube_total_comments", "youtube_positive_count", "youtube_neutral_count", "youtube_sentiment_score", "tiktok_total_comments", "global_score"]
+    assert [tuple(r) for r in found.select(columns).collect()] == [("r", 10, 5, 3, 22.0, 0, 22.0)]
+    # Both exports are parsed into the first table, from which the cleaned ones are written; replies are read by one query.
+    assert [plan.count("from_csv(") for plan in plans[:3]] == [2, 0, 0]
+    assert sum(line.count("response#") for plan in plans for line in plan.splitlines() if "Relation [" in line) == 1
+
+
 def test_ledger_grows_without_a_shuffle_of_the_saved_keys(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="crowdpulse-ledger-"), "keys")
     keys = lambda first, last: spark.range(first, last).selectExpr("'youtube' platform", "'video' kind", "cast(id as string) key")
