video_reception: label each landed comment once

Symptom: video_reception labelled every landed comment twice, once to score the videos and once to score their creators.
Evidence: The creators' totals were joined back to the same unstored videos, so the last query parsed all replies, scored all emoji and numbered all listings twice. It read 4.2 of the 6.5 million rows.
Fix: Store the sums, one row a video, before creators are added up from them, and store the comments together with their route. monthly_sentiment_trend stores its comments the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2278 -> 2176 s, shuffle 4.77 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 8.79 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 13219 -> 8694 s, shuffle 36.50 -> 35.30 GB, spill 0.00 -> 0.00 GB, read 73.65 -> 54.00 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 2689 -> 1699 s, shuffle 4.76 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 8.80 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,11 +90,16 @@ def monthly_sentiment_trend(labelled: DataFrame) -> DataFrame:
     return scored.withColumn("previous_score", F.when(follows, F.lag("sentiment_score").over(earlier)))
 
 
-def video_reception(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Label counts and score of every listed video, beside the score over all videos of its creator."""
+def video_reception(pages: DataFrame, labelled: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Label counts and score of every listed video, beside the score over all videos of its creator.
+
+    Videos are read once for themselves and once for their creators. ``store`` receives their
+    sums, one row a video, and returns them stored, so that comments are not labelled twice.
+    """
     sums = sentiment_sums(labelled.drop("user_name"), "platform", "video_id")
     counts = ["total_comments", "positive_count", "negative_count", "neutral_count", "_weighted"]
     videos = K.listed_videos(pages).join(sums, ["platform", "video_id"], "left").fillna(0, counts[:-1])
+    videos = store(videos) if store else videos
     creators = videos.groupBy("platform", "user_name").agg(F.sum("total_comments").alias("_n"), F.sum("_weighted").alias("_all"))
     return videos.join(creators, ["platform", "user_name"]).select(
         "platform", "user_name", "video_id", "title", F.col("total_comments").alias("comments"), *counts[1:-1],

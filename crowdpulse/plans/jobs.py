@@ -614,7 +614,10 @@ def _label_landed(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
     comment_id = F.sha2(F.concat_ws("-", "platform", "page_id", "pos"), 256)
     typed = rows.withColumn("comment", null_if_missing(F.col("comment"))).withColumn("comment_id", comment_id)
     backend = GlossaryBackend(glossary_terms(spark, base))
-    return hybrid_labels(_stored(spark, typed, "landed-comments"), lexicon(spark, base), backend, store_replies=lambda r: _stored(spark, r, "replies"))
+    return hybrid_labels(
+        typed, lexicon(spark, base), backend,
+        store_replies=lambda r: _stored(spark, r, "replies"), store_rows=lambda r: _stored(spark, r, "landed-comments"),
+    )
 
 
 def monthly_sentiment_trend(spark, base):
@@ -628,7 +631,7 @@ def video_reception(spark, base):
     """How the audience received each listed video, beside its creator's overall score."""
     landed_pages = page_index(spark, base)
     rows = K.comment_records(landed_pages).select("platform", "page_id", "pos", "user_name", "video_id", "comment")
-    return A.video_reception(landed_pages, _label_landed(spark, base, rows))
+    return A.video_reception(landed_pages, _label_landed(spark, base, rows), lambda videos: _stored(spark, videos, "video-sums"))
 
 
 def roster_scorecard(spark, base):

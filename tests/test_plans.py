@@ -74,3 +74,10 @@ def test_budgets_read_stored_page_states_without_comment_texts_or_exchange(spark
     assert not any(step.startswith("Exchange") for step in steps)
     budget = _plan(K.youtube_budget(index, jobs.ledger(spark, data_dir("sf0.001"))))
     assert "body" not in budget and "comment_threads" not in budget
+
+
+def test_videos_and_creators_are_scored_from_stored_sums(spark):
+    """The result adds up one row a video; neither comments nor replies are read again for the creators."""
+    plan = jobs.video_reception(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_weighted" in plan
+    assert not any(column in plan for column in ("response#", "comment#", "predicted_sentiment#", "_v#"))

@@ -11,7 +11,8 @@ from crowdpulse.operators import audience as A
 from crowdpulse.operators import collection as K
 from crowdpulse.operators import labelling as L
 from crowdpulse.operators import scoring as S
-from crowdpulse.schemas import LANDED_PAGES, LEDGER_KEYS
+from crowdpulse.plans import jobs
+from crowdpulse.schemas import LANDED_PAGES, LEDGER_KEYS, TABLES
 from crowdpulse.sources import landed
 from tests.conftest import bag
 
@@ -129,3 +130,20 @@ def test_video_reception_counts_all_listed_videos(spark):
     found = bag(A.video_reception(df, comments).collect())
     score = 100 * 0.5 / 3
     assert found == bag([("youtube", u, "v", "t", 3, 2, 1, 0, score, score) for u in ("a", "b")])
+
+
+def test_video_reception_of_odd_comments(spark, tmp_path):
+    """Made-up pages that landed twice: missing, empty and repeated texts, and a video without comments."""
+    comment = lambda t: {"snippet": {"topLevelComment": {"snippet": {"textDisplay": t}}}}
+    listed = {"items": [{"id": {"videoId": v}, "snippet": {"title": v.upper()}} for v in ("v", "w")]}
+    df = pages(spark, [
+        (1, "youtube", "video_list", "a", None, 0, listed),
+        (2, "youtube", "comment_threads", "a", "v", 0, {"items": [comment(t) for t in (None, "", "NA", "😍", "behi", "behi")]}),
+    ])
+    df.unionByName(df).write.parquet(str(tmp_path / "landed_pages.parquet"))
+    spark.createDataFrame([("😍", 0.9, 0.05, 0.05)], TABLES["emoji_lexicon"]).write.parquet(str(tmp_path / "emoji_lexicon.parquet"))
+    spark.createDataFrame([("behi", 1)], TABLES["glossary"]).write.parquet(str(tmp_path / "glossary.parquet"))
+    score = 100 * 2.9 / 6
+    assert bag(jobs.video_reception(spark, str(tmp_path)).collect()) == bag([
+        ("youtube", "a", "v", "V", 6, 3, 0, 3, score, score), ("youtube", "a", "w", "W", 0, 0, 0, 0, None, score),
+    ])
