@@ -281,10 +281,11 @@ def pending_videos(pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame
     )
 
 
-def finished_keys(pages: DataFrame | PageIndex, ledger: DataFrame) -> DataFrame:
-    """Creators and videos finished by this run, as ledger keys."""
+def finished_keys(pages: DataFrame | PageIndex, ledger: DataFrame, budget: DataFrame | None = None) -> DataFrame:
+    """Creators and videos finished by this run, as ledger keys; ``budget`` is ``budgets`` of the same input, if at hand."""
     videos = valid_pages(pages).select("platform", F.lit("video").alias("kind"), F.col("video_id").alias("key"))
-    kept = budgets(pages, ledger).select("platform", "user_name").distinct()
+    budget = budgets(pages, ledger) if budget is None else budget
+    kept = budget.select("platform", "user_name").distinct()
     channels = landed.resolve_channels(landed.listing_pages(pages)).where("resolved").select("user_name", "channel_id")
     yt = kept.where(F.col("platform") == "youtube").join(channels, "user_name").select(
         "platform", F.lit("creator").alias("kind"), F.col("channel_id").alias("key")
@@ -357,20 +358,22 @@ def comment_rows(pages: DataFrame | PageIndex) -> DataFrame:
 
 
 def collected_comments(
-    roster: DataFrame, pages: DataFrame | PageIndex, ledger: DataFrame, platform: str, maximum: int = MAXIMUM
+    roster: DataFrame, pages: DataFrame | PageIndex, ledger: DataFrame, platform: str, maximum: int = MAXIMUM,
+    budget: DataFrame | None = None,
 ) -> DataFrame:
     """The comment export of one platform under the budgets, skipping finished work.
 
     Pending roster creators are walked to their videos; each kept video gives its
     first ``taken`` comments in page order, and finished videos give none. A video that
-    several roster names list, because they share a channel, is taken once.
+    several roster names list, because they share a channel, is taken once. ``budget`` is
+    ``budgets`` of the same pages, ledger and maximum, if at hand.
     """
+    budget = budgets(pages, ledger, maximum=maximum) if budget is None else budget
     pending = pending_creators(roster, pages, ledger).where(F.col("platform") == platform).select(
         F.col("username").alias("user_name")
     )
     plan = (
-        budgets(pages, ledger, maximum=maximum)
-        .where((F.col("platform") == platform) & (F.col("taken") > 0))
+        budget.where((F.col("platform") == platform) & (F.col("taken") > 0))
         .join(pending, "user_name", "left_semi")
         .groupBy("video_id")
         .agg(F.max("taken").alias("taken"))

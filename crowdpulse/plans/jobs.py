@@ -312,8 +312,11 @@ def collect(
     path = ledger_path or scratch_dir(spark, "ledger") + "/keys"
     append_new_keys(spark, ledger_keys(read_table(spark, base, snapshots)), path)
     saved = _stored(spark, read_saved_ledger(spark, path), "ledger-before")
-    rows = _stored(spark, K.collected_comments(roster(spark, base), landed_pages, saved, platform), f"{platform}-collected")
-    append_new_keys(spark, K.finished_keys(landed_pages, saved).where(F.col("platform") == platform), path)
+    # Both the comments to take and the creators they finish follow from the budget.
+    budget = _stored(spark, K.budgets(landed_pages, saved).where(F.col("platform") == platform), f"{platform}-budget")
+    rows = K.collected_comments(roster(spark, base), landed_pages, saved, platform, budget=budget)
+    rows = _stored(spark, rows, f"{platform}-collected")
+    append_new_keys(spark, K.finished_keys(landed_pages, saved, budget).where(F.col("platform") == platform), path)
     return rows
 
 

@@ -147,3 +147,22 @@ def test_video_reception_of_odd_comments(spark, tmp_path):
     assert bag(jobs.video_reception(spark, str(tmp_path)).collect()) == bag([
         ("youtube", "a", "v", "V", 6, 3, 0, 3, score, score), ("youtube", "a", "w", "W", 0, 0, 0, 0, None, score),
     ])
+
+
+def test_appending_works_out_each_budget_once(spark, tmp_path, monkeypatch):
+    """Made-up pages that landed twice, stored comments without text, and roster names that repeat or share a channel."""
+    df, roster = shared_channel(spark)
+    of = lambda name, rows: spark.createDataFrame(rows, TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    df.unionByName(df).write.parquet(str(tmp_path / "landed_pages.parquet"))
+    of("roster", [(r["username"], None, None, AT) for r in roster.collect() * 2])
+    of("youtube_comments", [("x", None), ("x", None)])
+    of("tiktok_comments", [("x", "", None)])
+    of("stopped_crawl_ledger", [])
+    budgets, calls = K.budgets, []
+    monkeypatch.setattr(K, "budgets", lambda *args, **rule: calls.append(1) or budgets(*args, **rule))
+    stored = [("youtube", "x", None, None)] * 2 + [("tiktok", "x", "", None)]
+    new = [("youtube", "Same", f"c{i}", None) for i in range(3)]
+    ledger = str(tmp_path / "ledger")
+    assert bag(jobs.append_comments(spark, str(tmp_path), ledger).collect()) == bag(stored + new)
+    assert len(calls) == 2  # one a platform
+    assert bag(jobs.append_comments(spark, str(tmp_path), ledger).collect()) == bag(stored)
